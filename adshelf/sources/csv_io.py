@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# Stands in for a quoted empty field while parsing, so that it can be told apart
+# from an unquoted empty field (NULL); it never reaches the output.
+QUOTED_EMPTY = "\u0000"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV files and bind their columns to ``schema`` by name.
@@ -23,6 +27,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", QUOTED_EMPTY)
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .csv(path)
@@ -30,20 +37,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select(
-        [
-            (F.col(f.name) if isinstance(f.dataType, StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    def bind(name: str, dtype) -> object:
+        text = F.when(F.col(name) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(name))
+        return (text if isinstance(dtype, StringType) else text.try_cast(dtype)).alias(name)
+
+    return raw.select([bind(f.name, f.dataType) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as headed CSV files, replacing what was at ``path``.
 
-    Dates are written as ISO days; an empty field stands for NULL.
+    Dates are written as ISO days; white space inside values is kept (Spark
+    trims it by default when writing CSV); an empty field stands for NULL and a
+    quoted empty field for the empty string.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(
-        path
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
     )
     return path

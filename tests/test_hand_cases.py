@@ -230,14 +230,16 @@ def test_csv_binds_by_name_and_keeps_ids_as_text(spark, scratch):
     assert [tuple(r) for r in got] == [("NA", "001234", "click", D(2024, 11, 26))]
 
 
-def test_csv_round_trip(spark, logs, scratch):
-    ads, _, active = logs
-    out = filter_active(ads, active)
-    path = write_csv(out.where(F.col("type").isNotNull()), f"{scratch}/active.csv")
-    back = read_csv(spark, path, ADS_VIEWS)
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(
-        map(tuple, out.where(F.col("type").isNotNull()).collect()), key=str
-    )
+def test_csv_round_trip_keeps_text_exactly(spark, scratch):
+    tricky = [
+        (" A", "p1 ", "", D(2024, 11, 26)),
+        ("B", None, "click", None),
+        ("C,D", 'x"y', "view ", D(2024, 11, 27)),
+        ("001234", "NA", None, D(2024, 11, 28)),
+    ]
+    df = spark.createDataFrame(tricky, ADS_VIEWS)
+    back = read_csv(spark, write_csv(df, f"{scratch}/tricky.csv"), ADS_VIEWS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(tricky, key=str)
 
 
 def test_staged_rows_reject_refuse_and_resolve(spark):

@@ -278,6 +278,8 @@ def recommendation_payloads(recs: DataFrame) -> DataFrame:
     descending, NaN last, then product_id; ``payload`` is the JSON document
     ``{"recommendations": [{product_id, metric, date}, ...]}`` in the same order.
     Lists are small (about k rows), so each is assembled within one group.
+    Standard JSON has no NaN: a NaN metric is written as the string "NaN", which
+    ``float()`` reads back as NaN.
     """
     m = F.col("metric")
     grouped = recs.groupBy(*LIST).agg(

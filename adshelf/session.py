@@ -22,6 +22,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     Adaptive execution re-plans joins and coalesces small shuffle partitions at run
     time; skew-join splitting protects against one advertiser holding a large share
     of the rows. Session time is UTC so that event days do not move with the host.
+    A small file-open cost lets Spark split a small input by Parquet row groups
+    across all cores; on large inputs the split size is bounded by
+    ``spark.sql.files.maxPartitionBytes`` as usual.
     """
     return (
         SparkSession.builder.master(master)
@@ -33,6 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.files.openCostInBytes", str(512 * 1024))
         .getOrCreate()
     )
 

@@ -96,24 +96,70 @@ def unanswered_requests(reqs: DataFrame, recs: DataFrame, days: int = HISTORY_DA
     return unanswered_lookups.unionByName(unanswered_histories)
 
 
-def request_retries(reqs: DataFrame, window_seconds: int = 5) -> DataFrame:
+def request_retries(reqs: DataFrame, window_seconds: int = 5, bucket_seconds: int = 3600) -> DataFrame:
     """Client retries and the first request of each retry chain.
 
-    Requests of one (endpoint, advertiser, model) signature are ordered by time,
-    then id. A request is a retry when its predecessor in that order is at most
-    ``window_seconds`` earlier (any earlier request inside the window implies the
-    predecessor is); a chain starts at each request that is not a retry.
+    Requests of one (endpoint, advertiser, model) signature, NULLs equal, are
+    ordered by time, then id. A request is a retry when its predecessor in that
+    order is at most ``window_seconds`` earlier (any earlier request inside the
+    window implies the predecessor is); a chain starts at each request that is
+    not a retry, and ``first_request_id`` is the start of the row's chain.
+
+    One signature can hold a large share of all requests (every ``stats`` request
+    has the same one), so rows are ordered within (signature, time bucket) rather
+    than within the whole signature. What crosses a bucket boundary, the
+    predecessor of a bucket's first row and the chain start carried into it, comes
+    from one summary row per (signature, bucket), ordered per signature: a window
+    over buckets, not over requests.
     """
     sig = ["endpoint", "advertiser_id", "model"]
-    by_sig = Window.partitionBy(*sig).orderBy("requested_at", "request_id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("requested_at").over(by_sig), F.col("requested_at"))
-    flagged = reqs.select(
-        "request_id", "requested_at", *sig, F.coalesce(gap <= F.lit(window_seconds * 1_000_000), F.lit(False)).alias("retry")
+    key = [*sig, "bucket"]
+    rows = reqs.select(
+        "request_id",
+        "requested_at",
+        *sig,
+        F.floor(F.unix_micros(F.col("requested_at").cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
+        .cast("long")
+        .alias("bucket"),
     )
-    chained = flagged.withColumn(
-        "first_request_id",
-        F.last(F.when(~F.col("retry"), F.col("request_id")), ignorenulls=True).over(
-            by_sig.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    in_bucket = Window.partitionBy(*key).orderBy("requested_at", "request_id")
+    buckets_of_sig = Window.partitionBy(*sig).orderBy("bucket")
+
+    # Predecessor of each row: inside the bucket, or the previous bucket's last row.
+    last_in_bucket = rows.groupBy(*key).agg(F.max("requested_at").alias("last_at"))
+    carried_at = last_in_bucket.select(*key, F.lag("last_at").over(buckets_of_sig).alias("carried_at"))
+    prev_at = F.coalesce(F.lag("requested_at").over(in_bucket), F.col("carried_at"))
+    gap = F.timestamp_diff("MICROSECOND", prev_at, F.col("requested_at"))
+    flagged = _join_null_safe(rows, carried_at, key).withColumn(
+        "retry", F.coalesce(gap <= F.lit(window_seconds * 1_000_000), F.lit(False))
+    )
+
+    # Chain start: the latest non-retry so far in the bucket, else carried in.
+    starts = (
+        flagged.where(~F.col("retry"))
+        .groupBy(*key)
+        .agg(F.max_by("request_id", F.struct("requested_at", "request_id")).alias("last_start"))
+    )
+    carried_start = _join_null_safe(last_in_bucket.select(*key), starts, key, "left").select(
+        *key,
+        F.last("last_start", ignorenulls=True)
+        .over(buckets_of_sig.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("carried_start"),
+    )
+    start_so_far = F.last(F.when(~F.col("retry"), F.col("request_id")), ignorenulls=True).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    chained = _join_null_safe(flagged, carried_start, key).withColumn(
+        "first_request_id", F.coalesce(start_so_far, F.col("carried_start"))
     )
     return chained.where(F.col("retry")).select("request_id", "first_request_id")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` comparing NULLs as equal, keeping one copy of each key."""
+    r = right.select([F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions import is_long
+from adshelf.operators.ordering import with_global_position
 from adshelf.operators.scoring import rank_within
 from adshelf.schemas import DEFAULT_K, HISTORY_DAYS, LIST, MODELS, TOP_CTR, TOP_PRODUCT
 
@@ -105,12 +106,11 @@ def match_count_by_advertiser(recs: DataFrame) -> DataFrame:
 
 
 def match_counts(recs: DataFrame) -> DataFrame:
-    """match_count per advertiser, most agreement first, with its 1-based position.
-
-    The position needs a global order, but only over one row per advertiser."""
+    """match_count per advertiser, most agreement first, with its 1-based position
+    (ties by advertiser_id). The global position is computed range by range, so
+    no task holds all advertisers."""
     counts = match_count_by_advertiser(recs)
-    pos = F.row_number().over(Window.orderBy(F.desc("match_count"), F.asc("advertiser_id")))
-    return counts.select("advertiser_id", "match_count", pos.alias("position"))
+    return with_global_position(counts, [F.desc("match_count"), F.asc("advertiser_id")])
 
 
 def recommendation_stats(recs: DataFrame) -> DataFrame:

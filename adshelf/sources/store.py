@@ -63,21 +63,24 @@ def create_store(spark: SparkSession, path: str) -> str:
     return path
 
 
-def write_store(df: DataFrame, path: str, files_per_date: int = 1) -> str:
+def write_store(df: DataFrame, path: str) -> str:
     """Write ``df`` as a whole new store at ``path`` (replacing anything there)."""
-    _layout(df.select(STORE_COLUMNS), files_per_date).write.mode("overwrite").partitionBy("date").parquet(path)
+    _layout(df.select(STORE_COLUMNS)).write.mode("overwrite").partitionBy("date").parquet(path)
     return path
 
 
-def _layout(df: DataFrame, files_per_date: int) -> DataFrame:
-    """Cluster rows by date (a file per date, or ``files_per_date`` files split by
-    advertiser hash) and sort by advertiser so row-group statistics prune."""
-    if files_per_date <= 1:
-        parts = df.repartition("date")
-    else:
-        bucket = F.pmod(F.xxhash64("advertiser_id"), F.lit(files_per_date))
-        parts = df.repartition("date", bucket)
-    return parts.sortWithinPartitions("date", "advertiser_id", "model", "product_id")
+def _layout(df: DataFrame) -> DataFrame:
+    """Range-partition by (date, advertiser) and sort within tasks.
+
+    Each task writes one contiguous range of dates and advertisers, so a date's
+    folder holds files with disjoint advertiser ranges (row-group statistics
+    skip the other advertisers), and a large date is split over as many tasks
+    as its size needs instead of going through one; adaptive execution merges
+    the ranges of a small batch into a few files.
+    """
+    return df.repartitionByRange("date", "advertiser_id").sortWithinPartitions(
+        "date", "advertiser_id", "model", "product_id"
+    )
 
 
 def constraint_violations(batch: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
     return old_touched.join(batch, KEY, "left_anti").select(STORE_COLUMNS).unionByName(batch)
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, files_per_date: int = 1) -> str:
+def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str) -> str:
     """Upsert ``batch`` into the store at ``path``; returns the store path.
 
     The batch is checkpointed once (it is usually the end of a long scoring plan
@@ -129,7 +132,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, f
     batch = batch.select(STORE_COLUMNS).checkpoint(eager=True)
     check_constraints(batch)
     merged = merge_rows(read_store(spark, path), batch)
-    _layout(merged, files_per_date).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
+    _layout(merged).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
     apply_staged(spark, path, staging_dir)
     return path
 

@@ -26,7 +26,7 @@ from adshelf.operators.activity import quarantine_log_rows, storable
 from adshelf.operators.scoring import run_lists
 from adshelf.schemas import DEFAULT_K
 from adshelf.session import checkpoint_root, new_work_dir
-from adshelf.sources.store import STORE_COLUMNS, read_store, upsert
+from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, upsert
 
 RUN_LOG = "_runs"
 RUN_LOG_SCHEMA = StructType(
@@ -48,9 +48,12 @@ def score_lists(
     ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
     """Both models' lists in store layout with a NULL date, checkpointed so that
-    every labelled upsert reuses them instead of rescoring the logs."""
+    every labelled upsert reuses them instead of rescoring the logs, and checked
+    once against the store's constraints (stamping a date cannot break them)."""
     lists = run_lists(storable(ads_views), storable(product_views), advertiser_ids, None, k)
-    return lists.checkpoint(eager=True)
+    lists = lists.checkpoint(eager=True)
+    check_constraints(lists.withColumn("date", F.lit(dt.date(2000, 1, 1))))
+    return lists
 
 
 def stamp(lists: DataFrame, label: dt.date) -> DataFrame:
@@ -132,7 +135,7 @@ def backfill_recommendations(
         write_quarantine(ads_views, product_views, f"{work}/quarantine")
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
-            upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}")
+            upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}", checked=True)
             _log_completed(spark, store_path, run_id, label)
     return read_store(spark, store_path)
 
@@ -166,13 +169,14 @@ def catch_up_runs(
     """
     checkpoint_root(spark)
     labels = [next_day_label(ds) for ds in day_range(first_ds, last_ds)]
-    todo = [label for label in labels if label not in stored_labels(spark, store_path, labels)]
+    done = stored_labels(spark, store_path, labels)
+    todo = [label for label in labels if label not in done]
     if todo:
         work = work_dir or new_work_dir(spark, "catch_up")
         write_quarantine(ads_views, product_views, f"{work}/quarantine")
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
-            upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}")
+            upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}", checked=True)
     return read_store(spark, store_path)
 
 

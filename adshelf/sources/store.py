@@ -120,17 +120,20 @@ def merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
     return old_touched.join(batch, KEY, "left_anti").select(STORE_COLUMNS).unionByName(batch)
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str) -> str:
+def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, checked: bool = False) -> str:
     """Upsert ``batch`` into the store at ``path``; returns the store path.
 
     The batch is checkpointed once (it is usually the end of a long scoring plan
     and is needed by the check and the merge), checked, merged with the touched
-    partitions, staged under ``staging_dir`` and swapped in.
+    partitions, staged under ``staging_dir`` and swapped in. A caller that has
+    already materialised and checked the batch passes ``checked=True``.
     """
     checkpoint_root(spark)
     create_store(spark, path)
-    batch = batch.select(STORE_COLUMNS).checkpoint(eager=True)
-    check_constraints(batch)
+    batch = batch.select(STORE_COLUMNS)
+    if not checked:
+        batch = batch.checkpoint(eager=True)
+        check_constraints(batch)
     merged = merge_rows(read_store(spark, path), batch)
     _layout(merged).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
     apply_staged(spark, path, staging_dir)

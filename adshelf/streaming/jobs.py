@@ -4,10 +4,9 @@ Each job reads its log as a stream of appended Parquet files, keeps running stat
 in Spark's state store under a checkpoint folder (so a restarted query resumes
 from its last committed offsets and state, without losing or repeating rows),
 and publishes a keyed result table after every micro-batch through
-``foreachBatch``. No watermark is set: the contracts count late rows like any
-other and never close a day, so state holds one row per key (per product, per
-advertiser-day, per day-endpoint-advertiser), which grows with the key space,
-not with the rows.
+``foreachBatch``. No watermark is set: late rows count like any other and no day
+is ever closed, so state holds one row per key (per product, per advertiser-day,
+per day-endpoint-advertiser), which grows with the key space, not with the rows.
 
 The ``*_job`` functions take ``(spark, tables_dir)``, stream the table files of
 that folder to the end (``availableNow``) and return the published table.

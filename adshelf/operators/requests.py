@@ -12,11 +12,17 @@ size bound that holds at any scale, so that small table is broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.schemas import HISTORY_DAYS
 
+# Time buckets are counted from this local time, so they do not depend on the
+# session time zone.
+EPOCH = dt.datetime(1970, 1, 1)
+
 LOOKUP = "recommendations"
 HISTORY = "history"
 STATS = "stats"
@@ -118,7 +124,10 @@ def request_retries(reqs: DataFrame, window_seconds: int = 5, bucket_seconds: in
         "request_id",
         "requested_at",
         *sig,
-        F.floor(F.unix_micros(F.col("requested_at").cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
+        F.floor(
+            F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("requested_at"))
+            / F.lit(bucket_seconds * 1_000_000)
+        )
         .cast("long")
         .alias("bucket"),
     )

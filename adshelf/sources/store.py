@@ -13,9 +13,11 @@ of those partitions, **stages** them in a work folder (so the store is untouched
 if the job stops before the swap, and a stopped swap can be replayed from the
 staged copy), then swaps them in with dynamic partition overwrite. Partitions the
 batch does not touch are never read or rewritten, so the cost of a run does not
-grow with history. The swap of each partition is a folder replacement; a batch
-that spans several dates is swapped folder by folder, which is why the jobs
-assume one writer at a time, like the daily schedule does.
+grow with history. The swap of each partition is a folder replacement; every
+swap is logged in the store's ``_swaps`` folder before and after it runs, and
+the next upsert first replays any swap a stopped job left unfinished from its
+staged copy, so the store ends up fully updated. Jobs assume one writer at a
+time, like the daily schedule does.
 
 Constraints. Before anything is written, a batch with a NULL key, a key column
 longer than 20 characters or a key given twice is refused with an error; the
@@ -24,9 +26,12 @@ store stays unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from adshelf.functions import is_long
 from adshelf.schemas import KEY, MAX_ID_LENGTH, RECOMMENDATIONS
@@ -120,6 +125,47 @@ def merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
     return old_touched.join(batch, KEY, "left_anti").select(STORE_COLUMNS).unionByName(batch)
 
 
+SWAP_LOG = "_swaps"
+SWAP_LOG_SCHEMA = StructType(
+    [
+        StructField("staging", StringType(), False),
+        StructField("state", StringType(), False),
+        StructField("at", TimestampType(), False),
+    ]
+)
+
+
+def _log_swap(spark: SparkSession, path: str, staging_dir: str, state: str) -> None:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entry = spark.createDataFrame([(staging_dir, state, now)], SWAP_LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{SWAP_LOG}")
+
+
+def unfinished_swaps(spark: SparkSession, path: str) -> list[str]:
+    """Staged merges whose swap into the store started but never finished."""
+    try:
+        log = spark.read.schema(SWAP_LOG_SCHEMA).parquet(f"{path}/{SWAP_LOG}")
+    except AnalysisException:
+        return []
+    started = log.where(F.col("state") == "started").select("staging")
+    done = log.where(F.col("state") == "done").select("staging")
+    return [r.staging for r in started.join(done, "staging", "left_anti").distinct().collect()]
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish any swap a stopped job left half done, from its staged copy.
+
+    A partition swap deletes the old folder and renames the new one; a job that
+    stops in between would lose that date's rows. Every swap is logged as started
+    before it begins and done after it ends, and its complete merged rows stay
+    staged, so replaying the unfinished ones restores the store to the fully
+    updated state.
+    """
+    for staging_dir in unfinished_swaps(spark, path):
+        apply_staged(spark, path, staging_dir)
+        _log_swap(spark, path, staging_dir, "done")
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, checked: bool = False) -> str:
     """Upsert ``batch`` into the store at ``path``; returns the store path.
 
@@ -130,13 +176,16 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, c
     """
     checkpoint_root(spark)
     create_store(spark, path)
+    recover(spark, path)
     batch = batch.select(STORE_COLUMNS)
     if not checked:
         batch = batch.checkpoint(eager=True)
         check_constraints(batch)
     merged = merge_rows(read_store(spark, path), batch)
     _layout(merged).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
+    _log_swap(spark, path, staging_dir, "started")
     apply_staged(spark, path, staging_dir)
+    _log_swap(spark, path, staging_dir, "done")
     return path
 
 

@@ -287,3 +287,27 @@ def test_empty_inputs_give_empty_typed_results(spark, scratch):
     assert store.count() == 0
     stats = store_reports.recommendation_stats(store).first()
     assert stats.advertiser_count == 0 and list(stats.matching_stats) == []
+
+
+def test_next_upsert_finishes_a_swap_that_stopped_half_way(spark, logs, scratch):
+    import os
+    import shutil
+
+    from adshelf.sources.store import _layout, _log_swap, merge_rows, unfinished_swaps
+
+    store = f"{scratch}/store"
+    run_once(spark, logs, scratch)
+    batch = spark.createDataFrame([("A", "p7", 0.8, RUN, "top_ctr")], RECOMMENDATIONS)
+    staged = f"{scratch}/staged-stopped"
+    _layout(merge_rows(read_store(spark, store), batch)).write.partitionBy("date").parquet(staged)
+    _log_swap(spark, store, staged, "started")
+    # The stopped swap: the date's old folder is gone and the new one never landed.
+    shutil.rmtree(os.path.join(store, f"date={RUN.isoformat()}"))
+    assert unfinished_swaps(spark, store) == [staged]
+    other = spark.createDataFrame([("B", "p1", 0.1, D(2024, 11, 27), "top_ctr")], RECOMMENDATIONS)
+    upsert(spark, store, other, f"{scratch}/staged-next")
+    assert rows(read_store(spark, store)) == EXPECTED | {
+        ("A", "p7", 0.8, RUN, "top_ctr"),
+        ("B", "p1", 0.1, D(2024, 11, 27), "top_ctr"),
+    }
+    assert unfinished_swaps(spark, store) == []

@@ -95,10 +95,10 @@ def completed_labels(spark: SparkSession, store_path: str, run_id: str) -> set[d
 
 
 def _log_completed(spark: SparkSession, store_path: str, run_id: str, label: dt.date) -> None:
-    row = spark.createDataFrame(
-        [(run_id, label, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], RUN_LOG_SCHEMA
+    row = spark.range(1).select(
+        F.lit(run_id).alias("run_id"), F.lit(label).cast("date").alias("label"), F.current_timestamp().alias("finished_at")
     )
-    row.coalesce(1).write.mode("append").parquet(f"{store_path}/{RUN_LOG}")
+    row.write.mode("append").parquet(f"{store_path}/{RUN_LOG}")
 
 
 def day_range(first_ds: dt.date, last_ds: dt.date) -> list[dt.date]:

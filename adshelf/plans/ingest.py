@@ -36,10 +36,8 @@ def publish(spark: SparkSession, root: str, write) -> str:
     """Write a new version under ``root`` with ``write(path)``, then publish it."""
     version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     write(f"{root}/{version}")
-    row = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], VERSIONS_SCHEMA
-    )
-    row.coalesce(1).write.mode("append").parquet(f"{root}/{VERSIONS}")
+    row = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    row.write.mode("append").parquet(f"{root}/{VERSIONS}")
     return f"{root}/{version}"
 
 

@@ -26,8 +26,6 @@ store stays unchanged.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -136,9 +134,10 @@ SWAP_LOG_SCHEMA = StructType(
 
 
 def _log_swap(spark: SparkSession, path: str, staging_dir: str, state: str) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entry = spark.createDataFrame([(staging_dir, state, now)], SWAP_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/{SWAP_LOG}")
+    entry = spark.range(1).select(
+        F.lit(staging_dir).alias("staging"), F.lit(state).alias("state"), F.current_timestamp().alias("at")
+    )
+    entry.write.mode("append").parquet(f"{path}/{SWAP_LOG}")
 
 
 def unfinished_swaps(spark: SparkSession, path: str) -> list[str]:

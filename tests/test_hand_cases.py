@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from adshelf.functions import parse_metric, parse_staged_date, round_metric
 from adshelf.operators import store_reports
-from adshelf.operators.activity import filter_active
 from adshelf.operators.scoring import compute_top_ctr, to_recommendations, top_k
 from adshelf.operators.staged import load_rows, parse_staged_scores
 from adshelf.plans.daily import backfill_recommendations, catch_up_runs, daily_recommendations

@@ -175,62 +175,75 @@ def load_staged_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, ad rows and CTR of every product of every active advertiser, before any top-k cut."""
     ads, _, active = _logs(spark, tables_dir)
     return ctr_by_product(filter_active(ads, active))
 
 
 def views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View count of every product of every active advertiser, before any top-k cut."""
     _, views, active = _logs(spark, tables_dir)
     return views_by_product(filter_active(views, active))
 
 
 def daily_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CTR per product of each active advertiser per event day, to show the trend behind the all-time ranking."""
     ads, _, active = _logs(spark, tables_dir)
     return daily_ctr_by_product(filter_active(ads, active))
 
 
 def daily_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views per product of each active advertiser per event day."""
     _, views, active = _logs(spark, tables_dir)
     return daily_views_by_product(filter_active(views, active))
 
 
 def advertiser_ctr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall CTR of each active advertiser's ads."""
     ads, _, active = _logs(spark, tables_dir)
     return log_reports.advertiser_ctr(ads, active)
 
 
 def advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions, clicks, other ad rows and views per advertiser and event day, for dashboards."""
     ads, views, _ = _logs(spark, tables_dir)
     return log_reports.advertiser_daily_activity(ads, views)
 
 
 def product_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad rows, clicks, views and CTR side by side per product of each active advertiser."""
     return log_reports.product_engagement(*_logs(spark, tables_dir))
 
 
 def catalog_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products each active advertiser shows, overall and per log."""
     return log_reports.catalog_size(*_logs(spark, tables_dir))
 
 
 def approx_distinct_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of each active advertiser's distinct products across both logs."""
     return log_reports.approx_distinct_products(*_logs(spark, tables_dir))
 
 
 def approx_view_count_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of product view counts per active advertiser, for sizing lists."""
     _, views, active = _logs(spark, tables_dir)
     return log_reports.approx_view_count_quantiles(views, active)
 
 
 def approx_heavy_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products drawing at least 1% of an active advertiser's ad rows."""
     ads, _, active = _logs(spark, tables_dir)
     return log_reports.approx_heavy_products(ads, active)
 
 
 def inactive_advertiser_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic of advertisers missing from the active list, which the daily run drops."""
     return log_reports.inactive_advertiser_activity(*_logs(spark, tables_dir))
 
 
 def log_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counts per log and check, for operators before the daily run."""
     return log_reports.log_quality_report(*_logs(spark, tables_dir))
 
 
@@ -270,58 +283,72 @@ def _recs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def advertiser_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct advertisers in the store (the statistics endpoint's count)."""
     return store_reports.advertiser_count(_recs(spark, tables_dir))
 
 
 def approx_advertiser_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of the number of distinct advertisers in the store."""
     return store_reports.approx_advertiser_count(_recs(spark, tables_dir))
 
 
 def model_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ordered pair of store rows where both models list the same product for the same advertiser and date."""
     return store_reports.model_pairs(_recs(spark, tables_dir))
 
 
 def match_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the two models agree per advertiser, most agreement first, with positions."""
     return store_reports.match_counts(_recs(spark, tables_dir))
 
 
 def recommendation_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics document: distinct advertisers and the sorted per-advertiser agreement counts."""
     return store_reports.recommendation_stats(_recs(spark, tables_dir))
 
 
 def overlap_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products both models list per advertiser and date."""
     return store_reports.overlap_by_date(_recs(spark, tables_dir))
 
 
 def shared_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products both models list for an advertiser on a date, with both metrics."""
     return store_reports.shared_products(_recs(spark, tables_dir))
 
 
 def distinct_run_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates for which the store holds any list."""
     return store_reports.distinct_run_dates(_recs(spark, tables_dir))
 
 
 def ranked_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store row with its position in its list (the store keeps no rank)."""
     return store_reports.ranked_recommendations(_recs(spark, tables_dir))
 
 
 def oversized_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists holding more than 20 rows, left behind because reloads never delete."""
     return store_reports.oversized_lists(_recs(spark, tables_dir))
 
 
 def store_summary_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored date and model: advertisers with lists, rows and unusable metrics."""
     return store_reports.store_summary_by_date(_recs(spark, tables_dir))
 
 
 def store_integrity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store rows whose values break their model's meaning, for repair before serving."""
     return store_reports.store_integrity_check(_recs(spark, tables_dir))
 
 
 def advertiser_run_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertiser and model: first and last stored date, dates stored and days missing."""
     return store_reports.advertiser_run_coverage(_recs(spark, tables_dir))
 
 
 def list_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day churn of each list: products added, removed and kept since the previous stored date."""
     return store_reports.list_changes(_recs(spark, tables_dir))
 
 
@@ -368,18 +395,22 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_staged_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged model outputs whose metric and date parse, metric rounded as stored."""
     return staged.parse_staged_scores(_staged(spark, tables_dir))
 
 
 def rejected_staged_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows that cannot be loaded, with which field failed to parse."""
     return staged.rejected_staged_rows(_staged(spark, tables_dir))
 
 
 def refused_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged batches the store would refuse as a whole (a NULL or over-long key)."""
     return staged.refused_batches(staged.parse_staged_scores(_staged(spark, tables_dir)))
 
 
 def staged_vs_store_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged batch: keys it would insert, update or leave equal in the current store."""
     return staged.staged_vs_store_diff(staged.parse_staged_scores(_staged(spark, tables_dir)), _recs(spark, tables_dir))
 
 
@@ -391,26 +422,32 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per day and endpoint, with distinct advertisers asked about."""
     return requests.request_volume(_requests(spark, tables_dir))
 
 
 def top_requested_advertisers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 advertisers drawing the most requests."""
     return requests.top_requested_advertisers(_requests(spark, tables_dir))
 
 
 def request_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client retries (the same request again within 5 seconds) and the first request of each chain."""
     return requests.request_retries(_requests(spark, tables_dir))
 
 
 def bulk_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged lookup request answered as the lookup endpoint would have on its day."""
     return requests.bulk_lookup(_requests(spark, tables_dir), _recs(spark, tables_dir))
 
 
 def bulk_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged history request answered as the history endpoint would have on its day."""
     return requests.bulk_history(_requests(spark, tables_dir), _recs(spark, tables_dir))
 
 
 def unanswered_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup and history requests the service answered with no rows (its not-found responses)."""
     return requests.unanswered_requests(_requests(spark, tables_dir), _recs(spark, tables_dir))
 
 
@@ -436,4 +473,5 @@ GROUP BY r.date, r.model
 
 
 def adhoc_sql_job(spark: SparkSession, tables_dir: str, query: str = ADHOC_EXAMPLE) -> DataFrame:
+    """Run an ad-hoc SQL statement over the tables (by default, lists and lookups per stored date)."""
     return adhoc_sql(spark, tables_dir, query)

@@ -233,6 +233,7 @@ def _work(spark: SparkSession, name: str) -> str:
 
 
 def stream_active_ads_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the ad log through the active-advertiser filter into a Parquet folder."""
     work = _work(spark, "stream_active_ads_views")
     ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
     active = read_table(spark, tables_dir, "advertiser_ids")
@@ -240,6 +241,7 @@ def stream_active_ads_views_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running ad rows, clicks and CTR per product of active advertisers, published per micro-batch."""
     work = _work(spark, "stream_ctr_by_product")
     ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
     running = running_ctr(filter_active(ads, read_table(spark, tables_dir, "advertiser_ids")))
@@ -249,6 +251,7 @@ def stream_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running view counts per product of active advertisers, published per micro-batch."""
     work = _work(spark, "stream_views_by_product")
     views = read_stream(spark, tables_dir, PRODUCT_VIEWS, "product_views.parquet")
     running = running_views(filter_active(views, read_table(spark, tables_dir, "advertiser_ids")))
@@ -258,6 +261,7 @@ def stream_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_top_ctr_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Continuously maintained top-k CTR list per active advertiser, with positions."""
     work = _work(spark, "stream_top_ctr")
     ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
     running = running_ctr(filter_active(ads, read_table(spark, tables_dir, "advertiser_ids")))
@@ -267,6 +271,7 @@ def stream_top_ctr_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K)
 
 
 def stream_top_product_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Continuously maintained top-k most viewed products per active advertiser, with positions."""
     work = _work(spark, "stream_top_product")
     views = read_stream(spark, tables_dir, PRODUCT_VIEWS, "product_views.parquet")
     running = running_views(filter_active(views, read_table(spark, tables_dir, "advertiser_ids")))
@@ -278,6 +283,7 @@ def stream_top_product_job(spark: SparkSession, tables_dir: str, k: int = DEFAUL
 
 
 def stream_advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertiser and event day counts over both log streams, updated in place by key."""
     work = _work(spark, "stream_advertiser_daily_activity")
     ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
     views = read_stream(spark, tables_dir, PRODUCT_VIEWS, "product_views.parquet")
@@ -289,6 +295,7 @@ def stream_advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -
 
 
 def stream_request_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live requests per day and endpoint, with distinct advertisers, from the request log stream."""
     work = _work(spark, "stream_request_volume")
     reqs = read_stream(spark, tables_dir, LOOKUP_REQUESTS, "lookup_requests.parquet")
     running = running_request_volume(reqs)
@@ -299,6 +306,7 @@ def stream_request_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_load_staged_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staged batches into a copy of the store as their files arrive."""
     work = _work(spark, "stream_load_staged_scores")
     store = write_store(read_table(spark, tables_dir, "recommendations"), f"{work}/store")
     staged = read_stream(spark, tables_dir, STAGED_SCORES, "staged_scores.parquet")

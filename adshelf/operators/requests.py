@@ -172,3 +172,18 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def lookup_hit_rate(reqs: DataFrame, recs: DataFrame) -> DataFrame:
+    """Per request day and requested model: lookups, lookups answered with a list,
+    and the share answered. Invalid model names keep their own rows, so their
+    traffic is visible. A lookup is answered when its list exists, so it is
+    matched against the distinct stored lists, one row per key."""
+    lookups = _request_day(reqs.where(F.col("endpoint") == F.lit(LOOKUP)))
+    lists = recs.select("advertiser_id", "model", F.col("date").alias("today")).distinct()
+    marked = lookups.join(lists.withColumn("_hit", F.lit(1)), ["advertiser_id", "model", "today"], "left")
+    return (
+        marked.groupBy(F.col("today").alias("day"), "model")
+        .agg(F.count(F.lit(1)).alias("lookups"), F.count("_hit").alias("answered"))
+        .withColumn("hit_rate", F.col("answered") / F.col("lookups"))
+    )

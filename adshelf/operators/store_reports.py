@@ -311,3 +311,22 @@ def recommendation_payloads(recs: DataFrame) -> DataFrame:
         products.alias("products"),
         F.to_json(F.struct(documents.alias("recommendations"))).alias("payload"),
     )
+
+
+def list_freshness(advertiser_ids: DataFrame, recs: DataFrame, newest: dt.date) -> DataFrame:
+    """Per active advertiser and model: the newest date with a stored list, and how
+    many days it lies behind ``newest`` (the store's newest date); both NULL when
+    the advertiser never had a list under that model."""
+    wanted = (
+        advertiser_ids.where(F.col("advertiser_id").isNotNull())
+        .select("advertiser_id")
+        .distinct()
+        .select("advertiser_id", F.explode(F.array(*[F.lit(m) for m in MODELS])).alias("model"))
+    )
+    latest = recs.groupBy("advertiser_id", "model").agg(F.max("date").alias("last_date"))
+    return wanted.join(latest, ["advertiser_id", "model"], "left").select(
+        "advertiser_id",
+        "model",
+        "last_date",
+        F.datediff(F.lit(newest).cast("date"), F.col("last_date")).cast("long").alias("days_behind"),
+    )

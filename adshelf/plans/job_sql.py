@@ -588,6 +588,30 @@ WHERE (q.endpoint = 'recommendations' AND NOT EXISTS (
            AND r.date >= CAST(CAST(q.requested_at AS DATE) - 7 AS DATE)))
 """
 
+LOOKUP_HIT_RATE_SQL = """
+SELECT CAST(q.requested_at AS DATE) AS day, q.model, CAST(COUNT(*) AS BIGINT) AS lookups,
+       CAST(COUNT(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM recommendations r
+         WHERE r.advertiser_id = q.advertiser_id AND r.model = q.model
+           AND r.date = CAST(q.requested_at AS DATE))) AS BIGINT) AS answered,
+       COUNT(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM recommendations r
+         WHERE r.advertiser_id = q.advertiser_id AND r.model = q.model
+           AND r.date = CAST(q.requested_at AS DATE))) / COUNT(*) AS hit_rate
+FROM lookup_requests q
+WHERE q.endpoint = 'recommendations'
+GROUP BY 1, 2
+"""
+
+LIST_FRESHNESS_SQL = f"""
+SELECT a.advertiser_id, m.model, max(r.date) AS last_date,
+       CAST(date_diff('day', max(r.date), {_LATEST}) AS BIGINT) AS days_behind
+FROM (SELECT DISTINCT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL) a
+CROSS JOIN (VALUES ('top_ctr'), ('top_product')) m(model)
+LEFT JOIN recommendations r ON r.advertiser_id = a.advertiser_id AND r.model = m.model
+GROUP BY a.advertiser_id, m.model
+"""
+
 # ------------------------------------------------------------------ streaming
 # A streamed job's final result equals its batch counterpart's.
 

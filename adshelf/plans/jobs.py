@@ -451,6 +451,18 @@ def unanswered_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.unanswered_requests(_requests(spark, tables_dir), _recs(spark, tables_dir))
 
 
+def lookup_hit_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lookup requests answered with a list, per request day and model."""
+    return requests.lookup_hit_rate(_requests(spark, tables_dir), _recs(spark, tables_dir))
+
+
+def list_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each active advertiser's newest list per model lags the store's newest date."""
+    return store_reports.list_freshness(
+        read_table(spark, tables_dir, "advertiser_ids"), _recs(spark, tables_dir), latest_list_date(spark, tables_dir)
+    )
+
+
 # -------------------------------------------------------------------- ad hoc SQL
 
 # A representative ad-hoc question: per stored date, how many advertisers and

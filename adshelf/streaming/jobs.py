@@ -28,7 +28,7 @@ from adshelf.schemas import ADS_VIEWS, DEFAULT_K, LOOKUP_REQUESTS, PRODUCT, PROD
 from adshelf.session import checkpoint_root, new_work_dir
 from adshelf.sources.store import read_store, upsert, write_store
 from adshelf.sources.tables import read_table
-from adshelf.streaming.tables import merge_by_key, read_keyed
+from adshelf.streaming.tables import bucket_of, merge_by_key, read_keyed
 
 
 def read_stream(
@@ -147,20 +147,31 @@ def maintain_top_k(
     checkpoint: str,
     work: str,
     k: int = DEFAULT_K,
+    buckets: int = 16,
 ) -> None:
     """Keep per-product running scores and each advertiser's top-k list current.
 
-    Each micro-batch merges the updated product scores, then re-ranks only the
-    advertisers it touched (reading just their products) and replaces their lists.
+    Each micro-batch merges the updated product scores into a table bucketed by
+    advertiser, then re-ranks only the advertisers it touched, reading only the
+    buckets that hold them, and replaces their lists.
     """
     counts_schema = running.schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_by_key(spark, batch, counts_path, PRODUCT, f"{work}/counts-staging/{batch_id}")
+        merge_by_key(
+            spark,
+            batch,
+            counts_path,
+            PRODUCT,
+            f"{work}/counts-staging/{batch_id}",
+            buckets=buckets,
+            bucket_keys=["advertiser_id"],
+        )
         touched = batch.select("advertiser_id").distinct()
-        counts = read_keyed(spark, counts_path, counts_schema).join(touched, "advertiser_id", "left_semi")
+        hit = [r.b for r in touched.select(bucket_of(["advertiser_id"], buckets).alias("b")).distinct().collect()]
+        counts = read_keyed(spark, counts_path, counts_schema, hit).join(touched, "advertiser_id", "left_semi")
         lists = top_k(counts.select(*PRODUCT, score), score, k, position="position")
         merge_by_key(
             spark,

@@ -25,13 +25,17 @@ def bucket_of(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current table (without its bucket column); empty when nothing is published."""
+def read_keyed(spark: SparkSession, path: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+    """The current table (without its bucket column); empty when nothing is
+    published. With ``buckets``, only those bucket folders are read."""
     try:
         with_bucket = StructType(list(schema.fields)).add(BUCKET, IntegerType())
-        return spark.read.schema(with_bucket).parquet(path).drop(BUCKET)
+        table = spark.read.schema(with_bucket).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if buckets is not None:
+        table = table.where(F.col(BUCKET).isin(buckets))
+    return table.drop(BUCKET)
 
 
 def _null_safe_key(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -46,17 +50,23 @@ def merge_by_key(
     staging: str,
     buckets: int = 16,
     replace_keys: list[str] | None = None,
+    bucket_keys: list[str] | None = None,
 ) -> None:
     """Upsert ``updates`` into the keyed table at ``path``.
 
     Rows whose ``replace_keys`` (default ``keys``) match an update are replaced by
     the updates; key columns compare NULL-safely. ``replace_keys`` may be a prefix
-    of the key, to replace whole groups (a whole top-k list, say).
+    of the key, to replace whole groups (a whole top-k list, say). Rows are
+    bucketed by ``bucket_keys`` (default ``replace_keys``), which must be a part of
+    the key: bucketing by advertiser keeps each advertiser's rows together so a
+    reader can fetch just the advertisers it needs. ``buckets`` sets how many
+    folders the table is spread over; size it so one bucket fits a task.
     """
     replace_keys = replace_keys or keys
+    bucket_keys = bucket_keys or replace_keys
     schema = StructType(list(updates.schema.fields))
-    updates = updates.withColumn(BUCKET, bucket_of(replace_keys, buckets))
-    current = read_keyed(spark, path, schema).withColumn(BUCKET, bucket_of(replace_keys, buckets))
+    updates = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    current = read_keyed(spark, path, schema).withColumn(BUCKET, bucket_of(bucket_keys, buckets))
     touched = updates.select(BUCKET).distinct()
     old = current.join(touched, BUCKET, "left_semi")
     replaced = updates.select(*replace_keys).distinct()

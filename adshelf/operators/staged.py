@@ -110,10 +110,10 @@ def staged_vs_store_diff(parsed: DataFrame, recs: DataFrame) -> DataFrame:
     """Per applied batch, against the current store: keys it would insert, update
     (a different rounded metric; a stored NaN always differs) or leave equal."""
     rows = accepted_batch_rows(parsed)
-    stored = recs.select(*KEY, F.col("metric").alias("stored"))
+    stored = recs.select(*KEY, F.col("metric").alias("stored"), F.lit(True).alias("present"))
     joined = rows.join(stored, KEY, "left")
-    present = F.col("stored").isNotNull() | F.isnan(F.col("stored"))
-    same = present & ~F.isnan(F.col("stored")) & (F.col("stored") == F.col("metric"))
+    present = F.coalesce(F.col("present"), F.lit(False))
+    same = present & ~F.isnan(F.col("stored")) & F.coalesce(F.col("stored") == F.col("metric"), F.lit(False))
     return joined.groupBy("batch_id").agg(
         F.count_if(~present).alias("inserts"),
         F.count_if(present & ~same).alias("updates"),

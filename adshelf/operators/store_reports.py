@@ -279,7 +279,7 @@ def recommendation_payloads(recs: DataFrame) -> DataFrame:
     ``{"recommendations": [{product_id, metric, date}, ...]}`` in the same order.
     Lists are small (about k rows), so each is assembled within one group.
     Standard JSON has no NaN: a NaN metric is written as the string "NaN", which
-    ``float()`` reads back as NaN.
+    ``float()`` reads back as NaN; a NULL metric is written as ``null``.
     """
     m = F.col("metric")
     grouped = recs.groupBy(*LIST).agg(
@@ -309,7 +309,7 @@ def recommendation_payloads(recs: DataFrame) -> DataFrame:
         "model",
         "date",
         products.alias("products"),
-        F.to_json(F.struct(documents.alias("recommendations"))).alias("payload"),
+        F.to_json(F.struct(documents.alias("recommendations")), {"ignoreNullFields": "false"}).alias("payload"),
     )
 
 

@@ -310,3 +310,30 @@ def test_next_upsert_finishes_a_swap_that_stopped_half_way(spark, logs, scratch)
         ("B", "p1", 0.1, D(2024, 11, 27), "top_ctr"),
     }
     assert unfinished_swaps(spark, store) == []
+
+
+def test_null_metrics_in_the_store(spark):
+    from adshelf.operators.staged import staged_vs_store_diff
+
+    recs = spark.createDataFrame(
+        [("A", "p1", None, RUN, "top_ctr"), ("A", "p2", float("nan"), RUN, "top_ctr"), ("A", "p3", 0.5, RUN, "top_ctr")],
+        RECOMMENDATIONS,
+    )
+    staged = spark.createDataFrame(
+        [
+            (1, 1, "A", "p1", "0.1", RUN.isoformat(), "top_ctr"),
+            (2, 1, "A", "p2", "0.2", RUN.isoformat(), "top_ctr"),
+            (3, 1, "A", "p3", "0.5", RUN.isoformat(), "top_ctr"),
+            (4, 1, "A", "p4", "0.5", RUN.isoformat(), "top_ctr"),
+        ],
+        STAGED_SCORES,
+    )
+    diff = staged_vs_store_diff(parse_staged_scores(staged), recs).first()
+    assert (diff.inserts, diff.updates, diff.unchanged) == (1, 2, 1)
+    doc = json.loads(store_reports.recommendation_payloads(recs).first().payload)["recommendations"]
+    assert [d["product_id"] for d in doc] == ["p3", "p1", "p2"]
+    assert doc[1]["metric"] is None and doc[2]["metric"] == "NaN"
+    problems = {r.product_id: r.problem for r in store_reports.store_integrity_check(recs).collect()}
+    assert problems == {"p1": "missing_metric", "p2": "missing_metric"}
+    ranked = {r.product_id: r.position for r in store_reports.ranked_recommendations(recs).collect()}
+    assert ranked["p3"] == 1

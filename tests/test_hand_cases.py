@@ -337,3 +337,18 @@ def test_null_metrics_in_the_store(spark):
     assert problems == {"p1": "missing_metric", "p2": "missing_metric"}
     ranked = {r.product_id: r.position for r in store_reports.ranked_recommendations(recs).collect()}
     assert ranked["p3"] == 1
+
+
+def test_command_line_runs_the_daily_work_and_reports(spark, scratch):
+    from adshelf.__main__ import main, report_names
+
+    tables = f"{scratch}/tables"
+    spark.createDataFrame(ADS, ADS_VIEWS).write.parquet(f"{tables}/ads_views.parquet")
+    spark.createDataFrame(VIEWS, PRODUCT_VIEWS).write.parquet(f"{tables}/product_views.parquet")
+    spark.createDataFrame(ACTIVE, ADVERTISER_IDS).write.parquet(f"{tables}/advertiser_ids.parquet")
+    store = f"{scratch}/store"
+    main(["daily", "--tables", tables, "--store", store, "--run-date", RUN.isoformat(), "--k", "2"])
+    assert rows(read_store(spark, store)) == EXPECTED
+    main(["catch-up", "--tables", tables, "--store", store, "--first", "2024-11-25", "--last", "2024-11-26", "--k", "2"])
+    assert {r.date for r in read_store(spark, store).collect()} == {RUN, D(2024, 11, 27)}
+    assert "recommendation_stats" in report_names()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions import click_flag, is_long, untrimmed
-from adshelf.operators.activity import filter_active
+from adshelf.operators.activity import active_list, fits_broadcast, score_active
 from adshelf.operators.scoring import views_by_product
 
 
@@ -23,12 +23,15 @@ def _exact(c: str, value: str) -> Column:
 
 def advertiser_ctr(ads_views: DataFrame, advertiser_ids: DataFrame) -> DataFrame:
     """Overall CTR of each active advertiser's ads (any product, NULL included)."""
-    return (
-        filter_active(ads_views, advertiser_ids)
-        .groupBy("advertiser_id")
-        .agg(F.count(F.lit(1)).alias("ad_rows"), F.sum(click_flag("type")).cast("long").alias("clicks"))
-        .withColumn("ctr", F.col("clicks") / F.col("ad_rows"))
-    )
+    def per_advertiser(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(F.col("advertiser_id").isNotNull())
+            .groupBy("advertiser_id")
+            .agg(F.count(F.lit(1)).alias("ad_rows"), F.sum(click_flag("type")).cast("long").alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("ad_rows"))
+        )
+
+    return score_active(ads_views, advertiser_ids, per_advertiser)
 
 
 def _tagged_logs(ads_views: DataFrame, product_views: DataFrame, *keys: str) -> DataFrame:
@@ -70,33 +73,36 @@ def product_engagement(ads_views: DataFrame, product_views: DataFrame, advertise
     """Per product of each active advertiser: ad rows, clicks, page views and CTR
     (NULL when the product has no ad rows), from both logs side by side."""
     tagged = _tagged_logs(ads_views, product_views, "advertiser_id", "product_id").where(
-        F.col("product_id").isNotNull()
-    )
-    return (
-        filter_active(tagged, advertiser_ids)
-        .groupBy("advertiser_id", "product_id")
-        .agg(F.sum("ad_rows").alias("ad_rows"), F.sum("clicks").alias("clicks"), F.sum("views").alias("views"))
-        .withColumn("ctr", F.when(F.col("ad_rows") > 0, F.col("clicks") / F.col("ad_rows")))
+        F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
     )
 
+    def per_product(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("advertiser_id", "product_id")
+            .agg(F.sum("ad_rows").alias("ad_rows"), F.sum("clicks").alias("clicks"), F.sum("views").alias("views"))
+            .withColumn("ctr", F.when(F.col("ad_rows") > 0, F.col("clicks") / F.col("ad_rows")))
+        )
+
+    return score_active(tagged, advertiser_ids, per_product)
+
 
-def _active_products(ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame) -> DataFrame:
-    """Distinct (advertiser, product) of active advertisers with log presence flags."""
+def _both_logs_products(ads_views: DataFrame, product_views: DataFrame) -> DataFrame:
+    """(advertiser, product) rows of both logs with log presence flags."""
     ads = ads_views.select("advertiser_id", "product_id", F.lit(1).alias("in_ads"), F.lit(0).alias("in_views"))
     views = product_views.select("advertiser_id", "product_id", F.lit(0).alias("in_ads"), F.lit(1).alias("in_views"))
-    both = ads.unionByName(views).where(F.col("product_id").isNotNull())
-    return filter_active(both, advertiser_ids)
+    return ads.unionByName(views).where(F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull())
 
 
 def catalog_size(ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame) -> DataFrame:
     """Distinct products per active advertiser: in either log, in the ad log and
     in the view log. Products are first made distinct per pair (spread over all
     tasks by the pair's hash), then counted per advertiser."""
-    pairs = (
-        _active_products(ads_views, product_views, advertiser_ids)
-        .groupBy("advertiser_id", "product_id")
-        .agg(F.max("in_ads").alias("in_ads"), F.max("in_views").alias("in_views"))
-    )
+    def flags(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("advertiser_id", "product_id").agg(
+            F.max("in_ads").alias("in_ads"), F.max("in_views").alias("in_views")
+        )
+
+    pairs = score_active(_both_logs_products(ads_views, product_views), advertiser_ids, flags)
     return pairs.groupBy("advertiser_id").agg(
         F.count(F.lit(1)).alias("products"),
         F.sum("in_ads").cast("long").alias("advertised"),
@@ -112,11 +118,12 @@ def approx_distinct_products(
     One pass, no shuffle of raw products: each task keeps a fixed-size sketch per
     advertiser and only sketches are merged.
     """
-    return (
-        _active_products(ads_views, product_views, advertiser_ids)
-        .groupBy("advertiser_id")
-        .agg(F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate"))
-    )
+    def sketch(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("advertiser_id").agg(
+            F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate")
+        )
+
+    return score_active(_both_logs_products(ads_views, product_views), advertiser_ids, sketch)
 
 
 def approx_view_count_quantiles(
@@ -127,7 +134,7 @@ def approx_view_count_quantiles(
     ``percentile_approx`` returns a value present in the data whose rank is within
     ``n / accuracy`` of the exact rank, from a mergeable sketch per task.
     """
-    counts = views_by_product(filter_active(product_views, advertiser_ids))
+    counts = score_active(product_views, advertiser_ids, views_by_product)
     return counts.groupBy("advertiser_id").agg(
         F.count(F.lit(1)).alias("products"),
         F.percentile_approx("view_count", 0.5, accuracy).cast("long").alias("p50"),
@@ -143,8 +150,14 @@ def approx_heavy_products(ads_views: DataFrame, advertiser_ids: DataFrame, share
     are exact, which is within any error bound a sketch would allow. Advertiser
     totals are summed from the pair counts, so the log is scanned once.
     """
-    active = filter_active(ads_views, advertiser_ids).where(F.col("product_id").isNotNull())
-    pairs = active.groupBy("advertiser_id", "product_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    def pair_rows(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull())
+            .groupBy("advertiser_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("est_rows"))
+        )
+
+    pairs = score_active(ads_views, advertiser_ids, pair_rows)
     totals = pairs.groupBy("advertiser_id").agg(F.sum("est_rows").alias("n"))
     return (
         pairs.join(totals, "advertiser_id")
@@ -191,8 +204,10 @@ def _log_quality(log: DataFrame, log_name: str, advertiser_ids: DataFrame) -> Da
     # Identical rows are grouped first (NULLs group together), so the log is
     # scanned once: every check is a sum of row multiplicities.
     grouped = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    active = advertiser_ids.where(F.col("advertiser_id").isNotNull()).select("advertiser_id").distinct()
-    flagged = grouped.join(active.withColumn("_active", F.lit(True)), "advertiser_id", "left")
+    active = active_list(advertiser_ids).distinct().withColumn("_active", F.lit(True))
+    if fits_broadcast(advertiser_ids):
+        active = F.broadcast(active)
+    flagged = grouped.join(active, "advertiser_id", "left")
     a, p, n = F.col("advertiser_id"), F.col("product_id"), F.col("n")
 
     def rows_where(cond: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions import click_flag, round_metric
-from adshelf.operators.activity import drop_null_keys, filter_active
+from adshelf.operators.activity import drop_null_keys, score_active
 from adshelf.schemas import DEFAULT_K, PRODUCT, TOP_CTR, TOP_PRODUCT
 
 
@@ -58,6 +58,18 @@ def top_k(scores: DataFrame, score: str, k: int = DEFAULT_K, position: str | Non
     return kept.drop("_position")
 
 
+def label_top(scores: DataFrame, score: str, run_date: dt.date | None, k: int, model: str) -> DataFrame:
+    """The top ``k`` of per-product ``scores`` per advertiser in model-list layout:
+    advertiser_id, product_id, the score, date = ``run_date``, model."""
+    return top_k(scores.select(*PRODUCT, score), score, k).select(
+        "advertiser_id",
+        "product_id",
+        score,
+        F.lit(run_date).cast("date").alias("date"),
+        F.lit(model).alias("model"),
+    )
+
+
 def compute_top_ctr(active_ads: DataFrame, run_date: dt.date, k: int = DEFAULT_K) -> DataFrame:
     """CTR model: each advertiser's ``k`` products with the highest unrounded CTR,
     labelled with ``run_date`` and model 'top_ctr'.
@@ -65,24 +77,34 @@ def compute_top_ctr(active_ads: DataFrame, run_date: dt.date, k: int = DEFAULT_K
     ``active_ads`` is the ad log already filtered to active advertisers. The log is
     not filtered by date: the run date is only a label.
     """
-    return top_k(ctr_by_product(active_ads), "ctr", k).select(
-        "advertiser_id",
-        "product_id",
-        "ctr",
-        F.lit(run_date).cast("date").alias("date"),
-        F.lit(TOP_CTR).alias("model"),
-    )
+    return label_top(ctr_by_product(active_ads), "ctr", run_date, k, TOP_CTR)
 
 
 def compute_top_product(active_views: DataFrame, run_date: dt.date, k: int = DEFAULT_K) -> DataFrame:
     """Popularity model: each advertiser's ``k`` most viewed products, labelled with
     ``run_date`` and model 'top_product'."""
-    return top_k(views_by_product(active_views), "view_count", k).select(
-        "advertiser_id",
-        "product_id",
-        "view_count",
-        F.lit(run_date).cast("date").alias("date"),
-        F.lit(TOP_PRODUCT).alias("model"),
+    return label_top(views_by_product(active_views), "view_count", run_date, k, TOP_PRODUCT)
+
+
+def top_ctr_for(
+    ads_views: DataFrame, advertiser_ids: DataFrame, run_date: dt.date | None, k: int = DEFAULT_K
+) -> DataFrame:
+    """The CTR model over a raw ad log and the active list (see ``score_active``
+    for how the list is applied). The top-k cut is per advertiser, so with a large
+    list it runs before the semi-join and only ``k`` rows per advertiser reach it."""
+    return score_active(
+        ads_views, advertiser_ids, lambda rows: label_top(ctr_by_product(rows), "ctr", run_date, k, TOP_CTR)
+    )
+
+
+def top_product_for(
+    product_views: DataFrame, advertiser_ids: DataFrame, run_date: dt.date | None, k: int = DEFAULT_K
+) -> DataFrame:
+    """The popularity model over a raw view log and the active list."""
+    return score_active(
+        product_views,
+        advertiser_ids,
+        lambda rows: label_top(views_by_product(rows), "view_count", run_date, k, TOP_PRODUCT),
     )
 
 
@@ -109,8 +131,8 @@ def run_lists(
 
     The logs should already hold only storable rows (see ``operators.activity``).
     """
-    ctr = compute_top_ctr(filter_active(ads_views, advertiser_ids), run_date, k)
-    views = compute_top_product(filter_active(product_views, advertiser_ids), run_date, k)
+    ctr = top_ctr_for(ads_views, advertiser_ids, run_date, k)
+    views = top_product_for(product_views, advertiser_ids, run_date, k)
     return to_recommendations(ctr, "ctr").unionByName(to_recommendations(views, "view_count"))
 
 

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshelf.operators import log_reports, requests, staged, store_reports
-from adshelf.operators.activity import filter_active, quarantine_log_rows
+from adshelf.operators.activity import filter_active, quarantine_log_rows, score_active
 from adshelf.operators.scoring import (
-    compute_top_ctr,
-    compute_top_product,
     ctr_by_product,
     daily_ctr_by_product,
     daily_views_by_product,
+    top_ctr_for,
+    top_product_for,
     views_by_product,
 )
 from adshelf.plans.daily import (
@@ -103,7 +103,7 @@ def compute_top_ctr_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
     """The CTR model for the next run date, handed on as a headed CSV intermediate
     and read back from it by column name."""
     ads, _, active = _logs(spark, tables_dir)
-    lists = compute_top_ctr(filter_active(ads, active), default_run_date(spark, tables_dir), k)
+    lists = top_ctr_for(ads, active, default_run_date(spark, tables_dir), k)
     path = write_csv(lists, f"{new_work_dir(spark, 'top_ctr')}/top_ctr.csv")
     return read_csv(spark, path, TOP_CTR_LIST)
 
@@ -111,7 +111,7 @@ def compute_top_ctr_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
 def compute_top_product_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The popularity model for the next run date, via its headed CSV intermediate."""
     _, views, active = _logs(spark, tables_dir)
-    lists = compute_top_product(filter_active(views, active), default_run_date(spark, tables_dir), k)
+    lists = top_product_for(views, active, default_run_date(spark, tables_dir), k)
     path = write_csv(lists, f"{new_work_dir(spark, 'top_products')}/top_products.csv")
     return read_csv(spark, path, TOP_PRODUCT_LIST)
 
@@ -177,25 +177,25 @@ def load_staged_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks, ad rows and CTR of every product of every active advertiser, before any top-k cut."""
     ads, _, active = _logs(spark, tables_dir)
-    return ctr_by_product(filter_active(ads, active))
+    return score_active(ads, active, ctr_by_product)
 
 
 def views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """View count of every product of every active advertiser, before any top-k cut."""
     _, views, active = _logs(spark, tables_dir)
-    return views_by_product(filter_active(views, active))
+    return score_active(views, active, views_by_product)
 
 
 def daily_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CTR per product of each active advertiser per event day, to show the trend behind the all-time ranking."""
     ads, _, active = _logs(spark, tables_dir)
-    return daily_ctr_by_product(filter_active(ads, active))
+    return score_active(ads, active, daily_ctr_by_product)
 
 
 def daily_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views per product of each active advertiser per event day."""
     _, views, active = _logs(spark, tables_dir)
-    return daily_views_by_product(filter_active(views, active))
+    return score_active(views, active, daily_views_by_product)
 
 
 def advertiser_ctr_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,29 @@ def test_store_reads_prune_date_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(date" in text
     text = plan(store_reports.recommendations_for(recs, "X", "top_ctr", dt.date(2025, 3, 20)))
     assert "PartitionFilters" in text and "2025-03-20" in text
+
+
+def test_large_active_list_is_joined_after_the_top_k_cut(spark):
+    from adshelf.operators.activity import BROADCAST_CONF
+    from adshelf.operators.scoring import top_ctr_for
+
+    tables = data_dir("sf0.01")
+    spark.conf.set(BROADCAST_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = top_ctr_for(read_table(spark, tables, "ads_views"), read_table(spark, tables, "advertiser_ids"), None)
+        text = plan(df)
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and "LeftSemi" in text and "BroadcastExchange" not in text
+    assert text.count("WindowGroupLimit") >= 2
+
+
+def test_small_active_list_is_broadcast_before_any_shuffle(spark):
+    from adshelf.operators.scoring import top_ctr_for
+
+    tables = data_dir("sf0.01")
+    df = top_ctr_for(read_table(spark, tables, "ads_views"), read_table(spark, tables, "advertiser_ids"), None)
+    text = plan(df)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text

@@ -10,6 +10,7 @@ import pytest
 from compare import TABLES, diff, duckdb_rows, spark_rows
 from conftest import data_dir
 
+from adshelf.operators.activity import BROADCAST_CONF
 from adshelf.plans import job_sql, jobs
 
 JOBS_WITH_SQL = sorted(
@@ -32,3 +33,37 @@ def test_job_matches_reference_sql(spark, folder, name):
     got = spark_rows(getattr(jobs, name + "_job")(spark, tables_dir))
     want = duckdb_rows(tables_dir, getattr(job_sql, name.upper() + "_SQL"), TABLES)
     assert diff(got, want) is None, diff(got, want)
+
+
+# Jobs whose plan depends on whether the active list may be broadcast.
+ACTIVE_LIST_JOBS = [
+    "compute_top_ctr",
+    "compute_top_product",
+    "daily_recommendations",
+    "ctr_by_product",
+    "views_by_product",
+    "daily_ctr_by_product",
+    "daily_views_by_product",
+    "advertiser_ctr",
+    "product_engagement",
+    "catalog_size",
+    "log_quality_report",
+    "filter_active_ads_views",
+]
+
+
+@pytest.fixture()
+def large_active_list(spark):
+    """Treat every active list as too large to broadcast."""
+    spark.conf.set(BROADCAST_CONF, "0")
+    yield
+    spark.conf.unset(BROADCAST_CONF)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ACTIVE_LIST_JOBS)
+def test_job_matches_reference_sql_without_broadcast(spark, large_active_list, folder, name):
+    tables_dir = data_dir(folder)
+    got = spark_rows(getattr(jobs, name + "_job")(spark, tables_dir))
+    want = duckdb_rows(tables_dir, getattr(job_sql, name.upper() + "_SQL"), TABLES)
+    assert diff(got, want) is None, diff(got, want)

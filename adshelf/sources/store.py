@@ -114,12 +114,21 @@ def check_constraints(batch: DataFrame) -> None:
         )
 
 
-def merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
+def touched_dates(batch: DataFrame) -> list:
+    """The distinct dates of a batch: at most one per calendar day, so a list that
+    stays small however many rows the batch holds."""
+    return sorted(r.date for r in batch.select("date").distinct().collect())
+
+
+def merge_rows(old: DataFrame, batch: DataFrame, dates: list) -> DataFrame:
     """Rows of the touched partitions after the upsert: the batch, plus every old
-    row of a touched date whose key the batch does not carry."""
+    row of a touched date whose key the batch does not carry.
+
+    ``dates`` are the batch's dates; filtering the store on them is a partition
+    filter, so only those folders are read.
+    """
     batch = batch.select(STORE_COLUMNS)
-    touched = batch.select("date").distinct()
-    old_touched = old.join(touched, "date", "left_semi")
+    old_touched = old.where(F.col("date").isin(dates))
     return old_touched.join(batch, KEY, "left_anti").select(STORE_COLUMNS).unionByName(batch)
 
 
@@ -180,7 +189,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, c
     if not checked:
         batch = batch.checkpoint(eager=True)
         check_constraints(batch)
-    merged = merge_rows(read_store(spark, path), batch)
+    merged = merge_rows(read_store(spark, path), batch, touched_dates(batch))
     _layout(merged).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
     _log_swap(spark, path, staging_dir, "started")
     apply_staged(spark, path, staging_dir)

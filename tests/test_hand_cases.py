@@ -298,7 +298,7 @@ def test_next_upsert_finishes_a_swap_that_stopped_half_way(spark, logs, scratch)
     run_once(spark, logs, scratch)
     batch = spark.createDataFrame([("A", "p7", 0.8, RUN, "top_ctr")], RECOMMENDATIONS)
     staged = f"{scratch}/staged-stopped"
-    _layout(merge_rows(read_store(spark, store), batch)).write.partitionBy("date").parquet(staged)
+    _layout(merge_rows(read_store(spark, store), batch, [RUN])).write.partitionBy("date").parquet(staged)
     _log_swap(spark, store, staged, "started")
     # The stopped swap: the date's old folder is gone and the new one never landed.
     shutil.rmtree(os.path.join(store, f"date={RUN.isoformat()}"))

@@ -74,3 +74,17 @@ def test_small_active_list_is_broadcast_before_any_shuffle(spark):
     df = top_ctr_for(read_table(spark, tables, "ads_views"), read_table(spark, tables, "advertiser_ids"), None)
     text = plan(df)
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_upsert_reads_only_the_dates_it_touches(spark, scratch):
+    from adshelf.schemas import RECOMMENDATIONS
+    from adshelf.sources.store import merge_rows, touched_dates
+
+    store = write_store(read_table(spark, data_dir("sf0.01"), "recommendations"), f"{scratch}/store")
+    batch = spark.createDataFrame(
+        [("A", "p1", 0.5, dt.date(2025, 3, 20), "top_ctr"), ("A", "p1", 0.5, dt.date(2025, 3, 22), "top_ctr")],
+        RECOMMENDATIONS,
+    ).checkpoint(eager=True)
+    text = plan(merge_rows(read_store(spark, store), batch, touched_dates(batch)))
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
+    assert any("2025-03-20" in f and "2025-03-22" in f for f in filters), filters

@@ -64,9 +64,12 @@ def keyed_sink(spark: SparkSession, path: str, keys: list[str], work: str, repla
     """A ``foreachBatch`` function merging each micro-batch's rows into ``path`` by key."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_by_key(spark, batch, path, keys, f"{work}/staging/{batch_id}", replace_keys=replace_keys)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                merge_by_key(spark, batch, path, keys, f"{work}/staging/{batch_id}", replace_keys=replace_keys)
+        finally:
+            batch.unpersist()
 
     return on_batch
 
@@ -158,8 +161,14 @@ def maintain_top_k(
     counts_schema = running.schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                refresh(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(
             spark,
             batch,

@@ -3,8 +3,9 @@
 A streaming aggregate in ``update`` mode hands each micro-batch the new running
 values of the keys it touched. ``merge_by_key`` writes them into a Parquet table
 clustered into hash buckets of the key: only the buckets a micro-batch touches
-are read, merged (new values replace old ones per key, other keys are kept),
-staged and swapped in with dynamic partition overwrite. Merging running totals is
+are read (their ids, at most one per bucket, become a partition filter), merged
+(new values replace old ones per key, other keys are kept), staged and swapped
+in with dynamic partition overwrite. Merging running totals is
 idempotent, so a micro-batch replayed after a failure leaves the same table.
 """
 
@@ -66,9 +67,8 @@ def merge_by_key(
     bucket_keys = bucket_keys or replace_keys
     schema = StructType(list(updates.schema.fields))
     updates = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-    current = read_keyed(spark, path, schema).withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-    touched = updates.select(BUCKET).distinct()
-    old = current.join(touched, BUCKET, "left_semi")
+    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+    old = read_keyed(spark, path, schema, touched).withColumn(BUCKET, bucket_of(bucket_keys, buckets))
     replaced = updates.select(*replace_keys).distinct()
     kept = old.join(replaced, _null_safe_key(old, replaced, replace_keys), "left_anti")
     merged = kept.unionByName(updates)

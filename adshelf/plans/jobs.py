@@ -382,8 +382,7 @@ def recommendation_payloads_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Every stored list as a JSON document, also written to an export folder (one
     JSON line per list, partitioned by date)."""
     payloads = store_reports.recommendation_payloads(_recs(spark, tables_dir))
-    path = f"{new_work_dir(spark, 'payloads')}/payloads"
-    payloads.select("advertiser_id", "model", "date", "payload").write.mode("overwrite").partitionBy("date").json(path)
+    store_reports.write_payloads(payloads, f"{new_work_dir(spark, 'payloads')}/payloads")
     return payloads
 
 

@@ -57,3 +57,41 @@ def test_adhoc_sql_binds_named_parameters(spark):
     ).first().n
     want = duckdb_rows(tables_dir, "SELECT COUNT(*) FROM recommendations WHERE model = 'top_ctr'", TABLES)[1][0][0]
     assert got == want
+
+
+def test_compacted_log_is_laid_out_by_date(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    from pyspark.sql import functions as F
+
+    from adshelf.plans.ingest import current_version
+
+    tables_dir = data_dir("odd")
+    out = jobs.compact_ads_views_job(spark, tables_dir)
+    files = out.select(F.input_file_name().alias("f"), "date").distinct().collect()
+    dates_per_file = {}
+    for r in files:
+        dates_per_file.setdefault(r.f, set()).add(r.date)
+    assert all(len(d) == 1 for d in dates_per_file.values())
+    assert any(None in d for d in dates_per_file.values())
+    root = out.inputFiles()[0].split("/v-")[0]
+    day = spark.read.parquet(current_version(spark, root)).where(F.col("date") == "2025-03-10")
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(date" in buf.getvalue()
+
+
+def test_payload_export_writes_one_document_per_list(spark, scratch):
+    from adshelf.operators.store_reports import recommendation_payloads, write_payloads
+
+    recs = read_table(spark, data_dir("odd"), "recommendations")
+    payloads = recommendation_payloads(recs)
+    path = write_payloads(payloads, f"{scratch}/export")
+    exported = spark.read.json(path).collect()
+    lists = recs.select("advertiser_id", "model", "date").distinct().count()
+    assert len(exported) == lists
+    by_list = {(r.advertiser_id, r.model, r.date): r.payload for r in payloads.collect()}
+    for r in exported:
+        assert json.loads(r.payload) == json.loads(by_list[(r.advertiser_id, r.model, r.date)])

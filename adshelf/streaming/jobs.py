@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,33 +215,57 @@ def volume_from_keys(keys: DataFrame) -> DataFrame:
 def stream_load_batches(
     spark: SparkSession, staged: DataFrame, store_path: str, checkpoint: str, work: str
 ) -> DataFrame:
-    """Load staged batches into the store as their files arrive.
-
-    A staged batch is written as whole files (one model run, one file), so every
-    micro-batch holds whole batches; they are applied in batch_id order (resolved
-    in one merge, later batches winning), refused batches are skipped, rejected
-    rows and refusals are appended to side tables, and applied batch ids go to a
-    ledger so no batch is applied twice across restarts.
+    """Load staged batches into the store as their rows arrive.
+
+    Rows arrive in batch_id, then row_seq order, so a batch is complete once a
+    later batch has started to arrive, or once the available input ends. Each
+    micro-batch's rows go to a pending table (one folder per micro-batch, so a
+    replayed micro-batch rewrites its own folder instead of adding rows again);
+    complete batches that are not yet in the ledger are then applied together,
+    in batch_id order (later batches win per key), refused batches contribute
+    nothing, rejected rows and refusals are appended to side tables, and the
+    applied batch ids go to the ledger so no batch is applied twice across
+    restarts.
     """
-    ledger = f"{work}/applied_batches"
+    pending, ledger = f"{work}/pending", f"{work}/applied_batches"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+    def unapplied_ids() -> list[int]:
         try:
-            applied = spark.read.parquet(ledger).select("batch_id")
-        except Exception:
-            applied = spark.createDataFrame([], "batch_id bigint")
-        fresh = batch.join(applied, "batch_id", "left_anti").checkpoint(eager=True)
-        rejected_staged_rows(fresh).withColumn("reason", rejection_reason()).write.mode("append").parquet(
+            seen = spark.read.schema(STAGED_SCORES).parquet(pending).select("batch_id").distinct()
+        except AnalysisException:
+            return []
+        try:
+            seen = seen.join(spark.read.parquet(ledger).select("batch_id"), "batch_id", "left_anti")
+        except AnalysisException:
+            pass
+        return sorted(r.batch_id for r in seen.collect())
+
+    def apply(batch_ids: list[int], tag: str) -> None:
+        if not batch_ids:
+            return
+        rows = spark.read.schema(STAGED_SCORES).parquet(pending).where(F.col("batch_id").isin(batch_ids))
+        rejected_staged_rows(rows).withColumn("reason", rejection_reason()).write.mode("append").parquet(
             f"{work}/rejected"
         )
-        parsed = parse_staged_scores(fresh)
+        parsed = parse_staged_scores(rows).checkpoint(eager=True)
         refused_batches(parsed).write.mode("append").parquet(f"{work}/refused_batches")
-        upsert(spark, store_path, load_rows(parsed), f"{work}/staging/{batch_id}")
-        fresh.select("batch_id").distinct().write.mode("append").parquet(ledger)
+        upsert(spark, store_path, load_rows(parsed), f"{work}/staging/{tag}")
+        ids = F.array(*[F.lit(b).cast("long") for b in batch_ids])
+        spark.range(1).select(F.explode(ids).alias("batch_id")).write.mode("append").parquet(ledger)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("micro_batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("micro_batch")
+            .parquet(pending)
+        )
+        waiting = unapplied_ids()
+        apply([b for b in waiting if waiting and b < max(waiting)], f"mb-{batch_id}")
 
     run_until_caught_up(staged, checkpoint, on_batch, "append")
+    apply(unapplied_ids(), "end")
     return read_store(spark, store_path)
 
 

@@ -54,3 +54,37 @@ def test_running_ctr_survives_a_restart(spark, scratch):
     got = spark_rows(catch_up())
     want = spark_rows(ctr_by_product(filter_active(ads, active)))
     assert diff(got, want) is None, diff(got, want)
+
+
+def test_staged_batches_split_across_files_are_applied_whole(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from adshelf.plans.loading import load_staged_scores
+    from adshelf.schemas import STAGED_SCORES
+    from adshelf.sources.store import read_store, write_store
+    from adshelf.streaming.jobs import stream_load_batches
+
+    tables_dir = data_dir("odd")
+    staged = read_table(spark, tables_dir, "staged_scores")
+    recs = read_table(spark, tables_dir, "recommendations")
+    landing = f"{scratch}/landing"
+    # Cut the staged rows into files at row_seq boundaries that fall inside batches.
+    bounds = staged.select(F.percentile_approx("row_seq", [0.3, 0.55, 0.8])).first()[0]
+    edges = [None, *bounds, None]
+    for i in range(len(edges) - 1):
+        part = staged
+        if edges[i] is not None:
+            part = part.where(F.col("row_seq") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("row_seq") <= edges[i + 1])
+        part.coalesce(1).write.mode("append").parquet(landing)
+    streamed = stream_load_batches(
+        spark,
+        read_stream(spark, landing, STAGED_SCORES),
+        write_store(recs, f"{scratch}/streamed"),
+        f"{scratch}/checkpoint",
+        f"{scratch}/work",
+    )
+    batch = load_staged_scores(spark, staged, write_store(recs, f"{scratch}/batch"), f"{scratch}/batch-work")
+    assert diff(spark_rows(streamed), spark_rows(batch)) is None
+    assert read_store(spark, f"{scratch}/streamed").count() == batch.count()

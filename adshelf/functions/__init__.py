@@ -6,6 +6,7 @@ from adshelf.functions.scalar import (
     has_long_id,
     is_long,
     next_day_label,
+    parse_date,
     parse_metric,
     parse_staged_date,
     round_metric,
@@ -17,6 +18,7 @@ __all__ = [
     "has_long_id",
     "is_long",
     "next_day_label",
+    "parse_date",
     "parse_metric",
     "parse_staged_date",
     "round_metric",

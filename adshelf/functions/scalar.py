@@ -79,6 +79,18 @@ def parse_staged_date(text: Column | str) -> Column:
     return F.when(t.rlike(STAGED_DAY), F.substring(t, 1, 10).try_cast("date"))
 
 
+def parse_date(text: Column | str, formats: tuple[str, ...] = ()) -> Column:
+    """Parse date or timestamp text to a date, NULL when nothing matches.
+
+    ISO forms ('2024-11-26', '2024-11-26 00:00:00', '2024-11-26T08:00:00') are
+    always accepted; each of ``formats`` (Spark datetime patterns such as
+    'MM/dd/yyyy') is tried after them, in order. Impossible days give NULL.
+    """
+    t = _col(text)
+    candidates = [t.try_cast("date")] + [F.try_to_timestamp(t, F.lit(fmt)).cast("date") for fmt in formats]
+    return F.coalesce(*candidates)
+
+
 def is_long(c: Column | str, limit: int = MAX_ID_LENGTH) -> Column:
     """True when a non-NULL string is longer than the store accepts."""
     return F.coalesce(F.length(_col(c)) > F.lit(limit), F.lit(False))

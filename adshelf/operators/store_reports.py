@@ -39,28 +39,37 @@ def metric_order(metric: str = "metric") -> list[Column]:
 # ---------------------------------------------------------------- service reads
 
 
-def recommendations_for(recs: DataFrame, advertiser_id: str, model: str, today: dt.date) -> DataFrame:
+def _day(today: dt.date | None) -> Column:
+    """``today`` as a date column; the session's current date when not given."""
+    return F.current_date() if today is None else F.lit(today).cast("date")
+
+
+def recommendations_for(
+    recs: DataFrame, advertiser_id: str, model: str, today: dt.date | None = None
+) -> DataFrame:
     """Today's list for one advertiser and one model (the lookup endpoint).
 
     Exact comparisons; no fallback to an older day; ``model`` is not validated, so
     an unknown model simply returns no rows. Lists longer than k come back whole.
+    ``today`` defaults to the current date, as the service uses.
     """
     return recs.where(
-        (F.col("date") == F.lit(today).cast("date"))
+        (F.col("date") == _day(today))
         & (F.col("advertiser_id") == F.lit(advertiser_id))
         & (F.col("model") == F.lit(model))
     ).select("product_id", "metric", "date")
 
 
 def recommendation_history(
-    recs: DataFrame, advertiser_id: str, today: dt.date, days: int = HISTORY_DAYS
+    recs: DataFrame, advertiser_id: str, today: dt.date | None = None, days: int = HISTORY_DAYS
 ) -> DataFrame:
     """One advertiser's rows dated on or after ``today - days``, newest first.
 
     There is no upper bound: rows dated after ``today`` are returned too, so the
-    window is ``days + 1`` calendar days plus any future ones.
+    window is ``days + 1`` calendar days plus any future ones. ``today`` defaults
+    to the current date.
     """
-    since = F.date_sub(F.lit(today).cast("date"), days)
+    since = F.date_sub(_day(today), days)
     return (
         recs.where((F.col("date") >= since) & (F.col("advertiser_id") == F.lit(advertiser_id)))
         .select("product_id", "metric", "date", "model")

@@ -352,3 +352,22 @@ def test_command_line_runs_the_daily_work_and_reports(spark, scratch):
     main(["catch-up", "--tables", tables, "--store", store, "--first", "2024-11-25", "--last", "2024-11-26", "--k", "2"])
     assert {r.date for r in read_store(spark, store).collect()} == {RUN, D(2024, 11, 27)}
     assert "recommendation_stats" in report_names()
+
+
+def test_general_date_parsing_takes_listed_formats(spark):
+    from adshelf.functions import parse_date
+
+    texts = ["2024-11-26", "2024-11-26 00:00:00", "2024-11-26T08:30:00", "11/26/2024", "2024-02-30", "junk", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(parse_date("t", ("MM/dd/yyyy",)).alias("d")).collect()]
+    assert got == [RUN, RUN, RUN, RUN, None, None, None]
+
+
+def test_service_reads_default_to_the_current_date(spark):
+    today = dt.date.today()
+    recs = spark.createDataFrame(
+        [("A", "p1", 0.5, today, "top_ctr"), ("A", "p2", 0.4, today - dt.timedelta(days=9), "top_ctr")],
+        RECOMMENDATIONS,
+    )
+    assert [r.product_id for r in store_reports.recommendations_for(recs, "A", "top_ctr").collect()] == ["p1"]
+    assert [r.product_id for r in store_reports.recommendation_history(recs, "A").collect()] == ["p1"]

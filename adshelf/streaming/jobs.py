@@ -61,6 +61,24 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
     return query
 
 
+def start_continuous(
+    stream: DataFrame,
+    checkpoint: str,
+    on_batch: Callable[[DataFrame, int], None],
+    mode: str,
+    interval: str = "1 minute",
+):
+    """Start a long-running query that processes new data every ``interval`` and
+    returns its handle (``stop()`` it, or ``awaitTermination()`` on it)."""
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(on_batch)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def keyed_sink(spark: SparkSession, path: str, keys: list[str], work: str, replace_keys: list[str] | None = None):
     """A ``foreachBatch`` function merging each micro-batch's rows into ``path`` by key."""
 

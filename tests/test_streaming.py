@@ -88,3 +88,20 @@ def test_staged_batches_split_across_files_are_applied_whole(spark, scratch):
     batch = load_staged_scores(spark, staged, write_store(recs, f"{scratch}/batch"), f"{scratch}/batch-work")
     assert diff(spark_rows(streamed), spark_rows(batch)) is None
     assert read_store(spark, f"{scratch}/streamed").count() == batch.count()
+
+
+def test_continuous_query_publishes_as_files_land(spark, scratch):
+    ads = read_table(spark, data_dir("sf0.001"), "ads_views")
+    active = read_table(spark, data_dir("sf0.001"), "advertiser_ids")
+    landing, out = f"{scratch}/landing", f"{scratch}/ctr"
+    ads.coalesce(1).write.parquet(landing)
+    running = running_ctr(filter_active(read_stream(spark, landing, ADS_VIEWS), active))
+    query = stream_jobs.start_continuous(
+        running, f"{scratch}/checkpoint", keyed_sink(spark, out, PRODUCT, scratch), "update", "1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark_rows(read_keyed(spark, out, running.schema))
+    assert diff(got, spark_rows(ctr_by_product(filter_active(ads, active)))) is None

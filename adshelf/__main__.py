@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--show", type=int, default=20)
     sub.add_parser("list")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
     if args.command == "list":
         print("\n".join(report_names()))

@@ -16,6 +16,7 @@ folder, so a backfill that stops continues after its last completed day.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from adshelf.schemas import DEFAULT_K
 from adshelf.session import checkpoint_root, new_work_dir
 from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, upsert
 
+log = logging.getLogger(__name__)
+
 RUN_LOG = "_runs"
 RUN_LOG_SCHEMA = StructType(
     [
@@ -82,6 +85,7 @@ def daily_recommendations(
     write_quarantine(ads_views, product_views, f"{work}/quarantine")
     lists = run_lists(storable(ads_views), storable(product_views), advertiser_ids, run_date, k)
     upsert(spark, store_path, lists, f"{work}/staged-{run_date.isoformat()}")
+    log.info("daily run for %s upserted into %s", run_date, store_path)
     return read_store(spark, store_path)
 
 
@@ -131,12 +135,14 @@ def backfill_recommendations(
     labels = [next_day_label(ds) for ds in day_range(first_ds, last_ds)]
     done = completed_labels(spark, store_path, run_id)
     todo = [label for label in labels if label not in done]
+    log.info("backfill %s: %d labels, %d already applied", run_id, len(labels), len(labels) - len(todo))
     if todo:
         write_quarantine(ads_views, product_views, f"{work}/quarantine")
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
             upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}", checked=True)
             _log_completed(spark, store_path, run_id, label)
+            log.info("backfill %s: label %s applied", run_id, label)
     return read_store(spark, store_path)
 
 
@@ -171,6 +177,7 @@ def catch_up_runs(
     labels = [next_day_label(ds) for ds in day_range(first_ds, last_ds)]
     done = stored_labels(spark, store_path, labels)
     todo = [label for label in labels if label not in done]
+    log.info("catch-up %s..%s: running %s", first_ds, last_ds, [d.isoformat() for d in todo])
     if todo:
         work = work_dir or new_work_dir(spark, "catch_up")
         write_quarantine(ads_views, product_views, f"{work}/quarantine")

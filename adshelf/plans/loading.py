@@ -11,6 +11,8 @@ gives the same store (the upsert is idempotent).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators.staged import (
@@ -23,6 +25,8 @@ from adshelf.operators.staged import (
 from adshelf.session import checkpoint_root, new_work_dir
 from adshelf.sources.store import read_store, upsert
 
+log = logging.getLogger(__name__)
+
 
 def load_staged_scores(
     spark: SparkSession,
@@ -43,4 +47,5 @@ def load_staged_scores(
     parsed = parse_staged_scores(staged).checkpoint(eager=True)
     refused_batches(parsed).write.mode("overwrite").parquet(f"{work}/refused_batches")
     upsert(spark, store_path, load_rows(parsed), f"{work}/staged")
+    log.info("staged scores loaded into %s; rejected rows and refused batches under %s", store_path, work)
     return read_store(spark, store_path)

@@ -26,15 +26,19 @@ store stays unchanged.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from adshelf.functions import is_long
 from adshelf.schemas import KEY, MAX_ID_LENGTH, RECOMMENDATIONS
 from adshelf.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 STORE_COLUMNS = [f.name for f in RECOMMENDATIONS.fields]
 
 
@@ -170,6 +174,7 @@ def recover(spark: SparkSession, path: str) -> None:
     updated state.
     """
     for staging_dir in unfinished_swaps(spark, path):
+        log.warning("finishing an interrupted swap into %s from %s", path, staging_dir)
         apply_staged(spark, path, staging_dir)
         _log_swap(spark, path, staging_dir, "done")
 

@@ -140,7 +140,8 @@ def backfill_recommendations(
         write_quarantine(ads_views, product_views, f"{work}/quarantine")
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
-            upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}", checked=True)
+            staging = f"{work}/staged-{label.isoformat()}"
+            upsert(spark, store_path, stamp(lists, label), staging, checked=True, dates=[label])
             _log_completed(spark, store_path, run_id, label)
             log.info("backfill %s: label %s applied", run_id, label)
     return read_store(spark, store_path)
@@ -183,7 +184,8 @@ def catch_up_runs(
         write_quarantine(ads_views, product_views, f"{work}/quarantine")
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
-            upsert(spark, store_path, stamp(lists, label), f"{work}/staged-{label.isoformat()}", checked=True)
+            staging = f"{work}/staged-{label.isoformat()}"
+            upsert(spark, store_path, stamp(lists, label), staging, checked=True, dates=[label])
     return read_store(spark, store_path)
 
 

@@ -91,7 +91,8 @@ def _layout(df: DataFrame) -> DataFrame:
 
 
 def constraint_violations(batch: DataFrame) -> DataFrame:
-    """One row counting the batch's NULL keys, over-long key strings and repeated keys."""
+    """One row counting the batch's NULL keys, over-long key strings and repeated
+    keys, with the batch's distinct dates (at most one per calendar day)."""
     null_key = F.lit(False)
     for c in KEY:
         null_key = null_key | F.col(c).isNull()
@@ -105,17 +106,20 @@ def constraint_violations(batch: DataFrame) -> DataFrame:
         F.coalesce(F.sum("null_key"), F.lit(0)).alias("null_keys"),
         F.coalesce(F.sum("long_key"), F.lit(0)).alias("long_keys"),
         F.coalesce(F.sum(F.when(F.col("n") > 1, 1).otherwise(0)), F.lit(0)).alias("repeated_keys"),
+        F.collect_set("date").alias("dates"),
     )
 
 
-def check_constraints(batch: DataFrame) -> None:
-    """Raise ``StoreConstraintError`` when the batch cannot be stored as a whole."""
+def check_constraints(batch: DataFrame) -> list:
+    """Raise ``StoreConstraintError`` when the batch cannot be stored as a whole;
+    otherwise return its distinct dates (found by the same pass)."""
     row = constraint_violations(batch).first()
     if row is not None and (row.null_keys or row.long_keys or row.repeated_keys):
         raise StoreConstraintError(
             f"batch refused: {row.null_keys} NULL keys, {row.long_keys} keys over "
             f"{MAX_ID_LENGTH} characters, {row.repeated_keys} repeated keys"
         )
+    return sorted(d for d in (row.dates if row is not None else []) if d is not None)
 
 
 def touched_dates(batch: DataFrame) -> list:
@@ -179,13 +183,21 @@ def recover(spark: SparkSession, path: str) -> None:
         _log_swap(spark, path, staging_dir, "done")
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, checked: bool = False) -> str:
+def upsert(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    staging_dir: str,
+    checked: bool = False,
+    dates: list | None = None,
+) -> str:
     """Upsert ``batch`` into the store at ``path``; returns the store path.
 
     The batch is checkpointed once (it is usually the end of a long scoring plan
     and is needed by the check and the merge), checked, merged with the touched
     partitions, staged under ``staging_dir`` and swapped in. A caller that has
-    already materialised and checked the batch passes ``checked=True``.
+    already materialised and checked the batch passes ``checked=True``, and may
+    pass the batch's ``dates`` when it knows them.
     """
     checkpoint_root(spark)
     create_store(spark, path)
@@ -193,8 +205,10 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, staging_dir: str, c
     batch = batch.select(STORE_COLUMNS)
     if not checked:
         batch = batch.checkpoint(eager=True)
-        check_constraints(batch)
-    merged = merge_rows(read_store(spark, path), batch, touched_dates(batch))
+        dates = check_constraints(batch)
+    if dates is None:
+        dates = touched_dates(batch)
+    merged = merge_rows(read_store(spark, path), batch, dates)
     _layout(merged).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
     _log_swap(spark, path, staging_dir, "started")
     apply_staged(spark, path, staging_dir)

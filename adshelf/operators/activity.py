@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions import is_long
@@ -85,7 +85,7 @@ def drop_null_keys(log: DataFrame) -> DataFrame:
     return log.where(F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def quarantine_reason(advertiser: str = "advertiser_id", product: str = "product_id"):
+def quarantine_reason(advertiser: str = "advertiser_id", product: str = "product_id") -> Column:
     """'null_key' when an ID is NULL, else 'long_key' when one is over 20 characters,
     else NULL (the row can be stored)."""
     a, p = F.col(advertiser), F.col(product)

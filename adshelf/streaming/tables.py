@@ -14,14 +14,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 BUCKET = "bucket"
 
 
-def bucket_of(keys: list[str], buckets: int):
+def bucket_of(keys: list[str], buckets: int) -> Column:
     """Hash bucket of a key; NULL key parts hash consistently."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 

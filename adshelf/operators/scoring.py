@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions import click_flag, round_metric
-from adshelf.operators.activity import drop_null_keys, score_active
+from adshelf.operators.activity import active_list, drop_null_keys, score_active
 from adshelf.schemas import DEFAULT_K, PRODUCT, TOP_CTR, TOP_PRODUCT
 
 
@@ -136,6 +136,29 @@ def run_lists(
     return to_recommendations(ctr, "ctr").unionByName(to_recommendations(views, "view_count"))
 
 
+def lists_from_scores(
+    ctr_scores: DataFrame,
+    view_scores: DataFrame,
+    advertiser_ids: DataFrame,
+    run_date: dt.date | None,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Both models' lists in store layout from per-product scores kept elsewhere
+    (``ctr_by_product`` and ``views_by_product`` shapes, such as the tables the
+    streaming jobs keep current), instead of from the raw logs.
+
+    Scores of all advertisers may be passed; the active list is applied here, to
+    one row per product. Products with IDs the store cannot hold should not be in
+    the scores (the streaming jobs read quarantined logs the same way).
+    """
+    active = active_list(advertiser_ids)
+    ctr = label_top(ctr_scores.join(active, "advertiser_id", "left_semi"), "ctr", run_date, k, TOP_CTR)
+    views = label_top(
+        view_scores.join(active, "advertiser_id", "left_semi"), "view_count", run_date, k, TOP_PRODUCT
+    )
+    return to_recommendations(ctr, "ctr").unionByName(to_recommendations(views, "view_count"))
+
+
 def daily_ctr_by_product(active_ads: DataFrame) -> DataFrame:
     """ad_rows, clicks and ctr per (advertiser, product, event date); a NULL date is
     its own group. Summed over dates, ad_rows and clicks give ``ctr_by_product``."""

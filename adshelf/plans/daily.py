@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from adshelf.functions import next_day_label
 from adshelf.operators.activity import quarantine_log_rows, storable
-from adshelf.operators.scoring import run_lists
+from adshelf.operators.scoring import lists_from_scores, run_lists
 from adshelf.schemas import DEFAULT_K
 from adshelf.session import checkpoint_root, new_work_dir
 from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, upsert
@@ -89,6 +89,31 @@ def daily_recommendations(
     return read_store(spark, store_path)
 
 
+def daily_from_scores(
+    spark: SparkSession,
+    ctr_scores: DataFrame,
+    view_scores: DataFrame,
+    advertiser_ids: DataFrame,
+    store_path: str,
+    run_date: dt.date,
+    k: int = DEFAULT_K,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The daily run from running per-product scores instead of the raw logs.
+
+    Logs are never filtered by date and late rows count, so a daily run over raw
+    logs rescans all of them every day. When the per-product counts are kept
+    current incrementally (``adshelf.streaming``), the run reads one row per
+    product instead of one per event; the lists and the upsert are the same.
+    """
+    checkpoint_root(spark)
+    work = work_dir or new_work_dir(spark, "daily_from_scores")
+    lists = lists_from_scores(ctr_scores, view_scores, advertiser_ids, run_date, k)
+    upsert(spark, store_path, lists, f"{work}/staged-{run_date.isoformat()}")
+    log.info("daily run for %s from running scores upserted into %s", run_date, store_path)
+    return read_store(spark, store_path)
+
+
 def completed_labels(spark: SparkSession, store_path: str, run_id: str) -> set[dt.date]:
     """Labels a run with ``run_id`` has already applied to the store."""
     try:

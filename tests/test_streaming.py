@@ -105,3 +105,41 @@ def test_continuous_query_publishes_as_files_land(spark, scratch):
         query.stop()
     got = spark_rows(read_keyed(spark, out, running.schema))
     assert diff(got, spark_rows(ctr_by_product(filter_active(ads, active)))) is None
+
+
+def test_daily_run_from_running_scores_equals_the_run_from_logs(spark, scratch):
+    import datetime as dt
+
+    from adshelf.operators.activity import storable
+    from adshelf.plans.daily import daily_from_scores, daily_recommendations
+    from adshelf.schemas import PRODUCT_VIEWS
+    from adshelf.sources.store import write_store
+    from adshelf.streaming.jobs import running_views
+
+    tables_dir = data_dir("odd")
+    ads = read_table(spark, tables_dir, "ads_views")
+    views = read_table(spark, tables_dir, "product_views")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    recs = read_table(spark, tables_dir, "recommendations")
+    run_date = dt.date(2025, 3, 24)
+    for name, frame in (("ads", storable(ads)), ("views", storable(views))):
+        frame.coalesce(1).write.parquet(f"{scratch}/landing-{name}")
+    ctr_stream = running_ctr(filter_active(read_stream(spark, f"{scratch}/landing-ads", ADS_VIEWS), active))
+    # View scores of every advertiser: the active list is applied by the daily run.
+    view_stream = running_views(read_stream(spark, f"{scratch}/landing-views", PRODUCT_VIEWS))
+    run_until_caught_up(
+        ctr_stream, f"{scratch}/cp-ctr", keyed_sink(spark, f"{scratch}/ctr", PRODUCT, scratch), "update"
+    )
+    run_until_caught_up(
+        view_stream, f"{scratch}/cp-views", keyed_sink(spark, f"{scratch}/views", PRODUCT, f"{scratch}/w"), "update"
+    )
+    from_scores = daily_from_scores(
+        spark,
+        read_keyed(spark, f"{scratch}/ctr", ctr_stream.schema),
+        read_keyed(spark, f"{scratch}/views", view_stream.schema),
+        active,
+        write_store(recs, f"{scratch}/store-a"),
+        run_date,
+    )
+    from_logs = daily_recommendations(spark, ads, views, active, write_store(recs, f"{scratch}/store-b"), run_date)
+    assert diff(spark_rows(from_scores), spark_rows(from_logs)) is None

@@ -10,8 +10,8 @@
 ``--tables`` is a folder of Parquet tables named after the tables they hold.
 ``daily``, ``backfill``, ``catch-up`` and ``load-staged`` update the store at
 ``--store`` in place (creating it if absent). ``report`` runs one of the jobs in
-``adshelf.plans.jobs`` and writes its result as Parquet to ``--output`` or shows
-its first rows. Spark settings come from ``spark-submit`` or the environment;
+``adshelf.plans.jobs`` and writes its result as Parquet to ``--output`` (a new
+folder; an existing one is an error) or shows its first rows. Spark settings come from ``spark-submit`` or the environment;
 without a master, a local session is used.
 """
 
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         result = getattr(jobs, f"{args.name}_job")(spark, args.tables)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.parquet(args.output)
         else:
             result.show(args.show, truncate=False)
         return

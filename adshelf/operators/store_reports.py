@@ -343,7 +343,8 @@ def list_freshness(advertiser_ids: DataFrame, recs: DataFrame, newest: dt.date)
 
 def write_payloads(payloads: DataFrame, path: str) -> str:
     """Write one JSON line per list (advertiser_id, model, date, payload) to the
-    export folder at ``path``, partitioned by date so a cache loader can pick up
-    one day's documents."""
-    payloads.select("advertiser_id", "model", "date", "payload").write.mode("overwrite").partitionBy("date").json(path)
+    new export folder at ``path`` (an existing folder is an error, never
+    replaced), partitioned by date so a cache loader can pick up one day's
+    documents."""
+    payloads.select("advertiser_id", "model", "date", "payload").write.partitionBy("date").json(path)
     return path

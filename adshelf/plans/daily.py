@@ -26,7 +26,7 @@ from adshelf.functions import next_day_label
 from adshelf.operators.activity import quarantine_log_rows, storable
 from adshelf.operators.scoring import lists_from_scores, run_lists
 from adshelf.schemas import DEFAULT_K
-from adshelf.session import checkpoint_root, new_work_dir
+from adshelf.session import checkpoint_root, new_work_dir, unique_path
 from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, upsert
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,11 @@ RUN_LOG_SCHEMA = StructType(
 )
 
 
-def write_quarantine(ads_views: DataFrame, product_views: DataFrame, path: str) -> str:
-    """Write the log rows that can never be stored (NULL or over-long IDs)."""
-    quarantine_log_rows(ads_views, product_views).write.mode("overwrite").parquet(path)
+def write_quarantine(ads_views: DataFrame, product_views: DataFrame, work: str) -> str:
+    """Write the log rows that can never be stored (NULL or over-long IDs) to a new
+    quarantine folder inside ``work``; returns its path."""
+    path = unique_path(work, "quarantine")
+    quarantine_log_rows(ads_views, product_views).write.parquet(path)
     return path
 
 
@@ -82,7 +84,7 @@ def daily_recommendations(
     """
     checkpoint_root(spark)
     work = work_dir or new_work_dir(spark, "daily")
-    write_quarantine(ads_views, product_views, f"{work}/quarantine")
+    write_quarantine(ads_views, product_views, work)
     lists = run_lists(storable(ads_views), storable(product_views), advertiser_ids, run_date, k)
     upsert(spark, store_path, lists, f"{work}/staged-{run_date.isoformat()}")
     log.info("daily run for %s upserted into %s", run_date, store_path)
@@ -162,7 +164,7 @@ def backfill_recommendations(
     todo = [label for label in labels if label not in done]
     log.info("backfill %s: %d labels, %d already applied", run_id, len(labels), len(labels) - len(todo))
     if todo:
-        write_quarantine(ads_views, product_views, f"{work}/quarantine")
+        write_quarantine(ads_views, product_views, work)
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
             staging = f"{work}/staged-{label.isoformat()}"
@@ -206,7 +208,7 @@ def catch_up_runs(
     log.info("catch-up %s..%s: running %s", first_ds, last_ds, [d.isoformat() for d in todo])
     if todo:
         work = work_dir or new_work_dir(spark, "catch_up")
-        write_quarantine(ads_views, product_views, f"{work}/quarantine")
+        write_quarantine(ads_views, product_views, work)
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
             staging = f"{work}/staged-{label.isoformat()}"

@@ -251,7 +251,7 @@ def quarantine_log_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined rows of both logs, written as the quarantine table."""
     ads, views, _ = _logs(spark, tables_dir)
     path = f"{new_work_dir(spark, 'quarantine')}/quarantine"
-    quarantine_log_rows(ads, views).write.mode("overwrite").parquet(path)
+    quarantine_log_rows(ads, views).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -22,7 +22,7 @@ from adshelf.operators.staged import (
     rejected_staged_rows,
     rejection_reason,
 )
-from adshelf.session import checkpoint_root, new_work_dir
+from adshelf.session import checkpoint_root, new_work_dir, unique_path
 from adshelf.sources.store import read_store, upsert
 
 log = logging.getLogger(__name__)
@@ -36,16 +36,16 @@ def load_staged_scores(
 ) -> DataFrame:
     """Load ``staged`` into the store at ``store_path``; returns the store afterwards.
 
-    Side outputs under ``work_dir``: ``rejected`` (row_seq, batch_id, bad_metric,
-    bad_date, reason) and ``refused_batches`` (batch_id, null_keys, long_keys).
+    Side outputs in new folders under ``work_dir``: ``rejected-*`` (row_seq,
+    batch_id, bad_metric, bad_date, reason) and ``refused_batches-*`` (batch_id,
+    null_keys, long_keys).
     """
     checkpoint_root(spark)
     work = work_dir or new_work_dir(spark, "load_staged")
-    rejected_staged_rows(staged).withColumn("reason", rejection_reason()).write.mode("overwrite").parquet(
-        f"{work}/rejected"
-    )
+    rejected = unique_path(work, "rejected")
+    rejected_staged_rows(staged).withColumn("reason", rejection_reason()).write.parquet(rejected)
     parsed = parse_staged_scores(staged).checkpoint(eager=True)
-    refused_batches(parsed).write.mode("overwrite").parquet(f"{work}/refused_batches")
+    refused_batches(parsed).write.parquet(unique_path(work, "refused_batches"))
     upsert(spark, store_path, load_rows(parsed), f"{work}/staged")
     log.info("staged scores loaded into %s; rejected rows and refused batches under %s", store_path, work)
     return read_store(spark, store_path)

@@ -61,6 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def unique_path(folder: str, name: str) -> str:
+    """A fresh path for one output inside ``folder``: outputs are never written
+    over, so nothing a previous run left behind is removed."""
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/adshelf/{job}-{uuid.uuid4().hex[:12]}"

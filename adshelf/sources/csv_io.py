@@ -44,15 +44,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return raw.select([bind(f.name, f.dataType) for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as headed CSV files, replacing what was at ``path``.
 
     Dates are written as ISO days; white space inside values is kept (Spark
     trims it by default when writing CSV); an empty field stands for NULL and a
-    quoted empty field for the empty string.
+    quoted empty field for the empty string. By default an existing ``path`` is
+    an error; pass ``mode="overwrite"`` to replace it.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -35,7 +35,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from adshelf.functions import is_long
 from adshelf.schemas import KEY, MAX_ID_LENGTH, RECOMMENDATIONS
-from adshelf.session import checkpoint_root
+from adshelf.session import checkpoint_root, unique_path
 
 log = logging.getLogger(__name__)
 
@@ -66,13 +66,13 @@ def store_exists(spark: SparkSession, path: str) -> bool:
 def create_store(spark: SparkSession, path: str) -> str:
     """Create an empty store at ``path`` unless one is already there."""
     if not store_exists(spark, path):
-        spark.createDataFrame([], RECOMMENDATIONS).write.mode("overwrite").partitionBy("date").parquet(path)
+        spark.createDataFrame([], RECOMMENDATIONS).write.partitionBy("date").parquet(path)
     return path
 
 
 def write_store(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a whole new store at ``path`` (replacing anything there)."""
-    _layout(df.select(STORE_COLUMNS)).write.mode("overwrite").partitionBy("date").parquet(path)
+    """Write ``df`` as a whole new store at ``path``; an existing path is an error."""
+    _layout(df.select(STORE_COLUMNS)).write.partitionBy("date").parquet(path)
     return path
 
 
@@ -209,7 +209,8 @@ def upsert(
     if dates is None:
         dates = touched_dates(batch)
     merged = merge_rows(read_store(spark, path), batch, dates)
-    _layout(merged).write.mode("overwrite").partitionBy("date").parquet(staging_dir)
+    staging_dir = unique_path(staging_dir, "merge")
+    _layout(merged).write.partitionBy("date").parquet(staging_dir)
     _log_swap(spark, path, staging_dir, "started")
     apply_staged(spark, path, staging_dir)
     _log_swap(spark, path, staging_dir, "done")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from adshelf.session import unique_path
+
 BUCKET = "bucket"
 
 
@@ -72,6 +74,7 @@ def merge_by_key(
     replaced = updates.select(*replace_keys).distinct()
     kept = old.join(replaced, _null_safe_key(old, replaced, replace_keys), "left_anti")
     merged = kept.unionByName(updates)
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    staging = unique_path(staging, "merge")
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)

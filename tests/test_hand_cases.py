@@ -364,7 +364,7 @@ def test_general_date_parsing_takes_listed_formats(spark):
 
 
 def test_service_reads_default_to_the_current_date(spark):
-    today = dt.date.today()
+    today = spark.range(1).select(F.current_date().alias("d")).first().d
     recs = spark.createDataFrame(
         [("A", "p1", 0.5, today, "top_ctr"), ("A", "p2", 0.4, today - dt.timedelta(days=9), "top_ctr")],
         RECOMMENDATIONS,

@@ -268,6 +268,39 @@ def list_changes(recs: DataFrame) -> DataFrame:
     )
 
 
+def list_rank_changes(recs: DataFrame) -> DataFrame:
+    """For each product kept in a list since the list's previous stored date: its
+    position then and now, and how far it moved (positive = moved up).
+
+    Positions are those of ``ranked_recommendations``; as in ``list_changes``, the
+    previous list is re-keyed to the date that follows it, so the comparison is
+    one equi-join on (advertiser, model, date, product).
+    """
+    ranked = ranked_recommendations(recs).select(*LIST, "product_id", "position")
+    by_list = Window.partitionBy("advertiser_id", "model").orderBy("date")
+    dates = recs.select(*LIST).distinct().select(
+        *LIST, F.lag("date").over(by_list).alias("prev_date"), F.lead("date").over(by_list).alias("next_date")
+    )
+    previous = ranked.join(dates.where(F.col("next_date").isNotNull()), LIST).select(
+        "advertiser_id",
+        "model",
+        F.col("next_date").alias("date"),
+        F.col("date").alias("prev_date"),
+        "product_id",
+        F.col("position").alias("prev_position"),
+    )
+    return ranked.join(previous, [*LIST, "product_id"]).select(
+        "advertiser_id",
+        "model",
+        "date",
+        "prev_date",
+        "product_id",
+        "position",
+        "prev_position",
+        (F.col("prev_position") - F.col("position")).alias("moved"),
+    )
+
+
 def missing_lists(advertiser_ids: DataFrame, recs: DataFrame, day: dt.date) -> DataFrame:
     """Active advertisers and models with no stored row dated ``day``."""
     wanted = (

@@ -492,6 +492,21 @@ SELECT l.advertiser_id, l.model, l.date, l.prev_date,
 FROM lists l WHERE l.prev_date IS NOT NULL
 """
 
+LIST_RANK_CHANGES_SQL = f"""
+WITH ranked AS ({RANKED_RECOMMENDATIONS_SQL}),
+lists AS (
+  SELECT advertiser_id, model, date,
+         lag(date) OVER (PARTITION BY advertiser_id, model ORDER BY date) AS prev_date
+  FROM (SELECT DISTINCT advertiser_id, model, date FROM recommendations)
+)
+SELECT l.advertiser_id, l.model, l.date, l.prev_date, c.product_id, c.position,
+       p.position AS prev_position, p.position - c.position AS moved
+FROM lists l
+JOIN ranked c ON c.advertiser_id = l.advertiser_id AND c.model = l.model AND c.date = l.date
+JOIN ranked p ON p.advertiser_id = l.advertiser_id AND p.model = l.model AND p.date = l.prev_date
+             AND p.product_id = c.product_id
+"""
+
 MISSING_LISTS_SQL = f"""
 SELECT a.advertiser_id, m.model
 FROM (SELECT DISTINCT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL) a,

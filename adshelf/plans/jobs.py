@@ -352,6 +352,11 @@ def list_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.list_changes(_recs(spark, tables_dir))
 
 
+def list_rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each product kept in a list moved since the list's previous stored date."""
+    return store_reports.list_rank_changes(_recs(spark, tables_dir))
+
+
 def missing_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active advertisers without a list on the newest stored date."""
     day = latest_list_date(spark, tables_dir)

@@ -187,3 +187,32 @@ def lookup_hit_rate(reqs: DataFrame, recs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lookups"), F.count("_hit").alias("answered"))
         .withColumn("hit_rate", F.col("answered") / F.col("lookups"))
     )
+
+
+def request_list_age(reqs: DataFrame, recs: DataFrame) -> DataFrame:
+    """For each lookup request: the newest stored list date of its advertiser and
+    model on or before the request day, and its age in days (both NULL when no
+    list existed yet), to size how far behind the daily runs were.
+
+    An as-of lookup, written as an equi-join on (advertiser, model) with a date
+    bound against the distinct stored lists (one row per list, so a busy
+    advertiser's requests meet at most one row per stored date), followed by a
+    per-request maximum.
+    """
+    lookups = _request_day(reqs.where(F.col("endpoint") == F.lit(LOOKUP))).select(
+        "request_id", "advertiser_id", "model", F.col("today").alias("day")
+    )
+    lists = recs.select("advertiser_id", "model", F.col("date").alias("list_date")).distinct()
+    cond = (
+        (lookups["advertiser_id"] == lists["advertiser_id"])
+        & (lookups["model"] == lists["model"])
+        & (lists["list_date"] <= lookups["day"])
+    )
+    matched = lookups.join(lists, cond, "left").select(
+        lookups["request_id"], lookups["advertiser_id"], lookups["model"], "day", "list_date"
+    )
+    return (
+        matched.groupBy("request_id", "advertiser_id", "model", "day")
+        .agg(F.max("list_date").alias("newest_list"))
+        .withColumn("age_days", F.datediff("day", "newest_list").cast("long"))
+    )

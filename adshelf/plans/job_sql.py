@@ -618,6 +618,17 @@ WHERE q.endpoint = 'recommendations'
 GROUP BY 1, 2
 """
 
+REQUEST_LIST_AGE_SQL = """
+SELECT q.request_id, q.advertiser_id, q.model, CAST(q.requested_at AS DATE) AS day,
+       max(r.date) AS newest_list,
+       CAST(date_diff('day', max(r.date), CAST(q.requested_at AS DATE)) AS BIGINT) AS age_days
+FROM lookup_requests q
+LEFT JOIN (SELECT DISTINCT advertiser_id, model, date FROM recommendations) r
+  ON r.advertiser_id = q.advertiser_id AND r.model = q.model AND r.date <= CAST(q.requested_at AS DATE)
+WHERE q.endpoint = 'recommendations'
+GROUP BY q.request_id, q.advertiser_id, q.model, CAST(q.requested_at AS DATE)
+"""
+
 LIST_FRESHNESS_SQL = f"""
 SELECT a.advertiser_id, m.model, max(r.date) AS last_date,
        CAST(date_diff('day', max(r.date), {_LATEST}) AS BIGINT) AS days_behind

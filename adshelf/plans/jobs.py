@@ -460,6 +460,11 @@ def lookup_hit_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.lookup_hit_rate(_requests(spark, tables_dir), _recs(spark, tables_dir))
 
 
+def request_list_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the newest list was when each lookup request arrived."""
+    return requests.request_list_age(_requests(spark, tables_dir), _recs(spark, tables_dir))
+
+
 def list_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each active advertiser's newest list per model lags the store's newest date."""
     return store_reports.list_freshness(

@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adshelf.session import checkpoint_root
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1-based rank in ``order`` (which must be a total order)."""
+    checkpoint_root(df.sparkSession)
     ranged = df.orderBy(*order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(

@@ -55,6 +55,7 @@ def score_lists(
     """Both models' lists in store layout with a NULL date, checkpointed so that
     every labelled upsert reuses them instead of rescoring the logs, and checked
     once against the store's constraints (stamping a date cannot break them)."""
+    checkpoint_root(ads_views.sparkSession)
     lists = run_lists(storable(ads_views), storable(product_views), advertiser_ids, None, k)
     lists = lists.checkpoint(eager=True)
     check_constraints(lists.withColumn("date", F.lit(dt.date(2000, 1, 1))))

@@ -371,3 +371,35 @@ def test_service_reads_default_to_the_current_date(spark):
     )
     assert [r.product_id for r in store_reports.recommendations_for(recs, "A", "top_ctr").collect()] == ["p1"]
     assert [r.product_id for r in store_reports.recommendation_history(recs, "A").collect()] == ["p1"]
+
+
+def test_rank_changes_and_list_age(spark):
+    from adshelf.operators.requests import request_list_age
+
+    d1, d2 = D(2024, 11, 25), D(2024, 11, 27)
+    recs = spark.createDataFrame(
+        [
+            ("A", "p1", 0.9, d1, "top_ctr"),
+            ("A", "p2", 0.5, d1, "top_ctr"),
+            ("A", "p2", 0.9, d2, "top_ctr"),
+            ("A", "p1", 0.1, d2, "top_ctr"),
+            ("A", "p3", 0.5, d2, "top_ctr"),
+        ],
+        RECOMMENDATIONS,
+    )
+    changes = store_reports.list_rank_changes(recs).collect()
+    moves = {(r.product_id, r.prev_position, r.position, r.moved) for r in changes}
+    assert moves == {("p2", 2, 1, 1), ("p1", 1, 3, -2)}
+    # Made-up lookup requests before, between and after the two lists.
+    reqs = spark.createDataFrame(
+        [
+            (1, dt.datetime(2024, 11, 24, 9), "recommendations", "A", "top_ctr"),
+            (2, dt.datetime(2024, 11, 26, 9), "recommendations", "A", "top_ctr"),
+            (3, dt.datetime(2024, 11, 27, 9), "recommendations", "A", "top_ctr"),
+            (4, dt.datetime(2024, 11, 27, 9), "recommendations", "A", "TOP_CTR"),
+            (5, dt.datetime(2024, 11, 27, 9), "history", "A", None),
+        ],
+        "request_id bigint, requested_at timestamp_ntz, endpoint string, advertiser_id string, model string",
+    )
+    ages = {r.request_id: (r.newest_list, r.age_days) for r in request_list_age(reqs, recs).collect()}
+    assert ages == {1: (None, None), 2: (d1, 1), 3: (d2, 0), 4: (None, None)}

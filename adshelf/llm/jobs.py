@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshelf.llm.common import read_corpus
+from adshelf.llm.language import detect_language, train
+from adshelf.llm.leaks import find_leaks
 from adshelf.llm.lines import drop_site_lines
+from adshelf.llm.near_duplicates import near_duplicate_groups
+from adshelf.llm.packing import pack_documents
 from adshelf.llm.quality import quality_rules
+from adshelf.llm.repeats import drop_repeated_passages
 from adshelf.llm.secrets import scan_secrets
 from adshelf.llm.shards import balanced_shards
 
@@ -40,3 +47,38 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = read_corpus(spark, tables_dir).select("doc_id", "text", "lang", "source")
     return quality_rules(docs, carry=["doc_id"])
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier ones are removed."""
+    left = drop_repeated_passages(read_corpus(spark, tables_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicate_groups(read_corpus(spark, tables_dir))
+
+
+def leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items of which each document holds a passage; clean documents have no row."""
+    docs, benchmark = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark")
+    found = find_leaks(docs.select("doc_id", "text"), benchmark)
+    return found.select("doc.doc_id", F.col("item").alias("item_id"), "edits")
+
+
+def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third."""
+    docs = read_corpus(spark, tables_dir).select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = detect_language(docs.select("doc_id", "text"), train(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1024 token ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read_corpus(spark, tables_dir).select("doc_id", "text"), path)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -36,3 +36,9 @@ def whole_text(text: str) -> Column:
 def words_of(text: str) -> Column:
     """The words of a text column, in order."""
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
+def broadcast_if_small(df: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has ``most`` narrow rows at most; beyond that
+    the planner joins by shuffling. Give it a stored table, which is counted quickly."""
+    return F.broadcast(df) if df.count() <= most else df

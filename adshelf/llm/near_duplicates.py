@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.common import stored
+from adshelf.llm.common import broadcast_if_small, stored
 from adshelf.llm.components import components
 from adshelf.llm.words import GOLDEN, mix, row_of, runs, text_batches, word_hashes
 
@@ -230,7 +230,8 @@ def near_duplicate_groups(
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(banded.join(shared, "band").distinct(), "buckets")
 
-    texts = named.join(members.select("id").distinct(), "id", "left_semi")
+    candidates = stored(members.select("id").distinct(), "candidates")
+    texts = named.join(broadcast_if_small(candidates), "id", "left_semi")
     shingled = stored(_shingled(texts), "shingles")
     small = members.filter(F.col("n") <= CROWD)
     pairs = (
@@ -263,6 +264,5 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     go together.
     """
     groups = near_duplicate_groups(docs, key, text, similarity).filter(F.col("group") != F.col(key))
-    # Written first, so that the join knows how few they are.
     copies = stored(groups.select(F.col(key).alias("copy")), "near-copies")
-    return docs.join(copies, F.col(key) == F.col("copy"), "left_anti")
+    return docs.join(broadcast_if_small(copies), F.col(key) == F.col("copy"), "left_anti")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adshelf.llm.common import broadcast_if_small, stored
 from adshelf.llm.words import GOLDEN, mix, row_of, runs, text_batches, word_hashes
 
 PLANES = 2
@@ -29,7 +30,7 @@ def _grams(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     the smallest of their hashes: equal windows have equal anchors, and neighbours
     mostly share theirs, so counting anchors takes a fraction of the work and still
     never counts a window too low. The window's first and last run cover all its
-    words, and their two hashes stand for it.
+    words, and their two hashes stand for it (80 bits of them are compared).
     """
     hashes, first = word_hashes(texts)
     short = window // 2 + 1
@@ -125,7 +126,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: in
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(words[0][keep].view(np.int64)),
-                    pa.array((words[1][keep] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    pa.array((words[1][keep] >> np.uint64(48)).astype(np.uint16).view(np.int16)),
                     batch.column("key").take(rows),
                     batch.column("row").take(rows),
                     pa.array(place[keep].astype(np.int32)),
@@ -135,17 +136,17 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: in
 
     rows = docs.select(F.col(key).alias("key"), _row_key(key, text).alias("row"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
-    found = rows.mapInArrow(candidates, f"a long, b int, key {kind}, row long, start int")
+    found = rows.mapInArrow(candidates, f"a long, b short, key {kind}, row long, start int")
     # The smallest key is combined in every task first, so a passage that a third of
     # all documents share is no burden; adaptive execution splits its side of the join.
-    groups = found.groupBy("a", "b").agg(F.min("key").alias("earliest"), F.max("key").alias("latest"))
-    shared = groups.filter(F.col("latest") > F.col("earliest")).drop("latest")
+    groups = found.groupBy("a", "b").agg(F.min("key").alias("earliest"), F.count("*").alias("n"))
+    shared = groups.filter("n > 1").drop("n")
     later = found.join(shared, ["a", "b"]).filter(F.col("key") > F.col("earliest"))
     return later.groupBy("row").agg(F.collect_list("start").alias("starts"))
 
 
 def drop_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13, sketch_bits: int = 27
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13, sketch_bits: int = 28
 ) -> DataFrame:
     """``docs`` without the words that an earlier document already holds in sequence.
 
@@ -159,7 +160,7 @@ def drop_repeated_passages(
     have no earlier or later document and keep all words; rows that share a key do not
     count as earlier than one another.
     """
-    starts = repeated_windows(docs, key, text, window, sketch_bits)
+    starts = stored(repeated_windows(docs, key, text, window, sketch_bits), "repeated-windows")
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def keep_first(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -177,7 +178,11 @@ def drop_repeated_passages(
 
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     rows = docs.select(F.struct(*kept).alias("doc"), _row_key(key, text).alias("row"))
-    rows = rows.join(starts, "row", "left").withColumn("out", keep_first(F.col("doc")[text], "starts"))
+    # Texts that keep all their words needn't be shuffled to learn that.
+    cut = broadcast_if_small(starts.select("row"))
+    whole = rows.join(cut, "row", "left_anti").withColumn("starts", F.lit(None).cast("array<int>"))
+    rows = whole.union(rows.join(cut, "row", "left_semi").join(starts, "row"))
+    rows = rows.withColumn("out", keep_first(F.col("doc")[text], "starts"))
     return rows.select(
         *[(F.col("out.text") if c == text else F.col("doc")[c]).alias(c) for c in kept],
         "out.n_words",

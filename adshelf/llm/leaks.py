@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.common import stored
+from adshelf.llm.common import broadcast_if_small, stored
 from adshelf.llm.words import GOLDEN, text_batches, text_bytes
 
 Q = 8
@@ -204,6 +204,5 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
     """``docs`` without the documents that hold a benchmark passage (see ``find_leaks``)."""
     row = F.xxhash64(key, text)
     found = find_leaks(docs.select(row.alias("row"), text), benchmark, text)
-    # Written first, so that the join knows how few they are.
     leaked = stored(found.select(F.col("doc.row").alias("leaked_row")).distinct(), "leaks")
-    return docs.join(leaked, row == F.col("leaked_row"), "left_anti")
+    return docs.join(broadcast_if_small(leaked), row == F.col("leaked_row"), "left_anti")

@@ -18,7 +18,7 @@ from adshelf.llm.common import whole_text
 from adshelf.llm.tokens import word_tokenizer
 from adshelf.llm.words import text_batches
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 QUERY_TERMS = 8
 FEW = 64
 K1, B = 1.2, 0.75
@@ -117,7 +117,7 @@ def pack_documents(
     document, its ``ids`` (little-endian 32-bit numbers), ``doc_tokens`` of the whole
     document, and its ``sequence_id`` and ``offset`` there. Every id lies in one piece.
 
-    Shards hold about 16 MB of text, dealt by a hash of key and text: copies of one text
+    Shards hold about 8 MB of text, dealt by a hash of key and text: copies of one text
     and documents of one source spread over all shards. Rows with equal or NULL keys
     are packed like any others.
     """

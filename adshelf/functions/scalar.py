@@ -16,10 +16,13 @@ from adshelf.schemas import MAX_ID_LENGTH, METRIC_DECIMALS
 # A finite decimal number in plain or exponent form: digits with an optional point
 # and fraction, an optional sign and an optional exponent. No white space, no
 # 'NaN' or 'Infinity', no type suffix.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# A day written YYYY-MM-DD, optionally with a time and a zone.
+ISO_MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 
 # A calendar day written YYYY-MM-DD, optionally followed by a midnight time.
-STAGED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+STAGED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -87,7 +90,7 @@ def parse_date(text: Column | str, formats: tuple[str, ...] = ()) -> Column:
     'MM/dd/yyyy') is tried after them, in order. Impossible days give NULL.
     """
     t = _col(text)
-    candidates = [t.try_cast("date")] + [F.try_to_timestamp(t, F.lit(fmt)).cast("date") for fmt in formats]
+    candidates = [F.when(t.rlike(ISO_MOMENT), F.substring(t, 1, 10).try_cast("date"))] + [F.try_to_timestamp(t, F.lit(fmt)).cast("date") for fmt in formats]
     return F.coalesce(*candidates)
 
 

@@ -111,16 +111,17 @@ def catalog_size(ads_views: DataFrame, product_views: DataFrame, advertiser_ids:
 
 
 def approx_distinct_products(
-    ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame, rsd: float = 0.01
+    ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame, lg_size: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of ``catalog_size.products`` per active advertiser.
+    """HyperLogLog estimate of ``catalog_size.products`` per active advertiser.
 
-    One pass, no shuffle of raw products: each task keeps a fixed-size sketch per
-    advertiser and only sketches are merged.
+    One pass, no shuffle of raw products: each task keeps a sketch of at most
+    ``2 ** lg_size`` slots per advertiser and only sketches are merged. Small catalogs
+    are kept as lists of hashes, so their estimates are practically exact.
     """
     def sketch(rows: DataFrame) -> DataFrame:
         return rows.groupBy("advertiser_id").agg(
-            F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate")
+            F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_size)).cast("double").alias("products_estimate")
         )
 
     return score_active(_both_logs_products(ads_views, product_views), advertiser_ids, sketch)

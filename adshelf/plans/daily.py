@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
@@ -27,7 +28,7 @@ from adshelf.operators.activity import quarantine_log_rows, storable
 from adshelf.operators.scoring import lists_from_scores, run_lists
 from adshelf.schemas import DEFAULT_K
 from adshelf.session import checkpoint_root, new_work_dir, unique_path
-from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, upsert
+from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, recover, upsert
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ RUN_LOG = "_runs"
 RUN_LOG_SCHEMA = StructType(
     [
         StructField("run_id", StringType(), False),
-        StructField("label", DateType(), False),
+        StructField("label", DateType(), True),
         StructField("finished_at", TimestampType(), False),
     ]
 )
@@ -118,15 +119,23 @@ def daily_from_scores(
 
 
 def completed_labels(spark: SparkSession, store_path: str, run_id: str) -> set[dt.date]:
-    """Labels a run with ``run_id`` has already applied to the store."""
+    """Labels that an unfinished run with ``run_id`` has already applied to the store.
+
+    A finished run is logged with a NULL label, and what was logged before it is over.
+    """
     try:
         log = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{store_path}/{RUN_LOG}")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
-    return {r.label for r in log.where(F.col("run_id") == F.lit(run_id)).select("label").distinct().collect()}
+    own = log.where(F.col("run_id") == F.lit(run_id)).orderBy("finished_at").select("label").collect()
+    labels = [r.label for r in own]
+    ends = [i for i, label in enumerate(labels) if label is None]
+    return set(labels[ends[-1] + 1 :] if ends else labels)
 
 
-def _log_completed(spark: SparkSession, store_path: str, run_id: str, label: dt.date) -> None:
+def _log_completed(spark: SparkSession, store_path: str, run_id: str, label: dt.date | None) -> None:
     row = spark.range(1).select(
         F.lit(run_id).alias("run_id"), F.lit(label).cast("date").alias("label"), F.current_timestamp().alias("finished_at")
     )
@@ -154,7 +163,8 @@ def backfill_recommendations(
 
     The run for day ``ds`` is labelled ``ds + 1``. Each day is upserted on its own
     and recorded in the store's run log under ``run_id`` (by default the range and
-    k), so calling again after a stop skips the days already applied. Returns the
+    k), so calling again after a stop skips the days already applied, and calling again
+    after a finished run applies every day anew. Returns the
     whole store after the last run.
     """
     checkpoint_root(spark)
@@ -172,6 +182,7 @@ def backfill_recommendations(
             upsert(spark, store_path, stamp(lists, label), staging, checked=True, dates=[label])
             _log_completed(spark, store_path, run_id, label)
             log.info("backfill %s: label %s applied", run_id, label)
+    _log_completed(spark, store_path, run_id, None)
     return read_store(spark, store_path)
 
 
@@ -203,6 +214,7 @@ def catch_up_runs(
     with the same range changes nothing.
     """
     checkpoint_root(spark)
+    recover(spark, store_path)  # a label whose swap was interrupted counts as done
     labels = [next_day_label(ds) for ds in day_range(first_ds, last_ds)]
     done = stored_labels(spark, store_path, labels)
     todo = [label for label in labels if label not in done]

@@ -60,13 +60,14 @@ def split_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_by_date(log: DataFrame, path: str) -> None:
-    """Write ``log`` partitioned by event date without a shuffle.
+    """Write ``log`` partitioned by event date.
 
-    Logs arrive ordered by event day, so each input task holds one or two days and
-    writes one file per day it holds; sorting within the task keeps that to one
-    open file at a time. No day is funnelled through a single task, however large.
+    Rows are dealt by ranges of date, advertiser and product. A range holds few dates and
+    a busy date spans many ranges, so the number of files follows the amount of data, in
+    whatever order the rows came, and no day goes through one task.
     """
-    log.sortWithinPartitions("date").write.partitionBy("date").parquet(path)
+    ranged = log.repartitionByRange("date", "advertiser_id", "product_id").sortWithinPartitions("date")
+    ranged.write.partitionBy("date").parquet(path)
 
 
 def ingest_log(

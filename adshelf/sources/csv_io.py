@@ -22,7 +22,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV files and bind their columns to ``schema`` by name.
 
     A column of the schema missing from the file is an error; extra file columns
-    are ignored.
+    are ignored. Quoted fields may hold line breaks, so a file is read by one task:
+    hand over large logs as many files.
     """
     raw = (
         spark.read.option("header", True)
@@ -31,6 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", QUOTED_EMPTY)
         .option("inferSchema", False)
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .csv(path)
     )

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adshelf.functions import click_flag
 from adshelf.operators.activity import drop_null_keys, filter_active
@@ -31,6 +32,8 @@ from adshelf.sources.store import read_store, upsert, write_store
 from adshelf.sources.tables import read_table
 from adshelf.streaming.tables import bucket_of, merge_by_key, read_keyed
 
+LIST_KEY = "advertiser_id string, product_id string"
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", files_per_trigger: int = 1
@@ -46,6 +49,16 @@ def read_stream(
     )
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of a whole table of the folder ``tables_dir``, stored as one Parquet file
+    or as a folder of part files. Only a pattern as path covers both layouts."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+    )
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str):
     """Process everything available now, micro-batch by micro-batch, and stop."""
     query = (
@@ -231,13 +244,14 @@ def volume_from_keys(keys: DataFrame) -> DataFrame:
 
 
 def stream_load_batches(
-    spark: SparkSession, staged: DataFrame, store_path: str, checkpoint: str, work: str
+    spark: SparkSession, staged: DataFrame, store_path: str, checkpoint: str, work: str, finished: bool = True
 ) -> DataFrame:
     """Load staged batches into the store as their rows arrive.
 
-    Rows arrive in batch_id, then row_seq order, so a batch is complete once a
-    later batch has started to arrive, or once the available input ends. Each
-    micro-batch's rows go to a pending table (one folder per micro-batch, so a
+    With ``finished`` the available input is all there is: batches may be spread over
+    its files in any order, and all are applied once every file is read. Otherwise more
+    rows will follow in batch_id order, so a batch is complete once a later one has
+    started to arrive, and the last one is held for the next call. Each micro-batch's rows go to a pending table (one folder per micro-batch, so a
     replayed micro-batch rewrites its own folder instead of adding rows again);
     complete batches that are not yet in the ledger are then applied together,
     in batch_id order (later batches win per key), refused batches contribute
@@ -279,11 +293,12 @@ def stream_load_batches(
             .partitionBy("micro_batch")
             .parquet(pending)
         )
-        waiting = unapplied_ids()
-        apply([b for b in waiting if waiting and b < max(waiting)], f"mb-{batch_id}")
+        if not finished:
+            apply(unapplied_ids()[:-1], f"mb-{batch_id}")
 
     run_until_caught_up(staged, checkpoint, on_batch, "append")
-    apply(unapplied_ids(), "end")
+    if finished:
+        apply(unapplied_ids(), "end")
     return read_store(spark, store_path)
 
 
@@ -298,7 +313,7 @@ def _work(spark: SparkSession, name: str) -> str:
 def stream_active_ads_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ad log through the active-advertiser filter into a Parquet folder."""
     work = _work(spark, "stream_active_ads_views")
-    ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
+    ads = table_stream(spark, tables_dir, "ads_views", ADS_VIEWS)
     active = read_table(spark, tables_dir, "advertiser_ids")
     return stream_active_rows(spark, ads, active, f"{work}/active_ads_views", f"{work}/checkpoint")
 
@@ -306,7 +321,7 @@ def stream_active_ads_views_job(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running ad rows, clicks and CTR per product of active advertisers, published per micro-batch."""
     work = _work(spark, "stream_ctr_by_product")
-    ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
+    ads = table_stream(spark, tables_dir, "ads_views", ADS_VIEWS)
     running = running_ctr(filter_active(ads, read_table(spark, tables_dir, "advertiser_ids")))
     out = f"{work}/ctr_by_product"
     run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, PRODUCT, work), "update")
@@ -316,7 +331,7 @@ def stream_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running view counts per product of active advertisers, published per micro-batch."""
     work = _work(spark, "stream_views_by_product")
-    views = read_stream(spark, tables_dir, PRODUCT_VIEWS, "product_views.parquet")
+    views = table_stream(spark, tables_dir, "product_views", PRODUCT_VIEWS)
     running = running_views(filter_active(views, read_table(spark, tables_dir, "advertiser_ids")))
     out = f"{work}/views_by_product"
     run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, PRODUCT, work), "update")
@@ -326,30 +341,28 @@ def stream_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_top_ctr_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Continuously maintained top-k CTR list per active advertiser, with positions."""
     work = _work(spark, "stream_top_ctr")
-    ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
+    ads = table_stream(spark, tables_dir, "ads_views", ADS_VIEWS)
     running = running_ctr(filter_active(ads, read_table(spark, tables_dir, "advertiser_ids")))
     top = f"{work}/top_ctr"
     maintain_top_k(spark, running, "ctr", f"{work}/counts", top, f"{work}/checkpoint", work, k)
-    return spark.read.parquet(top).select("advertiser_id", "product_id", "ctr", F.col("position").cast("int"))
+    return read_keyed(spark, top, StructType.fromDDL(f"{LIST_KEY}, ctr double, position int"))
 
 
 def stream_top_product_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Continuously maintained top-k most viewed products per active advertiser, with positions."""
     work = _work(spark, "stream_top_product")
-    views = read_stream(spark, tables_dir, PRODUCT_VIEWS, "product_views.parquet")
+    views = table_stream(spark, tables_dir, "product_views", PRODUCT_VIEWS)
     running = running_views(filter_active(views, read_table(spark, tables_dir, "advertiser_ids")))
     top = f"{work}/top_product"
     maintain_top_k(spark, running, "view_count", f"{work}/counts", top, f"{work}/checkpoint", work, k)
-    return spark.read.parquet(top).select(
-        "advertiser_id", "product_id", "view_count", F.col("position").cast("int")
-    )
+    return read_keyed(spark, top, StructType.fromDDL(f"{LIST_KEY}, view_count long, position int"))
 
 
 def stream_advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per advertiser and event day counts over both log streams, updated in place by key."""
     work = _work(spark, "stream_advertiser_daily_activity")
-    ads = read_stream(spark, tables_dir, ADS_VIEWS, "ads_views.parquet")
-    views = read_stream(spark, tables_dir, PRODUCT_VIEWS, "product_views.parquet")
+    ads = table_stream(spark, tables_dir, "ads_views", ADS_VIEWS)
+    views = table_stream(spark, tables_dir, "product_views", PRODUCT_VIEWS)
     running = running_daily_activity(ads, views)
     out = f"{work}/advertiser_daily_activity"
     keys = ["advertiser_id", "date"]
@@ -360,7 +373,7 @@ def stream_advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -
 def stream_request_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live requests per day and endpoint, with distinct advertisers, from the request log stream."""
     work = _work(spark, "stream_request_volume")
-    reqs = read_stream(spark, tables_dir, LOOKUP_REQUESTS, "lookup_requests.parquet")
+    reqs = table_stream(spark, tables_dir, "lookup_requests", LOOKUP_REQUESTS)
     running = running_request_volume(reqs)
     keys_path = f"{work}/request_keys"
     keys = ["day", "endpoint", "advertiser_id"]
@@ -372,5 +385,5 @@ def stream_load_staged_scores_job(spark: SparkSession, tables_dir: str) -> DataF
     """Load staged batches into a copy of the store as their files arrive."""
     work = _work(spark, "stream_load_staged_scores")
     store = write_store(read_table(spark, tables_dir, "recommendations"), f"{work}/store")
-    staged = read_stream(spark, tables_dir, STAGED_SCORES, "staged_scores.parquet")
+    staged = table_stream(spark, tables_dir, "staged_scores", STAGED_SCORES)
     return stream_load_batches(spark, staged, store, f"{work}/checkpoint", work)

@@ -64,7 +64,7 @@ class LanguageModel:
         """Each name's row in a table with a column for each language."""
         rows: dict[str, int] = {}
         at = np.array([rows.setdefault(name, len(rows)) for name in names], int)
-        width = len(self.languages)
+        width = max(len(self.languages), 1)
         table = np.bincount(at * width + language, weights=n, minlength=len(rows) * width).reshape(-1, width) + 0.5
         return rows, np.log(table / table.sum(axis=0)).astype(np.float32)
 
@@ -137,6 +137,9 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text") -
     text when the model has learned nothing get ``und`` and 0. Columns with the added
     names are replaced.
     """
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    if not model.languages:
+        return docs.select(*kept, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -148,13 +151,10 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text") -
             found = []
             for _, part in texts.groupby(texts.str.len().fillna(0).cumsum() // CHARS_AT_ONCE):
                 totals, n_words = votes.totals(part.tolist())
-                known = (n_words > 0) & bool(model.languages)
-                best = totals.argmax(axis=1) if model.languages else n_words * 0
-                odds = np.exp(totals - totals.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1)
-                score = np.where(known, 1 / np.maximum(odds, 1), 0.0)
-                found.append(pd.DataFrame({"lang_pred": names[np.where(known, best, -1)], "score": score}))
+                best = np.where(n_words > 0, totals.argmax(axis=1), -1)
+                odds = np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+                found.append(pd.DataFrame({"lang_pred": names[best], "score": np.where(n_words > 0, 1 / odds, 0.0)}))
             yield pd.concat(found) if found else pd.DataFrame({"lang_pred": [], "score": []})
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     rows = docs.select(F.struct(*kept).alias("doc"), detect(text).alias("out"))
     return rows.select(*[F.col("doc")[c].alias(c) for c in kept], "out.lang_pred", "out.score")

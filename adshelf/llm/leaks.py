@@ -55,7 +55,7 @@ class Segments:
 
     items: list
     codes: list[np.ndarray]
-    item: np.ndarray
+    holders: list[set[int]]
     edits: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
@@ -67,14 +67,15 @@ class Segments:
 
 def index_segments(items: list, texts: list[str]) -> Segments | None:
     """Cut items into half-overlapping segments and index them; None when all are too short."""
-    codes, owner = [], []
+    owners: dict[bytes, set[int]] = {}  # items often share segments, and repetitive ones repeat theirs
     data, bounds = letters(pa.array(texts, pa.string()))
     for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
         starts = [*range(a, b - SEGMENT, SEGMENT // 2), max(a, b - SEGMENT)] if b - a >= SHORTEST else []
-        codes += [data[s : min(s + SEGMENT, b)] for s in starts]
-        owner += [i] * len(starts)
-    if not codes:
+        for s in starts:
+            owners.setdefault(data[s : min(s + SEGMENT, b)].tobytes(), set()).add(i)
+    if not owners:
         return None
+    codes = [np.frombuffer(code, np.uint8) for code in owners]
     sizes = np.array([len(c) for c in codes])
     edits = (sizes * EDITS).astype(int)
     grams = [qgrams(c) for c in codes]
@@ -85,7 +86,7 @@ def index_segments(items: list, texts: list[str]) -> Segments | None:
     likely = np.zeros(1 << FILTER_BITS, bool)
     likely[_slot(values)] = True
     return Segments(
-        items, codes, np.array(owner), edits, sizes - Q + 1 - edits * Q, values, np.append(begin, len(order)),
+        items, codes, list(owners.values()), edits, sizes - Q + 1 - edits * Q, values, np.append(begin, len(order)),
         segment[order], place[order], likely,
     )
 
@@ -153,8 +154,8 @@ def leaks_in(texts: pa.Array, index: Segments) -> list[tuple[int, int, int]]:
         edits = banded_edits(np.stack([index.codes[s] for s in segment[of]]), passage)
         for t, s, e in zip(text[of], segment[of], edits):
             if e <= index.edits[s]:
-                pair = int(t), int(index.item[s])
-                found[pair] = min(int(e), found.get(pair, int(e)))
+                for i in index.holders[s]:
+                    found[int(t), i] = min(int(e), found.get((int(t), i), int(e)))
     return [(t, i, e) for (t, i), e in found.items()]
 
 

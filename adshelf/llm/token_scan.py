@@ -53,7 +53,7 @@ def count_document_tokens(spark: SparkSession, folder: str, end: int, dtype: str
         "size",
         (F.col("at") + BLOCK_TOKENS >= F.col("size")).alias("is_last"),
         "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before) + 1, F.lit(0)).alias("open_since"),
+        F.coalesce(F.max(F.get("ends", F.size("ends") - 1)).over(before) + 1, F.lit(0)).alias("open_since"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("docs_before"),
     )
     # The file's end closes an unfinished document.

@@ -55,7 +55,7 @@ OPERATORS = {
     "shards": lambda d: balanced_shards(d, 4),
     "near": near_duplicate_groups,
     "one of each": keep_one_of_each,
-    "leaks": lambda d: drop_leaked(d, d.select(d.doc_id.alias("item_id"), "text")),
+    "leaks": lambda d: drop_leaked(d, d.filter("doc_id < 5").select(d.doc_id.alias("item_id"), "text")),
     "language": lambda d: detect_language(d, train(d)),
     "packing": lambda d: pack_documents(d, VOCABULARY),
 }

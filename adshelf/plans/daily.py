@@ -163,12 +163,14 @@ def backfill_recommendations(
 
     The run for day ``ds`` is labelled ``ds + 1``. Each day is upserted on its own
     and recorded in the store's run log under ``run_id`` (by default the range and
-    k), so calling again after a stop skips the days already applied, and calling again
-    after a finished run applies every day anew. Returns the
+    k), so calling again after a stop skips the days already applied. A run without a
+    ``run_id`` of its own is over once it finishes, and calling again applies every day
+    anew; a named run can be extended and never repeats a day. Returns the
     whole store after the last run.
     """
     checkpoint_root(spark)
     work = work_dir or new_work_dir(spark, "backfill")
+    named = run_id is not None
     run_id = run_id or f"backfill:{first_ds.isoformat()}:{last_ds.isoformat()}:k{k}"
     labels = [next_day_label(ds) for ds in day_range(first_ds, last_ds)]
     done = completed_labels(spark, store_path, run_id)
@@ -182,7 +184,8 @@ def backfill_recommendations(
             upsert(spark, store_path, stamp(lists, label), staging, checked=True, dates=[label])
             _log_completed(spark, store_path, run_id, label)
             log.info("backfill %s: label %s applied", run_id, label)
-    _log_completed(spark, store_path, run_id, None)
+    if not named:
+        _log_completed(spark, store_path, run_id, None)
     return read_store(spark, store_path)
 
 

@@ -9,7 +9,9 @@ union.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions import click_flag, is_long, untrimmed
@@ -34,7 +36,7 @@ def advertiser_ctr(ads_views: DataFrame, advertiser_ids: DataFrame) -> DataFrame
     return score_active(ads_views, advertiser_ids, per_advertiser)
 
 
-def _tagged_logs(ads_views: DataFrame, product_views: DataFrame, *keys: str) -> DataFrame:
+def tagged_logs(ads_views: DataFrame, product_views: DataFrame, *keys: str) -> DataFrame:
     """Both logs in one frame with per-row indicator counts."""
     ads = ads_views.select(
         *keys,
@@ -57,7 +59,7 @@ def advertiser_daily_activity(ads_views: DataFrame, product_views: DataFrame) ->
     """Per (advertiser, event date) over all advertisers: impressions, clicks, other
     ad rows and product views. A NULL date is its own group; counts default to 0."""
     return (
-        _tagged_logs(ads_views, product_views, "advertiser_id", "date")
+        tagged_logs(ads_views, product_views, "advertiser_id", "date")
         .where(F.col("advertiser_id").isNotNull())
         .groupBy("advertiser_id", "date")
         .agg(
@@ -72,7 +74,7 @@ def advertiser_daily_activity(ads_views: DataFrame, product_views: DataFrame) ->
 def product_engagement(ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame) -> DataFrame:
     """Per product of each active advertiser: ad rows, clicks, page views and CTR
     (NULL when the product has no ad rows), from both logs side by side."""
-    tagged = _tagged_logs(ads_views, product_views, "advertiser_id", "product_id").where(
+    tagged = tagged_logs(ads_views, product_views, "advertiser_id", "product_id").where(
         F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
     )
 
@@ -174,7 +176,7 @@ def inactive_advertiser_activity(
     white-space variants of an active ID count as inactive). Counted per advertiser
     first, then anti-joined, so the join sees one row per advertiser."""
     per_advertiser = (
-        _tagged_logs(ads_views, product_views, "advertiser_id")
+        tagged_logs(ads_views, product_views, "advertiser_id")
         .where(F.col("advertiser_id").isNotNull())
         .groupBy("advertiser_id")
         .agg(
@@ -251,3 +253,37 @@ def log_quality_report(ads_views: DataFrame, product_views: DataFrame, advertise
     return _log_quality(ads_views, "ads_views", advertiser_ids).unionByName(
         _log_quality(product_views, "product_views", advertiser_ids)
     )
+
+
+def silent_feeds(
+    ads_views: DataFrame,
+    product_views: DataFrame,
+    advertiser_ids: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+) -> DataFrame:
+    """The unbroken runs of days from ``first_day`` to ``last_day`` (both inclusive) on
+    which a log has no row of an active advertiser.
+
+    Logs shrink to the distinct days of each advertiser inside the scan tasks. The days
+    just outside the range are added for every active advertiser, and each gap between
+    neighbouring days is one silence, so an advertiser without any row gets one gap
+    over the whole range.
+    """
+    outside = [first_day - dt.timedelta(days=1), last_day + dt.timedelta(days=1)]
+    edges = active_list(advertiser_ids).distinct().withColumn("day", F.explode(F.array(*[F.lit(d) for d in outside])))
+
+    def silences(log: DataFrame, name: str) -> DataFrame:
+        within = log.where(F.col("date").between(first_day, last_day)).select("advertiser_id", F.col("date").alias("day"))
+        days = score_active(within, advertiser_ids, lambda rows: rows.distinct()).unionByName(edges)
+        following = F.lead("day").over(Window.partitionBy("advertiser_id").orderBy("day"))
+        gaps = days.withColumn("next_day", following).withColumn("days", F.datediff("next_day", "day") - 1)
+        return gaps.where(F.col("days") > 0).select(
+            F.lit(name).alias("log"),
+            "advertiser_id",
+            F.date_add("day", 1).alias("from_day"),
+            F.date_sub("next_day", 1).alias("to_day"),
+            F.col("days").cast("long").alias("days"),
+        )
+
+    return silences(ads_views, "ads_views").unionByName(silences(product_views, "product_views"))

@@ -638,6 +638,88 @@ LEFT JOIN recommendations r ON r.advertiser_id = a.advertiser_id AND r.model = m
 GROUP BY a.advertiser_id, m.model
 """
 
+# ------------------------------------------------------------- list outcomes
+
+SILENT_FEEDS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2025-03-03', DATE '2025-04-01', INTERVAL 1 DAY)) AS DATE) AS day),
+logs AS (
+  SELECT 'ads_views' AS log, advertiser_id, date FROM ads_views
+  UNION ALL SELECT 'product_views', advertiser_id, date FROM product_views
+),
+silent AS (
+  SELECT l.log, a.advertiser_id, d.day,
+         d.day - CAST(row_number() OVER (PARTITION BY l.log, a.advertiser_id ORDER BY d.day) AS INTEGER) AS run
+  FROM (SELECT DISTINCT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL) a
+  CROSS JOIN days d CROSS JOIN (VALUES ('ads_views'), ('product_views')) l(log)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM logs x WHERE x.log = l.log AND x.advertiser_id = a.advertiser_id AND x.date = d.day)
+)
+SELECT log, advertiser_id, min(day) AS from_day, max(day) AS to_day, CAST(COUNT(*) AS BIGINT) AS days
+FROM silent GROUP BY log, advertiser_id, run
+"""
+
+STORED_LIST_OUTCOMES_SQL = """
+WITH logs AS (
+  SELECT advertiser_id, product_id, date, 1 AS ad, CASE WHEN type = 'click' THEN 1 ELSE 0 END AS click, 0 AS seen
+  FROM ads_views
+  UNION ALL SELECT advertiser_id, product_id, date, 0, 0, 1 FROM product_views
+),
+whole AS (
+  SELECT advertiser_id, date, SUM(ad) AS ad_rows, SUM(click) AS clicks, SUM(seen) AS views FROM logs GROUP BY 1, 2
+),
+own AS (
+  SELECT r.advertiser_id, r.model, r.date, SUM(ad) AS ad_rows, SUM(click) AS clicks, SUM(seen) AS views
+  FROM recommendations r JOIN logs l USING (advertiser_id, product_id, date) GROUP BY 1, 2, 3
+),
+lists AS (
+  SELECT advertiser_id, model, date, COUNT(*) AS products FROM recommendations GROUP BY 1, 2, 3
+)
+SELECT l.advertiser_id, l.model, l.date, CAST(l.products AS BIGINT) AS products,
+       CAST(COALESCE(o.ad_rows, 0) AS BIGINT) AS ad_rows, CAST(COALESCE(o.clicks, 0) AS BIGINT) AS clicks,
+       CAST(COALESCE(o.views, 0) AS BIGINT) AS views,
+       CAST(COALESCE(w.ad_rows, 0) AS BIGINT) AS all_ad_rows, CAST(COALESCE(w.clicks, 0) AS BIGINT) AS all_clicks,
+       CAST(COALESCE(w.views, 0) AS BIGINT) AS all_views,
+       o.clicks / NULLIF(o.ad_rows, 0) AS ctr, w.clicks / NULLIF(w.ad_rows, 0) AS all_ctr
+FROM lists l
+LEFT JOIN own o USING (advertiser_id, model, date)
+LEFT JOIN whole w USING (advertiser_id, date)
+"""
+
+BACKTEST_MODELS_SQL = """
+WITH ads AS (
+  SELECT * FROM ads_views WHERE date IS NOT NULL AND product_id IS NOT NULL
+    AND advertiser_id IN (SELECT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL)
+    AND length(advertiser_id) <= 20 AND length(product_id) <= 20
+),
+seen AS (
+  SELECT * FROM product_views WHERE date IS NOT NULL AND product_id IS NOT NULL
+    AND advertiser_id IN (SELECT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL)
+    AND length(advertiser_id) <= 20 AND length(product_id) <= 20
+),
+days AS (SELECT date AS day FROM ads UNION SELECT date FROM seen),
+scores AS (
+  SELECT d.day, 'top_ctr' AS model, advertiser_id, product_id,
+         COUNT(*) FILTER (WHERE type = 'click') / COUNT(*) AS score
+  FROM days d JOIN ads ON ads.date < d.day GROUP BY ALL
+  UNION ALL
+  SELECT d.day, 'top_product', advertiser_id, product_id, COUNT(*)
+  FROM days d JOIN seen ON seen.date < d.day GROUP BY ALL
+),
+lists AS (
+  SELECT * FROM scores
+  QUALIFY row_number() OVER (PARTITION BY day, model, advertiser_id ORDER BY score DESC, product_id) <= 20
+)
+SELECT d.day AS date, m.model,
+  (SELECT COUNT(DISTINCT advertiser_id) FROM lists l WHERE l.day = d.day AND l.model = m.model) AS lists,
+  (SELECT COUNT(*) FROM ads WHERE date = d.day AND type = 'click') AS clicks,
+  (SELECT COUNT(*) FROM ads JOIN lists l USING (advertiser_id, product_id)
+   WHERE ads.date = d.day AND type = 'click' AND l.day = d.day AND l.model = m.model) AS listed_clicks,
+  (SELECT COUNT(*) FROM seen WHERE date = d.day) AS views,
+  (SELECT COUNT(*) FROM seen JOIN lists l USING (advertiser_id, product_id)
+   WHERE seen.date = d.day AND l.day = d.day AND l.model = m.model) AS listed_views
+FROM days d CROSS JOIN (VALUES ('top_ctr'), ('top_product')) m(model)
+"""
+
 # ------------------------------------------------------------------ streaming
 # A streamed job's final result equals its batch counterpart's.
 

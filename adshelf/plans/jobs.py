@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adshelf.operators import log_reports, requests, staged, store_reports
+from adshelf.operators import log_reports, outcomes, requests, staged, store_reports
 from adshelf.operators.activity import filter_active, quarantine_log_rows, score_active
 from adshelf.operators.scoring import (
     ctr_by_product,
@@ -247,6 +247,21 @@ def log_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.log_quality_report(*_logs(spark, tables_dir))
 
 
+def silent_feeds_job(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2025, 3, 3),
+    last_day: dt.date = dt.date(2025, 4, 1),
+) -> DataFrame:
+    """Stretches of days on which an active advertiser's log feed sent nothing."""
+    return log_reports.silent_feeds(*_logs(spark, tables_dir), first_day, last_day)
+
+
+def backtest_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's clicks and views both models' lists would have caught."""
+    return outcomes.backtest_models(*_logs(spark, tables_dir))
+
+
 def quarantine_log_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined rows of both logs, written as the quarantine table."""
     ads, views, _ = _logs(spark, tables_dir)
@@ -357,6 +372,12 @@ def list_rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.list_rank_changes(_recs(spark, tables_dir))
 
 
+def stored_list_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the products of each stored list did in the logs on the day the list was for."""
+    ads, views, _ = _logs(spark, tables_dir)
+    return outcomes.stored_list_outcomes(_recs(spark, tables_dir), ads, views)
+
+
 def missing_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active advertisers without a list on the newest stored date."""
     day = latest_list_date(spark, tables_dir)

@@ -28,7 +28,7 @@ from adshelf.operators.activity import quarantine_log_rows, storable
 from adshelf.operators.scoring import lists_from_scores, run_lists
 from adshelf.schemas import DEFAULT_K
 from adshelf.session import checkpoint_root, new_work_dir, unique_path
-from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, recover, upsert
+from adshelf.sources.store import STORE_COLUMNS, check_constraints, read_store, upsert
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def daily_recommendations(
     work = work_dir or new_work_dir(spark, "daily")
     write_quarantine(ads_views, product_views, work)
     lists = run_lists(storable(ads_views), storable(product_views), advertiser_ids, run_date, k)
-    upsert(spark, store_path, lists, f"{work}/staged-{run_date.isoformat()}")
+    upsert(spark, store_path, lists)
     log.info("daily run for %s upserted into %s", run_date, store_path)
     return read_store(spark, store_path)
 
@@ -101,7 +101,6 @@ def daily_from_scores(
     store_path: str,
     run_date: dt.date,
     k: int = DEFAULT_K,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """The daily run from running per-product scores instead of the raw logs.
 
@@ -110,10 +109,8 @@ def daily_from_scores(
     current incrementally (``adshelf.streaming``), the run reads one row per
     product instead of one per event; the lists and the upsert are the same.
     """
-    checkpoint_root(spark)
-    work = work_dir or new_work_dir(spark, "daily_from_scores")
     lists = lists_from_scores(ctr_scores, view_scores, advertiser_ids, run_date, k)
-    upsert(spark, store_path, lists, f"{work}/staged-{run_date.isoformat()}")
+    upsert(spark, store_path, lists)
     log.info("daily run for %s from running scores upserted into %s", run_date, store_path)
     return read_store(spark, store_path)
 
@@ -180,8 +177,7 @@ def backfill_recommendations(
         write_quarantine(ads_views, product_views, work)
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
-            staging = f"{work}/staged-{label.isoformat()}"
-            upsert(spark, store_path, stamp(lists, label), staging, checked=True, dates=[label])
+            upsert(spark, store_path, stamp(lists, label), checked=True, dates=[label])
             _log_completed(spark, store_path, run_id, label)
             log.info("backfill %s: label %s applied", run_id, label)
     if not named:
@@ -192,11 +188,7 @@ def backfill_recommendations(
 def stored_labels(spark: SparkSession, store_path: str, labels: list[dt.date]) -> set[dt.date]:
     """Which of ``labels`` already hold at least one stored row (any advertiser or
     model). The filter is on the partition column, so only those folders are listed."""
-    if not labels:
-        return set()
-    recs = read_store(spark, store_path)
-    found = recs.where(F.col("date").isin(labels)).select("date").distinct().collect()
-    return {r.date for r in found}
+    return {r.date for r in read_store(spark, store_path, labels).select("date").distinct().collect()}
 
 
 def catch_up_runs(
@@ -217,7 +209,6 @@ def catch_up_runs(
     with the same range changes nothing.
     """
     checkpoint_root(spark)
-    recover(spark, store_path)  # a label whose swap was interrupted counts as done
     labels = [next_day_label(ds) for ds in day_range(first_ds, last_ds)]
     done = stored_labels(spark, store_path, labels)
     todo = [label for label in labels if label not in done]
@@ -227,8 +218,7 @@ def catch_up_runs(
         write_quarantine(ads_views, product_views, work)
         lists = score_lists(ads_views, product_views, advertiser_ids, k)
         for label in todo:
-            staging = f"{work}/staged-{label.isoformat()}"
-            upsert(spark, store_path, stamp(lists, label), staging, checked=True, dates=[label])
+            upsert(spark, store_path, stamp(lists, label), checked=True, dates=[label])
     return read_store(spark, store_path)
 
 

@@ -46,6 +46,6 @@ def load_staged_scores(
     rejected_staged_rows(staged).withColumn("reason", rejection_reason()).write.parquet(rejected)
     parsed = parse_staged_scores(staged).checkpoint(eager=True)
     refused_batches(parsed).write.parquet(unique_path(work, "refused_batches"))
-    upsert(spark, store_path, load_rows(parsed), f"{work}/staged")
+    upsert(spark, store_path, load_rows(parsed))
     log.info("staged scores loaded into %s; rejected rows and refused batches under %s", store_path, work)
     return read_store(spark, store_path)

@@ -1,23 +1,18 @@
 """The recommendations store: a Parquet table partitioned by list date.
 
-Layout. One folder per ``date``; both models of a day live in the same folder, so
-one daily run touches exactly one partition and commits both lists together.
-Reads that bound the date (lookup, history, catch-up detection) prune to the
-folders they need, and rows are sorted by advertiser within a partition so Parquet
-row-group statistics skip the other advertisers.
+Layout. One partition per ``date``; both models of a day live in the same one, so one
+daily run touches exactly one partition and commits both lists together. Reads that
+bound the date (lookup, history, catch-up detection) prune to the folders they need,
+and rows are sorted by advertiser within a partition so Parquet row-group statistics
+skip the other advertisers.
 
 Upsert. The store has a primary key ``(advertiser_id, product_id, model, date)``.
 An upsert replaces the metric of keys it carries, adds new keys and deletes
-nothing. It reads only the partitions the batch touches, computes the merged rows
-of those partitions, **stages** them in a work folder (so the store is untouched
-if the job stops before the swap, and a stopped swap can be replayed from the
-staged copy), then swaps them in with dynamic partition overwrite. Partitions the
-batch does not touch are never read or rewritten, so the cost of a run does not
-grow with history. The swap of each partition is a folder replacement; every
-swap is logged in the store's ``_swaps`` folder before and after it runs, and
-the next upsert first replays any swap a stopped job left unfinished from its
-staged copy, so the store ends up fully updated. Jobs assume one writer at a
-time, like the daily schedule does.
+nothing. It reads only the partitions the batch touches, writes their merged rows once
+as a new version and publishes it (``adshelf.sources.versions``): readers see the old
+store or the new one, also when the job stops half-way. Partitions the batch does not
+touch are never read or rewritten, so the cost of a run does not grow with history.
+Jobs assume one writer at a time, like the daily schedule does.
 
 Constraints. Before anything is written, a batch with a NULL key, a key column
 longer than 20 characters or a key given twice is refused with an error; the
@@ -26,18 +21,13 @@ store stays unchanged.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from adshelf.functions import is_long
 from adshelf.schemas import KEY, MAX_ID_LENGTH, RECOMMENDATIONS
-from adshelf.session import checkpoint_root, unique_path
-
-log = logging.getLogger(__name__)
+from adshelf.session import checkpoint_root
+from adshelf.sources.versions import announce, published, read_partitions, write_version
 
 STORE_COLUMNS = [f.name for f in RECOMMENDATIONS.fields]
 
@@ -46,33 +36,25 @@ class StoreConstraintError(ValueError):
     """A batch breaks the store's key or length limits; nothing was written."""
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store as a typed frame; a store that does not exist yet reads as empty."""
-    try:
-        return spark.read.schema(RECOMMENDATIONS).parquet(path).select(STORE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], RECOMMENDATIONS)
-
-
-def store_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a store."""
-    try:
-        spark.read.schema(RECOMMENDATIONS).parquet(path)
-    except AnalysisException:
-        return False
-    return True
+def read_store(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """The store as a typed frame (only the lists of ``dates``, when given); a store that
+    does not exist yet reads as empty."""
+    only = None if dates is None else [d.isoformat() for d in dates]
+    return read_partitions(spark, path, RECOMMENDATIONS, "date", only)
 
 
 def create_store(spark: SparkSession, path: str) -> str:
     """Create an empty store at ``path`` unless one is already there."""
-    if not store_exists(spark, path):
-        spark.createDataFrame([], RECOMMENDATIONS).write.partitionBy("date").parquet(path)
+    if not published(spark, path)[0]:
+        announce(spark, path, 1, {})
     return path
 
 
 def write_store(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a whole new store at ``path``; an existing path is an error."""
-    _layout(df.select(STORE_COLUMNS)).write.partitionBy("date").parquet(path)
+    """Write ``df`` as a whole new store at ``path``; an existing store is an error."""
+    if published(df.sparkSession, path)[0]:
+        raise FileExistsError(f"there is a store at {path}")
+    announce(df.sparkSession, path, 1, write_version(_layout(df.select(STORE_COLUMNS)), path, "date"))
     return path
 
 
@@ -140,89 +122,25 @@ def merge_rows(old: DataFrame, batch: DataFrame, dates: list) -> DataFrame:
     return old_touched.join(batch, KEY, "left_anti").select(STORE_COLUMNS).unionByName(batch)
 
 
-SWAP_LOG = "_swaps"
-SWAP_LOG_SCHEMA = StructType(
-    [
-        StructField("staging", StringType(), False),
-        StructField("state", StringType(), False),
-        StructField("at", TimestampType(), False),
-    ]
-)
-
-
-def _log_swap(spark: SparkSession, path: str, staging_dir: str, state: str) -> None:
-    entry = spark.range(1).select(
-        F.lit(staging_dir).alias("staging"), F.lit(state).alias("state"), F.current_timestamp().alias("at")
-    )
-    entry.write.mode("append").parquet(f"{path}/{SWAP_LOG}")
-
-
-def unfinished_swaps(spark: SparkSession, path: str) -> list[str]:
-    """Staged merges whose swap into the store started but never finished."""
-    try:
-        log = spark.read.schema(SWAP_LOG_SCHEMA).parquet(f"{path}/{SWAP_LOG}")
-    except AnalysisException:
-        return []
-    started = log.where(F.col("state") == "started").select("staging")
-    done = log.where(F.col("state") == "done").select("staging")
-    return [r.staging for r in started.join(done, "staging", "left_anti").distinct().collect()]
-
-
-def recover(spark: SparkSession, path: str) -> None:
-    """Finish any swap a stopped job left half done, from its staged copy.
-
-    A partition swap deletes the old folder and renames the new one; a job that
-    stops in between would lose that date's rows. Every swap is logged as started
-    before it begins and done after it ends, and its complete merged rows stay
-    staged, so replaying the unfinished ones restores the store to the fully
-    updated state.
-    """
-    for staging_dir in unfinished_swaps(spark, path):
-        log.warning("finishing an interrupted swap into %s from %s", path, staging_dir)
-        apply_staged(spark, path, staging_dir)
-        _log_swap(spark, path, staging_dir, "done")
-
-
 def upsert(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    staging_dir: str,
-    checked: bool = False,
-    dates: list | None = None,
+    spark: SparkSession, path: str, batch: DataFrame, checked: bool = False, dates: list | None = None
 ) -> str:
     """Upsert ``batch`` into the store at ``path``; returns the store path.
 
     The batch is checkpointed once (it is usually the end of a long scoring plan
     and is needed by the check and the merge), checked, merged with the touched
-    partitions, staged under ``staging_dir`` and swapped in. A caller that has
-    already materialised and checked the batch passes ``checked=True``, and may
-    pass the batch's ``dates`` when it knows them.
+    partitions, and published. A caller that has already materialised and checked the
+    batch passes ``checked=True``, and may pass the batch's ``dates`` when it knows them.
     """
     checkpoint_root(spark)
     create_store(spark, path)
-    recover(spark, path)
     batch = batch.select(STORE_COLUMNS)
     if not checked:
         batch = batch.checkpoint(eager=True)
         dates = check_constraints(batch)
     if dates is None:
         dates = touched_dates(batch)
-    merged = merge_rows(read_store(spark, path), batch, dates)
-    staging_dir = unique_path(staging_dir, "merge")
-    _layout(merged).write.partitionBy("date").parquet(staging_dir)
-    _log_swap(spark, path, staging_dir, "started")
-    apply_staged(spark, path, staging_dir)
-    _log_swap(spark, path, staging_dir, "done")
+    merged = merge_rows(read_store(spark, path, dates), batch, dates)
+    number, partitions = published(spark, path)
+    announce(spark, path, number + 1, partitions | write_version(_layout(merged), path, "date"))
     return path
-
-
-def apply_staged(spark: SparkSession, path: str, staging_dir: str) -> None:
-    """Swap the staged partitions into the store. Replaying it is harmless."""
-    staged = spark.read.schema(RECOMMENDATIONS).parquet(staging_dir).select(STORE_COLUMNS)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )

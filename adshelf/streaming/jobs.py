@@ -30,16 +30,17 @@ from adshelf.schemas import ADS_VIEWS, DEFAULT_K, LOOKUP_REQUESTS, PRODUCT, PROD
 from adshelf.session import checkpoint_root, new_work_dir
 from adshelf.sources.store import read_store, upsert, write_store
 from adshelf.sources.tables import read_table
-from adshelf.streaming.tables import bucket_of, merge_by_key, read_keyed
+from adshelf.sources.versions import discard
+from adshelf.streaming.tables import merge_by_key, read_keyed
 
 LIST_KEY = "advertiser_id string, product_id string"
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", files_per_trigger: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files landing in ``folder`` whose names match
-    ``file_glob``, taken in arrival order, ``files_per_trigger`` files per
+    ``file_glob``, taken in arrival order, at most ``files_per_trigger`` files per
     micro-batch."""
     return (
         spark.readStream.schema(schema)
@@ -92,14 +93,16 @@ def start_continuous(
     )
 
 
-def keyed_sink(spark: SparkSession, path: str, keys: list[str], work: str, replace_keys: list[str] | None = None):
+def keyed_sink(spark: SparkSession, path: str, keys: list[str]):
     """A ``foreachBatch`` function merging each micro-batch's rows into ``path`` by key."""
+    own: list[str] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if not batch.isEmpty():
-                merge_by_key(spark, batch, path, keys, f"{work}/staging/{batch_id}", replace_keys=replace_keys)
+                own.append(merge_by_key(spark, batch, path, keys))
+                own[:] = discard(spark, path, own)
         finally:
             batch.unpersist()
 
@@ -180,9 +183,7 @@ def maintain_top_k(
     counts_path: str,
     top_path: str,
     checkpoint: str,
-    work: str,
     k: int = DEFAULT_K,
-    buckets: int = 16,
 ) -> None:
     """Keep per-product running scores and each advertiser's top-k list current.
 
@@ -191,37 +192,24 @@ def maintain_top_k(
     buckets that hold them, and replaces their lists.
     """
     counts_schema = running.schema
+    own: dict[str, list[str]] = {counts_path: [], top_path: []}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if not batch.isEmpty():
-                refresh(batch, batch_id)
+                refresh(batch)
         finally:
             batch.unpersist()
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(
-            spark,
-            batch,
-            counts_path,
-            PRODUCT,
-            f"{work}/counts-staging/{batch_id}",
-            buckets=buckets,
-            bucket_keys=["advertiser_id"],
-        )
+    def refresh(batch: DataFrame) -> None:
+        own[counts_path].append(merge_by_key(spark, batch, counts_path, PRODUCT, bucket_keys=["advertiser_id"]))
         touched = batch.select("advertiser_id").distinct()
-        hit = [r.b for r in touched.select(bucket_of(["advertiser_id"], buckets).alias("b")).distinct().collect()]
-        counts = read_keyed(spark, counts_path, counts_schema, hit).join(touched, "advertiser_id", "left_semi")
-        lists = top_k(counts.select(*PRODUCT, score), score, k, position="position")
-        merge_by_key(
-            spark,
-            lists.select(*PRODUCT, score, "position"),
-            top_path,
-            PRODUCT,
-            f"{work}/top-staging/{batch_id}",
-            replace_keys=["advertiser_id"],
-        )
+        counts = read_keyed(spark, counts_path, counts_schema, touched).join(touched, "advertiser_id", "left_semi")
+        lists = top_k(counts.select(*PRODUCT, score), score, k, position="position").select(*PRODUCT, score, "position")
+        own[top_path].append(merge_by_key(spark, lists, top_path, ["advertiser_id"]))
+        for path in own:
+            own[path] = discard(spark, path, own[path])
 
     run_until_caught_up(running, checkpoint, on_batch, "update")
 
@@ -251,8 +239,11 @@ def stream_load_batches(
     With ``finished`` the available input is all there is: batches may be spread over
     its files in any order, and all are applied once every file is read. Otherwise more
     rows will follow in batch_id order, so a batch is complete once a later one has
-    started to arrive, and the last one is held for the next call. Each micro-batch's rows go to a pending table (one folder per micro-batch, so a
-    replayed micro-batch rewrites its own folder instead of adding rows again);
+    started to arrive, and the last one is held for the next call.
+
+    Each micro-batch's rows go to a pending table (one folder per micro-batch and batch,
+    so a replayed micro-batch rewrites its own folders instead of adding rows again, and
+    applying a batch reads no other);
     complete batches that are not yet in the ledger are then applied together,
     in batch_id order (later batches win per key), refused batches contribute
     nothing, rejected rows and refusals are appended to side tables, and the
@@ -272,7 +263,7 @@ def stream_load_batches(
             pass
         return sorted(r.batch_id for r in seen.collect())
 
-    def apply(batch_ids: list[int], tag: str) -> None:
+    def apply(batch_ids: list[int]) -> None:
         if not batch_ids:
             return
         rows = spark.read.schema(STAGED_SCORES).parquet(pending).where(F.col("batch_id").isin(batch_ids))
@@ -281,7 +272,7 @@ def stream_load_batches(
         )
         parsed = parse_staged_scores(rows).checkpoint(eager=True)
         refused_batches(parsed).write.mode("append").parquet(f"{work}/refused_batches")
-        upsert(spark, store_path, load_rows(parsed), f"{work}/staging/{tag}")
+        upsert(spark, store_path, load_rows(parsed))
         ids = F.array(*[F.lit(b).cast("long") for b in batch_ids])
         spark.range(1).select(F.explode(ids).alias("batch_id")).write.mode("append").parquet(ledger)
 
@@ -290,15 +281,15 @@ def stream_load_batches(
             batch.withColumn("micro_batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("micro_batch")
+            .partitionBy("micro_batch", "batch_id")
             .parquet(pending)
         )
         if not finished:
-            apply(unapplied_ids()[:-1], f"mb-{batch_id}")
+            apply(unapplied_ids()[:-1])
 
     run_until_caught_up(staged, checkpoint, on_batch, "append")
     if finished:
-        apply(unapplied_ids(), "end")
+        apply(unapplied_ids())
     return read_store(spark, store_path)
 
 
@@ -324,7 +315,7 @@ def stream_ctr_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame
     ads = table_stream(spark, tables_dir, "ads_views", ADS_VIEWS)
     running = running_ctr(filter_active(ads, read_table(spark, tables_dir, "advertiser_ids")))
     out = f"{work}/ctr_by_product"
-    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, PRODUCT, work), "update")
+    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, PRODUCT), "update")
     return read_keyed(spark, out, running.schema)
 
 
@@ -334,7 +325,7 @@ def stream_views_by_product_job(spark: SparkSession, tables_dir: str) -> DataFra
     views = table_stream(spark, tables_dir, "product_views", PRODUCT_VIEWS)
     running = running_views(filter_active(views, read_table(spark, tables_dir, "advertiser_ids")))
     out = f"{work}/views_by_product"
-    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, PRODUCT, work), "update")
+    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, PRODUCT), "update")
     return read_keyed(spark, out, running.schema)
 
 
@@ -344,7 +335,7 @@ def stream_top_ctr_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K)
     ads = table_stream(spark, tables_dir, "ads_views", ADS_VIEWS)
     running = running_ctr(filter_active(ads, read_table(spark, tables_dir, "advertiser_ids")))
     top = f"{work}/top_ctr"
-    maintain_top_k(spark, running, "ctr", f"{work}/counts", top, f"{work}/checkpoint", work, k)
+    maintain_top_k(spark, running, "ctr", f"{work}/counts", top, f"{work}/checkpoint", k)
     return read_keyed(spark, top, StructType.fromDDL(f"{LIST_KEY}, ctr double, position int"))
 
 
@@ -354,7 +345,7 @@ def stream_top_product_job(spark: SparkSession, tables_dir: str, k: int = DEFAUL
     views = table_stream(spark, tables_dir, "product_views", PRODUCT_VIEWS)
     running = running_views(filter_active(views, read_table(spark, tables_dir, "advertiser_ids")))
     top = f"{work}/top_product"
-    maintain_top_k(spark, running, "view_count", f"{work}/counts", top, f"{work}/checkpoint", work, k)
+    maintain_top_k(spark, running, "view_count", f"{work}/counts", top, f"{work}/checkpoint", k)
     return read_keyed(spark, top, StructType.fromDDL(f"{LIST_KEY}, view_count long, position int"))
 
 
@@ -366,7 +357,7 @@ def stream_advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -
     running = running_daily_activity(ads, views)
     out = f"{work}/advertiser_daily_activity"
     keys = ["advertiser_id", "date"]
-    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, keys, work), "update")
+    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, out, keys), "update")
     return read_keyed(spark, out, running.schema)
 
 
@@ -377,7 +368,7 @@ def stream_request_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame
     running = running_request_volume(reqs)
     keys_path = f"{work}/request_keys"
     keys = ["day", "endpoint", "advertiser_id"]
-    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, keys_path, keys, work), "update")
+    run_until_caught_up(running, f"{work}/checkpoint", keyed_sink(spark, keys_path, keys), "update")
     return volume_from_keys(read_keyed(spark, keys_path, running.schema))
 
 

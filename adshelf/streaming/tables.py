@@ -3,45 +3,50 @@
 A streaming aggregate in ``update`` mode hands each micro-batch the new running
 values of the keys it touched. ``merge_by_key`` writes them into a Parquet table
 clustered into hash buckets of the key: only the buckets a micro-batch touches
-are read (their ids, at most one per bucket, become a partition filter), merged
-(new values replace old ones per key, other keys are kept), staged and swapped
-in with dynamic partition overwrite. Merging running totals is
-idempotent, so a micro-batch replayed after a failure leaves the same table.
+are read, merged (new values replace old ones per key, other keys are kept), written
+once and published together (``adshelf.sources.versions``), so a stop never loses a key.
+Merging running totals is idempotent, so a micro-batch replayed after a failure leaves
+the same table.
+
+The number of buckets follows the table: when they have grown too large on average, the
+next merge deals all rows to more of them. A bucket's name tells both its number and how
+many there are, such as ``64-3``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from adshelf.session import unique_path
+from adshelf.sources.versions import announce, published, read_partitions, write_version
 
 BUCKET = "bucket"
+BUCKET_ROWS = 1_000_000
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
-    """Hash bucket of a key; NULL key parts hash consistently."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    """Name of a key's hash bucket; NULL key parts hash consistently."""
+    return F.concat(F.lit(f"{buckets}-"), F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string"))
+
 
+def _buckets(partitions: dict[str, str]) -> int:
+    return int(next(iter(partitions)).split("-")[0]) if partitions else 0
 
-def read_keyed(spark: SparkSession, path: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
-    """The current table (without its bucket column); empty when nothing is
-    published. With ``buckets``, only those bucket folders are read."""
-    try:
-        with_bucket = StructType(list(schema.fields)).add(BUCKET, IntegerType())
-        table = spark.read.schema(with_bucket).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if buckets is not None:
-        table = table.where(F.col(BUCKET).isin(buckets))
-    return table.drop(BUCKET)
 
+def read_keyed(spark: SparkSession, path: str, schema: StructType, holding: DataFrame | None = None) -> DataFrame:
+    """The current table; empty when nothing is published. With ``holding``, rows of the
+    columns that the table is bucketed by, only the buckets of those keys are read."""
+    only = None
+    if holding is not None:
+        buckets = _buckets(published(spark, path)[1])
+        only = [r[0] for r in holding.select(bucket_of(holding.columns, max(buckets, 1))).distinct().collect()]
+    return read_partitions(spark, path, StructType([*schema.fields]).add(BUCKET, StringType()), BUCKET, only).drop(BUCKET)
 
-def _null_safe_key(left: DataFrame, right: DataFrame, keys: list[str]):
+
+def _null_safe_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
@@ -49,32 +54,31 @@ def merge_by_key(
     spark: SparkSession,
     updates: DataFrame,
     path: str,
-    keys: list[str],
-    staging: str,
-    buckets: int = 16,
-    replace_keys: list[str] | None = None,
+    replace_keys: list[str],
     bucket_keys: list[str] | None = None,
-) -> None:
-    """Upsert ``updates`` into the keyed table at ``path``.
-
-    Rows whose ``replace_keys`` (default ``keys``) match an update are replaced by
-    the updates; key columns compare NULL-safely. ``replace_keys`` may be a prefix
-    of the key, to replace whole groups (a whole top-k list, say). Rows are
-    bucketed by ``bucket_keys`` (default ``replace_keys``), which must be a part of
-    the key: bucketing by advertiser keeps each advertiser's rows together so a
-    reader can fetch just the advertisers it needs. ``buckets`` sets how many
-    folders the table is spread over; size it so one bucket fits a task.
+    bucket_rows: int = BUCKET_ROWS,
+) -> str:
+    """Upsert ``updates`` into the keyed table at ``path``; returns the version written.
+
+    Rows whose ``replace_keys`` match an update are replaced by the updates; key columns
+    compare NULL-safely. ``replace_keys`` may be a prefix of the key, to replace whole
+    groups (a whole top-k list, say). Rows are bucketed by ``bucket_keys`` (default
+    ``replace_keys``), which must be a part of them: bucketing by advertiser keeps each
+    advertiser's rows together so a reader can fetch just the advertisers it needs.
+    Buckets hold at most ``bucket_rows`` rows on average; a busy one is written by several tasks.
     """
-    replace_keys = replace_keys or keys
     bucket_keys = bucket_keys or replace_keys
-    schema = StructType(list(updates.schema.fields))
-    updates = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    old = read_keyed(spark, path, schema, touched).withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    schema = updates.schema
+    number, partitions = published(spark, path)
+    buckets = _buckets(partitions)
+    needed = -(-(read_keyed(spark, path, schema).count() + updates.count()) // bucket_rows)
+    grown = needed > buckets
+    old = read_keyed(spark, path, schema, None if grown else updates.select(bucket_keys))
+    if grown:
+        partitions, buckets = {}, 2 * needed
     replaced = updates.select(*replace_keys).distinct()
     kept = old.join(replaced, _null_safe_key(old, replaced, replace_keys), "left_anti")
-    merged = kept.unionByName(updates)
-    staging = unique_path(staging, "merge")
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    merged = kept.unionByName(updates).withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    written = write_version(merged.repartitionByRange(BUCKET, *replace_keys), path, BUCKET)
+    announce(spark, path, number + 1, partitions | written)
+    return next(iter(written.values()))

@@ -140,7 +140,7 @@ def test_upsert_never_deletes(spark, logs, scratch):
     batch = spark.createDataFrame(
         [("A", "p1", 0.9, RUN, "top_ctr"), ("A", "p7", 0.8, RUN, "top_ctr")], RECOMMENDATIONS
     )
-    upsert(spark, store, batch, f"{scratch}/staged-extra")
+    upsert(spark, store, batch)
     after = read_store(spark, store)
     assert after.count() == 8
     lst = rows(after.where((F.col("advertiser_id") == "A") & (F.col("model") == "top_ctr")))
@@ -159,7 +159,7 @@ def test_refused_batch_leaves_store_unchanged(spark, logs, scratch, bad):
     store = f"{scratch}/store"
     before = rows(run_once(spark, logs, scratch))
     with pytest.raises(StoreConstraintError):
-        upsert(spark, store, spark.createDataFrame(bad, RECOMMENDATIONS), f"{scratch}/staged-bad")
+        upsert(spark, store, spark.createDataFrame(bad, RECOMMENDATIONS))
     assert rows(read_store(spark, store)) == before
 
 
@@ -199,7 +199,7 @@ def test_backfill_resumes_after_last_completed_day(spark, logs, scratch):
     # The same backfill run, extended by a day: only the new day is applied, so a
     # change made to an already applied day survives.
     marker = spark.createDataFrame([("A", "p1", 0.75, D(2024, 11, 21), "top_ctr")], RECOMMENDATIONS)
-    upsert(spark, store, marker, f"{scratch}/staged-marker")
+    upsert(spark, store, marker)
     out = backfill_recommendations(
         spark, ads, views, active, store, D(2024, 11, 20), D(2024, 11, 22), 2, work_dir=scratch, run_id="r"
     )
@@ -288,28 +288,20 @@ def test_empty_inputs_give_empty_typed_results(spark, scratch):
     assert stats.advertiser_count == 0 and list(stats.matching_stats) == []
 
 
-def test_next_upsert_finishes_a_swap_that_stopped_half_way(spark, logs, scratch):
-    import os
-    import shutil
-
-    from adshelf.sources.store import _layout, _log_swap, merge_rows, unfinished_swaps
+def test_an_update_that_stops_before_it_is_published_is_never_seen(spark, logs, scratch):
+    from adshelf.sources.store import merge_rows
+    from adshelf.sources.versions import write_version
 
     store = f"{scratch}/store"
     run_once(spark, logs, scratch)
     batch = spark.createDataFrame([("A", "p7", 0.8, RUN, "top_ctr")], RECOMMENDATIONS)
-    staged = f"{scratch}/staged-stopped"
-    _layout(merge_rows(read_store(spark, store), batch, [RUN])).write.partitionBy("date").parquet(staged)
-    _log_swap(spark, store, staged, "started")
-    # The stopped swap: the date's old folder is gone and the new one never landed.
-    shutil.rmtree(os.path.join(store, f"date={RUN.isoformat()}"))
-    assert unfinished_swaps(spark, store) == [staged]
-    other = spark.createDataFrame([("B", "p1", 0.1, D(2024, 11, 27), "top_ctr")], RECOMMENDATIONS)
-    upsert(spark, store, other, f"{scratch}/staged-next")
-    assert rows(read_store(spark, store)) == EXPECTED | {
-        ("A", "p7", 0.8, RUN, "top_ctr"),
-        ("B", "p1", 0.1, D(2024, 11, 27), "top_ctr"),
-    }
-    assert unfinished_swaps(spark, store) == []
+    write_version(merge_rows(read_store(spark, store), batch, [RUN]), store, "date")
+    assert rows(read_store(spark, store)) == EXPECTED
+    other = ("B", "p1", 0.1, D(2024, 11, 27), "top_ctr")
+    upsert(spark, store, spark.createDataFrame([other], RECOMMENDATIONS))
+    assert rows(read_store(spark, store)) == EXPECTED | {other}
+    with pytest.raises(FileExistsError):
+        write_store(batch, store)
 
 
 def test_null_metrics_in_the_store(spark):

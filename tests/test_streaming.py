@@ -45,7 +45,7 @@ def test_running_ctr_survives_a_restart(spark, scratch):
 
     def catch_up():
         stream = running_ctr(filter_active(read_stream(spark, landing, ADS_VIEWS), active))
-        run_until_caught_up(stream, checkpoint, keyed_sink(spark, out, PRODUCT, scratch), "update")
+        run_until_caught_up(stream, checkpoint, keyed_sink(spark, out, PRODUCT), "update")
         return read_keyed(spark, out, stream.schema)
 
     first.coalesce(1).write.mode("append").parquet(landing)
@@ -97,7 +97,7 @@ def test_continuous_query_publishes_as_files_land(spark, scratch):
     ads.coalesce(1).write.parquet(landing)
     running = running_ctr(filter_active(read_stream(spark, landing, ADS_VIEWS), active))
     query = stream_jobs.start_continuous(
-        running, f"{scratch}/checkpoint", keyed_sink(spark, out, PRODUCT, scratch), "update", "1 second"
+        running, f"{scratch}/checkpoint", keyed_sink(spark, out, PRODUCT), "update", "1 second"
     )
     try:
         query.processAllAvailable()
@@ -128,10 +128,10 @@ def test_daily_run_from_running_scores_equals_the_run_from_logs(spark, scratch):
     # View scores of every advertiser: the active list is applied by the daily run.
     view_stream = running_views(read_stream(spark, f"{scratch}/landing-views", PRODUCT_VIEWS))
     run_until_caught_up(
-        ctr_stream, f"{scratch}/cp-ctr", keyed_sink(spark, f"{scratch}/ctr", PRODUCT, scratch), "update"
+        ctr_stream, f"{scratch}/cp-ctr", keyed_sink(spark, f"{scratch}/ctr", PRODUCT), "update"
     )
     run_until_caught_up(
-        view_stream, f"{scratch}/cp-views", keyed_sink(spark, f"{scratch}/views", PRODUCT, f"{scratch}/w"), "update"
+        view_stream, f"{scratch}/cp-views", keyed_sink(spark, f"{scratch}/views", PRODUCT), "update"
     )
     from_scores = daily_from_scores(
         spark,
@@ -143,3 +143,20 @@ def test_daily_run_from_running_scores_equals_the_run_from_logs(spark, scratch):
     )
     from_logs = daily_recommendations(spark, ads, views, active, write_store(recs, f"{scratch}/store-b"), run_date)
     assert diff(spark_rows(from_scores), spark_rows(from_logs)) is None
+
+
+def test_keyed_table_grows_its_buckets_and_keeps_other_keys(spark, scratch):
+    from adshelf.sources.versions import discard, published
+    from adshelf.streaming.tables import merge_by_key
+
+    path, own = f"{scratch}/keyed", []
+    for turn in range(4):
+        rows = spark.range(turn * 50, turn * 50 + 100).selectExpr("IF(id = 0, NULL, id) AS id", f"{turn} AS turn")
+        own.append(merge_by_key(spark, rows, path, ["id"], bucket_rows=20))
+    left = discard(spark, path, own, keep=1)
+    assert set(published(spark, path)[1].values()) <= set(left) and len(left) < len(own)
+    got = {r.id: r.turn for r in read_keyed(spark, path, rows.schema).collect()}
+    assert got == {i or None: min(i // 50, 3) for i in range(250)}
+    one = spark.createDataFrame([(7,)], "id long")
+    some = {r.id for r in read_keyed(spark, path, rows.schema, one).collect()}
+    assert 7 in some and len(some) < 100

@@ -65,10 +65,12 @@ def bulk_lookup(reqs: DataFrame, recs: DataFrame) -> DataFrame:
 
 
 def _history_windows(reqs: DataFrame, recs: DataFrame, days: int) -> DataFrame:
-    """(request_id, advertiser_id, date) for every stored date inside the request's window."""
+    """(request_id, advertiser_id, date) for every stored date inside the request's
+    window, for requests about advertisers that have lists at all."""
     histories = _request_day(reqs.where(F.col("endpoint") == F.lit(HISTORY))).where(
         F.col("advertiser_id").isNotNull()
     )
+    histories = histories.join(recs.select("advertiser_id"), "advertiser_id", "left_semi")
     stored_dates = recs.select("date").distinct()
     return histories.join(
         F.broadcast(stored_dates), F.col("date") >= F.date_sub(F.col("today"), days), "inner"
@@ -95,14 +97,14 @@ def unanswered_requests(reqs: DataFrame, recs: DataFrame, days: int = HISTORY_DA
     unanswered_lookups = lookups.join(lists, ["advertiser_id", "model", "today"], "left_anti").select(cols)
     latest = recs.groupBy("advertiser_id").agg(F.max("date").alias("latest"))
     histories = _request_day(reqs.where(F.col("endpoint") == F.lit(HISTORY)))
-    answered = histories.join(latest, "advertiser_id").where(
-        F.col("latest") >= F.date_sub(F.col("today"), days)
+    in_window = (histories["advertiser_id"] == latest["advertiser_id"]) & (
+        latest["latest"] >= F.date_sub(histories["today"], days)
     )
-    unanswered_histories = histories.join(answered.select("request_id"), "request_id", "left_anti").select(cols)
+    unanswered_histories = histories.join(latest, in_window, "left_anti").select(cols)
     return unanswered_lookups.unionByName(unanswered_histories)
 
 
-def request_retries(reqs: DataFrame, window_seconds: int = 5, bucket_seconds: int = 3600) -> DataFrame:
+def request_retries(reqs: DataFrame, window_seconds: int = 5, bucket_seconds: int = 60) -> DataFrame:
     """Client retries and the first request of each retry chain.
 
     Requests of one (endpoint, advertiser, model) signature, NULLs equal, are
@@ -194,25 +196,19 @@ def request_list_age(reqs: DataFrame, recs: DataFrame) -> DataFrame:
     model on or before the request day, and its age in days (both NULL when no
     list existed yet), to size how far behind the daily runs were.
 
-    An as-of lookup, written as an equi-join on (advertiser, model) with a date
-    bound against the distinct stored lists (one row per list, so a busy
-    advertiser's requests meet at most one row per stored date), followed by a
-    per-request maximum.
+    The newest list is found once per advertiser, model and day that was asked about, by
+    walking the days in order: a window over days, not over requests. The requests then
+    join it by equality.
     """
+    key = ["advertiser_id", "model", "day"]
     lookups = _request_day(reqs.where(F.col("endpoint") == F.lit(LOOKUP))).select(
         "request_id", "advertiser_id", "model", F.col("today").alias("day")
     )
-    lists = recs.select("advertiser_id", "model", F.col("date").alias("list_date")).distinct()
-    cond = (
-        (lookups["advertiser_id"] == lists["advertiser_id"])
-        & (lookups["model"] == lists["model"])
-        & (lists["list_date"] <= lookups["day"])
-    )
-    matched = lookups.join(lists, cond, "left").select(
-        lookups["request_id"], lookups["advertiser_id"], lookups["model"], "day", "list_date"
-    )
-    return (
-        matched.groupBy("request_id", "advertiser_id", "model", "day")
-        .agg(F.max("list_date").alias("newest_list"))
-        .withColumn("age_days", F.datediff("day", "newest_list").cast("long"))
+    asked = lookups.where(F.col("advertiser_id").isNotNull() & F.col("model").isNotNull()).select(*key).distinct()
+    lists = recs.select("advertiser_id", "model", F.col("date").alias("day")).distinct()
+    days = asked.withColumn("list_date", F.lit(None).cast("date")).unionByName(lists.withColumn("list_date", F.col("day")))
+    so_far = F.max("list_date").over(Window.partitionBy("advertiser_id", "model").orderBy("day"))
+    newest = days.withColumn("newest_list", so_far).where(F.col("list_date").isNull()).select(*key, "newest_list")
+    return lookups.join(newest, key, "left").select(
+        "request_id", *key, "newest_list", F.datediff("day", "newest_list").cast("long").alias("age_days")
     )

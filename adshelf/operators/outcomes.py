@@ -65,7 +65,7 @@ def lists_before(daily: DataFrame, rows: str, score: str, dates: list[dt.date],
         *[F.sum(c).over(so_far).alias(c) for c in COUNTS],
     )
     current = F.filter(
-        F.array(*[F.lit(d) for d in dates]),
+        F.array(*[F.lit(d) for d in dates]).cast("array<date>"),
         lambda d: (d > F.col("since")) & (F.col("until").isNull() | (d <= F.col("until"))),
     )
     scored = states.withColumn("ctr", F.col("clicks") / F.col("ad_rows")).select(
@@ -91,8 +91,6 @@ def backtest_models(
         logs, advertiser_ids, lambda rows: rows.groupBy(*PRODUCT, "date").agg(*[F.sum(c).alias(c) for c in COUNTS])
     ).checkpoint(eager=True)
     dates = sorted(r.date for r in daily.select("date").distinct().collect())
-    if not dates:
-        dates = [dt.date.min]  # an empty array has no date type; no row will match
 
     ctr = lists_before(daily, "ad_rows", "ctr", dates, k).withColumn("model", F.lit(TOP_CTR))
     views = lists_before(daily, "views", "views", dates, k).withColumn("model", F.lit(TOP_PRODUCT))

@@ -1,13 +1,15 @@
 """Find documents that hold passages of a benchmark, small edits included.
 
-Benchmark items are cut into segments of letters and digits. By the q-gram lemma a
-passage that differs from a segment by k edits still shares a known number of its
-q-grams, all near one diagonal. Shared q-grams are counted in overlapping bands of
-diagonals, and only bands that reach the number are aligned.
+Every 13-word passage of a benchmark item is a segment, compared by its letters and
+digits. By the q-gram lemma a passage that differs from a segment by k edits still
+shares a known number of its q-grams, all near one diagonal. Segments overlap a lot, so
+the q-grams of larger pieces are indexed; those that a text shares are counted in
+overlapping bands of diagonals, and only segments that reach their number are aligned.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,15 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.common import broadcast_if_small, stored
+from adshelf.llm.common import WORD, broadcast_if_small, stored
 from adshelf.llm.words import GOLDEN, text_batches, text_bytes
 
 Q = 8
+WORDS = 13
 SEGMENT = 100
 SHORTEST = 32
+PIECE = 2 * SEGMENT
 EDITS = 0.08
 FILTER_BITS = 22
 ITEMS_AT_ONCE = 20_000
+ALIGNED = 20_000
 
 # ASCII letters and digits, and every byte of other characters.
 TOLD_APART = np.zeros(256, bool)
@@ -51,43 +56,72 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Segments:
-    """The benchmark's segments with an index of their q-grams."""
+    """The benchmark's pieces with an index of their q-grams, and the segments in each."""
 
     items: list
-    codes: list[np.ndarray]
     holders: list[set[int]]
+    codes: np.ndarray
+    piece_begin: np.ndarray
+    first_segment: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
     edits: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
     begin: np.ndarray
-    segment: np.ndarray
+    piece: np.ndarray
     place: np.ndarray
     likely: np.ndarray
 
 
+def segments_of(words: np.ndarray) -> np.ndarray:
+    """(start, size) of an item's segments, given where its words begin and the last ends.
+
+    These are all runs of WORDS words, with SHORTEST to SEGMENT letters, and half-overlapping
+    runs of SEGMENT letters, which may hold more edits; a shorter item is one such run.
+    """
+    a, b = words[0], words[-1]
+    start = words[:-WORDS]
+    end = np.clip(words[WORDS:], start + SHORTEST, start + SEGMENT)
+    runs = np.stack([start, end - start], axis=1)[end <= b]
+    starts = np.array([*range(a, b - SEGMENT, SEGMENT // 2), max(a, b - SEGMENT)])
+    return np.unique(np.concatenate([runs, np.stack([starts, np.minimum(b - starts, SEGMENT)], axis=1)]), axis=0)
+
+
 def index_segments(items: list, texts: list[str]) -> Segments | None:
-    """Cut items into half-overlapping segments and index them; None when all are too short."""
-    owners: dict[bytes, set[int]] = {}  # items often share segments, and repetitive ones repeat theirs
-    data, bounds = letters(pa.array(texts, pa.string()))
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        starts = [*range(a, b - SEGMENT, SEGMENT // 2), max(a, b - SEGMENT)] if b - a >= SHORTEST else []
-        for s in starts:
-            owners.setdefault(data[s : min(s + SEGMENT, b)].tobytes(), set()).add(i)
+    """Cut items into half-overlapping pieces, so that each segment lies in one, and index
+    them; None when all items are too short."""
+    owners: dict[tuple[bytes, bytes], set[int]] = {}  # items often share pieces, and repetitive ones repeat theirs
+    split = [re.findall(WORD, text) for text in texts]
+    data, words = letters(pa.array([word for own in split for word in own], pa.string()))
+    last = np.cumsum([len(own) for own in split])
+    for i, own in enumerate(split):
+        begins = words[last[i] - len(own) : last[i] + 1]
+        a, b = begins[0], begins[-1]
+        if b - a < SHORTEST:
+            continue
+        segments = segments_of(begins)
+        pieces = np.arange(a, max(b - SEGMENT, a + 1), SEGMENT)
+        cuts = [*np.searchsorted(segments[:, 0], pieces), len(segments)]
+        for s, k, end in zip(pieces, cuts, cuts[1:]):
+            inside = (segments[k:end] - [s, 0]).astype(np.uint8)
+            owners.setdefault((data[s : min(s + PIECE, b)].tobytes(), inside.tobytes()), set()).add(i)
     if not owners:
         return None
-    codes = [np.frombuffer(code, np.uint8) for code in owners]
-    sizes = np.array([len(c) for c in codes])
-    edits = (sizes * EDITS).astype(int)
+    codes = [np.frombuffer(code, np.uint8) for code, _ in owners]
+    start, size = np.frombuffer(b"".join(inside for _, inside in owners), np.uint8).reshape(-1, 2).T.astype(int)
+    edits = (size * EDITS).astype(int)
     grams = [qgrams(c) for c in codes]
-    segment = np.repeat(np.arange(len(codes)), [len(g) for g in grams])
+    piece = np.repeat(np.arange(len(codes)), [len(g) for g in grams])
     place = np.concatenate([np.arange(len(g)) for g in grams])
     order = np.argsort(np.concatenate(grams), kind="stable")
     values, begin = np.unique(np.concatenate(grams)[order], return_index=True)
     likely = np.zeros(1 << FILTER_BITS, bool)
     likely[_slot(values)] = True
     return Segments(
-        items, codes, list(owners.values()), edits, sizes - Q + 1 - edits * Q, values, np.append(begin, len(order)),
-        segment[order], place[order], likely,
+        items, list(owners.values()), np.concatenate(codes), np.cumsum([0, *map(len, codes)]),
+        np.cumsum([0, *(len(inside) // 2 for _, inside in owners)]), start, size, edits, size - Q + 1 - edits * Q,
+        values, np.append(begin, len(order)), piece[order], place[order], likely,
     )
 
 
@@ -95,34 +129,47 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * GOLDEN) >> np.uint64(64 - FILTER_BITS)
 
 
+def _ranges(begin: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """``times`` consecutive numbers from each ``begin`` on, end to end."""
+    return np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
 def candidate_bands(codes: np.ndarray, bounds: np.ndarray, index: Segments) -> tuple[np.ndarray, ...]:
-    """(text, segment, first diagonal) of each band with enough shared q-grams."""
+    """(text, piece, segment, first diagonal) of each band with enough shared q-grams."""
     grams = qgrams(codes)
     at = np.flatnonzero(index.likely[_slot(grams)])
     found = np.minimum(np.searchsorted(index.grams, grams[at]), len(index.grams) - 1)
     same = index.grams[found] == grams[at]
     at, found = at[same], found[same]
-    # Most chance hits stand alone; a passage has the least number needed close together.
-    least, most = int(index.needed.min()), int(index.edits.max())
-    dense = np.flatnonzero(at[least - 1 :] - at[: max(len(at) - least + 1, 0)] <= SEGMENT + most)
-    edge = np.bincount(dense, minlength=len(at) + 1) - np.bincount(dense + least, minlength=len(at) + 1)[: len(at) + 1]
-    close = np.cumsum(edge)[: len(at)] > 0
-    at, found = at[close], found[close]
 
+    width = 2 * int(index.edits.max()) + 1
+    apart = PIECE + 2 * width  # texts are moved apart, so that no band reaches into two
+    moved = bounds + apart * np.arange(1, len(bounds) + 1)
+    at = at + apart * (np.searchsorted(bounds, at, side="right"))
     times = index.begin[found + 1] - index.begin[found]
-    posting = np.repeat(index.begin[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    at = np.repeat(at, times)
-    text = np.searchsorted(bounds, at, side="right") - 1
-    width = 2 * most + 1
-    band = (at - index.place[posting] + SEGMENT) // width
-    band = np.concatenate([band, band - 1])  # each band is two widths wide and starts one after the last
-    keys = np.stack([np.tile(text, 2), np.tile(index.segment[posting], 2), band])
-    order = np.lexsort(keys[::-1])
-    keys = keys[:, order]
-    fresh = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)))[: keys.shape[1]])
-    enough = np.diff(fresh, append=keys.shape[1]) >= index.needed[keys[1, fresh]]
-    text, segment, band = keys[:, fresh[enough]]
-    return text, segment, band * width - SEGMENT
+    posting = _ranges(index.begin[found], times)
+    place = index.place[posting]
+    band = (np.repeat(at, times) - place) // width
+    bands = int(moved[-1]) // width + 1
+    keys = (index.piece[posting] * bands + band) * 256 + place
+    keys = np.sort(np.concatenate([keys, keys - 256]))  # each band is two widths wide and starts one after the last
+    group = keys >> 8
+    least = int(index.needed.min())
+    fresh = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))[: len(group)])
+    times = np.diff(fresh, append=len(group))
+    fresh, times = fresh[times >= least], times[times >= least]
+    keys, group = keys[_ranges(fresh, times)], group[fresh]
+
+    piece, band = group // bands, group % bands
+    times = index.first_segment[piece + 1] - index.first_segment[piece]
+    segment = _ranges(index.first_segment[piece], times)
+    group, piece, band = np.repeat(group, times), np.repeat(piece, times), np.repeat(band, times)
+    first = group * 256 + index.start[segment]
+    shared = np.searchsorted(keys, first + index.size[segment] - Q + 1) - np.searchsorted(keys, first)
+    enough = shared >= index.needed[segment]
+    piece, segment, diagonal = piece[enough], segment[enough], band[enough] * width
+    text = np.searchsorted(moved - apart, diagonal, side="right") - 1
+    return text, piece, segment, diagonal - apart * (text + 1)
 
 
 def banded_edits(pattern: np.ndarray, passage: np.ndarray) -> np.ndarray:
@@ -142,20 +189,21 @@ def banded_edits(pattern: np.ndarray, passage: np.ndarray) -> np.ndarray:
 def leaks_in(texts: pa.Array, index: Segments) -> list[tuple[int, int, int]]:
     """(text, item, edits) of every benchmark item of which a segment stands in a text."""
     codes, bounds = letters(texts)
-    text, segment, diagonal = candidate_bands(codes, bounds, index)
+    text, piece, segment, diagonal = candidate_bands(codes, bounds, index)
     found: dict[tuple[int, int], int] = {}
     band = 2 * (2 * int(index.edits.max()) + 1)
-    sizes = np.array([len(index.codes[s]) for s in segment], int)
-    for size in np.unique(sizes):
-        of = np.flatnonzero(sizes == size)
-        place = diagonal[of, None] + np.arange(size + band)
-        inside = (place >= bounds[text[of], None]) & (place < bounds[text[of] + 1, None])
-        passage = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0)
-        edits = banded_edits(np.stack([index.codes[s] for s in segment[of]]), passage)
-        for t, s, e in zip(text[of], segment[of], edits):
-            if e <= index.edits[s]:
-                for i in index.holders[s]:
-                    found[int(t), i] = min(int(e), found.get((int(t), i), int(e)))
+    begin = index.piece_begin[piece] + index.start[segment]
+    for size in np.unique(index.size[segment]):
+        every = np.flatnonzero(index.size[segment] == size)
+        for of in np.split(every, range(ALIGNED, len(every), ALIGNED)):
+            place = (diagonal + index.start[segment])[of, None] + np.arange(size + band)
+            inside = (place >= bounds[text[of], None]) & (place < bounds[text[of] + 1, None])
+            passage = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0)
+            edits = banded_edits(index.codes[begin[of, None] + np.arange(size)], passage)
+            for k in np.flatnonzero(edits <= index.edits[segment[of]]):
+                t, e = int(text[of[k]]), int(edits[k])
+                for i in index.holders[piece[of[k]]]:
+                    found[t, i] = min(e, found.get((t, i), e))
     return [(t, i, e) for (t, i), e in found.items()]
 
 
@@ -165,10 +213,11 @@ def find_leaks(
     """``doc`` (the document's other columns), ``item`` and ``edits`` for every benchmark
     item of which a document holds a passage.
 
-    A passage counts when it equals a segment of the item (100 letters and digits, or
-    the whole item if shorter) but for 8 edits in 100; case, white space and punctuation
-    don't matter. Items of fewer than 32 letters and digits prove nothing and are never
-    found. NULL texts hold nothing; repeated rows are reported each.
+    A passage counts when it equals 13 consecutive words of the item (or 100 letters and
+    digits, or the whole item, where those are shorter) but for 8 edits in 100; case, white
+    space and punctuation don't matter. Fewer than 32 letters and digits prove nothing and
+    are never found. ``edits`` is that of the closest passage. NULL texts hold nothing;
+    repeated rows are reported each.
 
     The benchmark is searched in blocks of a fixed number of items, one pass over the
     documents each, so what a task holds doesn't grow with the benchmark.

@@ -147,13 +147,23 @@ def test_near_duplicate_groups(spark):
 def test_leaks_found_in_spite_of_edits(spark):
     item = prose(9, 40)
     edited = item.replace(item[60:62], "zz", 1).upper().replace(" ", ",\n")
-    rows = [(1, f"{prose(1, 50)} {item} {prose(2, 50)}"), (2, prose(3, 90)), (3, f"{edited} tail"), (4, item[:90])]
+    part = " ".join(item.split()[:6])
+    rows = [(1, f"{prose(1, 50)} {item} {prose(2, 50)}"), (2, prose(3, 90)), (3, f"{edited} tail"), (4, part), (5, item[:90])]
     benchmark = spark.createDataFrame([(5, item), (6, "short"), (7, None)], "item_id long, text string")
     found = {(r.doc.doc_id, r.item) for r in find_leaks(table(spark, rows), benchmark).collect()}
-    assert found == {(1, 5), (3, 5)}
+    assert found == {(1, 5), (3, 5), (5, 5)}
     assert sorted(r.doc_id for r in drop_leaked(table(spark, rows), benchmark).collect()) == [2, 4]
 
 
+def test_every_13_words_of_a_long_item_are_found(spark):
+    words = prose(9, 120).split()
+    rows = [(i, f"{prose(i + 10, 30)} {' '.join(words[i : i + 13])} {prose(i + 200, 30)}") for i in range(108)]
+    rows += [(i + 500, r[1].replace(words[i + 6], words[i + 6][:-1] + "zz")) for i, r in enumerate(rows)]
+    benchmark = spark.createDataFrame([(5, " ".join(words)), (6, prose(8, 120))], "item_id long, text string")
+    found = {(r.doc.doc_id, r.item) for r in find_leaks(table(spark, rows), benchmark).collect()}
+    assert found == {(i, 5) for i, _ in rows}
+
+
 def test_language_of_held_out_documents(spark):
     docs = read_corpus(spark, data_dir("sf0.01"))
     model = train(docs.filter("doc_id % 3 <> 1"))

@@ -1,6 +1,6 @@
 """Pack documents into training sequences together with documents on the same subject.
 
-Documents are dealt to shards. Each shard has a BM25 index of its own, and every
+Documents are dealt to shards by subject. Each shard has a BM25 index of its own, and every
 sequence starts with a document and is filled with the unused documents that match its
 most telling words best.
 """
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.llm.common import whole_text
+from adshelf.llm.subjects import deal_by_subject
 from adshelf.llm.tokens import word_tokenizer
 from adshelf.llm.words import text_batches
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 QUERY_TERMS = 8
 FEW = 64
 K1, B = 1.2, 0.75
@@ -117,12 +118,10 @@ def pack_documents(
     document, its ``ids`` (little-endian 32-bit numbers), ``doc_tokens`` of the whole
     document, and its ``sequence_id`` and ``offset`` there. Every id lies in one piece.
 
-    Shards hold about 8 MB of text, dealt by a hash of key and text: copies of one text
-    and documents of one source spread over all shards. Rows with equal or NULL keys
-    are packed like any others.
+    Shards hold about 16 MB of text at most and are dealt by subject, so that documents
+    find related ones at any corpus size. Copies of one text count as related: remove them
+    first. Rows with equal or NULL keys are packed like any others.
     """
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_shards = max(1, -(-total // SHARD_BYTES))
     kind = docs.schema[key].dataType.simpleString()
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -156,8 +155,7 @@ def pack_documents(
 
     mixed = F.xxhash64(key, text)
     rows = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"), mixed.alias("order"))
-    shards = rows.withColumn("shard", F.pmod("order", F.lit(n_shards))).groupBy("shard")
-    packed = shards.applyInArrow(
+    packed = deal_by_subject(rows, SHARD_BYTES).groupBy("shard").applyInArrow(
         pack, f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
     return packed.withColumnRenamed("key", key)

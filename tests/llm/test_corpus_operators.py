@@ -186,6 +186,19 @@ def test_packing_keeps_every_id_once(spark):
     assert sorted(filled.values())[1:] == [256] * (len(filled) - 1)
 
 
+def test_sequences_stay_on_one_subject_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("adshelf.llm.packing.SHARD_BYTES", 20_000)
+    common, draw = prose(1000, 100).split(), random.Random(4)
+    subjects = [prose(k, 60).split() for k in range(20)]
+    texts = [" ".join(draw.choices(common, k=40) + draw.choices(subjects[i % 20], k=40)) for i in range(1000)]
+    pieces = pack_documents(table(spark, list(enumerate(texts))), VOCABULARY, size=1024).collect()
+    assert len({r.sequence_id >> 32 for r in pieces}) >= 20
+    held = {}
+    for r in pieces:
+        held.setdefault(r.sequence_id, Counter())[r.doc_id % 20] += r.length
+    assert sum(max(c.values()) for c in held.values()) > 0.7 * sum(r.length for r in pieces)
+
+
 def test_word_tokenizer_equals_whole_texts():
     draw = random.Random(3)
     texts = ["".join(draw.choices(" \n\tab1'.é\x1c,s", k=draw.randint(0, 12))) for _ in range(5000)]

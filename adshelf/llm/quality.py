@@ -20,7 +20,7 @@ GRAM = 5
 
 # Shares judged against the group, each with the least distance above the upper
 # quartile that counts as unusual (groups of near-equal texts have no spread).
-SLACK = {"symbol_share": 0.05, "repeat_share": 0.2, "dup_line_share": 0.5, "upper_share": 0.3}
+SLACK = {"symbol_share": 0.05, "repeat_share": 0.05, "dup_line_share": 0.5, "upper_share": 0.3}
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:

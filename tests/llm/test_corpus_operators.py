@@ -98,6 +98,15 @@ def test_quality_counts_and_group_limits(spark):
     assert {r.doc_id for r in rows if not r.kept} == {30, 31, 32}
 
 
+def test_repeats_unusual_for_their_group_are_rejected(spark):
+    some = [f"{prose(i, 27)} {prose(i + 500, 5)} {prose(i + 600, 3)} {prose(i + 500, 5)} {prose(i + 700, 20)}" for i in range(30)]
+    rows = [(i, prose(i, 60), "en", "s") for i in range(30)] + [(99, some[0], "en", "s")]
+    rows += [(i + 100, t, "en", "t") for i, t in enumerate(some)]
+    got = {r.doc_id: r for r in quality_rules(table(spark, rows), carry=["doc_id"]).collect()}
+    assert 0.15 < got[99].repeat_share < 0.2
+    assert {i for i, r in got.items() if not r.kept} == {99}
+
+
 def test_site_lines_go_and_others_stay(spark):
     rows = [(i, f"{prose(i, 5)}\nMenu \n\n{prose(i + 100, 5)}", None, "a") for i in range(20)] + [(99, "Menu\nb", None, "b")]
     got = {r.doc_id: r.text for r in drop_site_lines(table(spark, rows)).collect()}

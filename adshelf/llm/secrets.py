@@ -85,6 +85,18 @@ def _of_kind(spans: str, kind: str) -> Column:
     )
 
 
+def _starts_before(parts: str, spans: str) -> Column:
+    """How many of ``spans`` start before each part's start and end, in turn."""
+    bounds = F.flatten(F.transform(parts, lambda p: F.array(p["start"], p["end"])))
+    marks = F.transform(bounds, lambda at: F.struct(at.alias("at"), F.lit(0).alias("span")))
+    starts = F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("span")))
+    placed = F.transform(
+        F.sort_array(F.concat(marks, starts)), lambda x, i: F.struct(x["span"].alias("span"), i.alias("i"))
+    )
+    counts = F.transform(F.filter(placed, lambda x: x["span"] == 0), lambda x, k: x["i"] - k)
+    return F.when((F.size(spans) > 0) & (F.size(parts) > 0), counts)
+
+
 def scan_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataFrame:
     """Add the secrets found in each whole text.
 
@@ -93,7 +105,9 @@ def scan_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataF
     one of these names is replaced. A part's scope reaches ``reach`` characters to
     either side. Parts never overlap and have at least SHORTEST_PART characters, so
     only a fixed number of neighbours in text order can lie in a scope, and comparing
-    with those is the complete interval join. NULL and empty texts have no secrets;
+    with those is the complete interval join. A strong match that a part hides, such as
+    a token in a URL, counts for linking too, but only a URL is linked by what stands
+    in itself. NULL and empty texts have no secrets;
     rows are scanned one by one, so repeated rows and NULL keys change nothing.
     """
     added = ["n_assign", "n_access", "n_hex", "base_spans", "spans"]
@@ -123,6 +137,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataF
             "parts", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), role(s["match"]).alias("kind"))
         ),
     )
+    for kind in ("assign", "access", "hex"):
+        rows = rows.withColumn(f"{kind}_before", _starts_before("parts", kind))
     near = reach // SHORTEST_PART + 1
 
     def linked(part: Column, i: Column) -> Column:
@@ -136,7 +152,18 @@ def scan_secrets(docs: DataFrame, text: str = "text", reach: int = 200) -> DataF
                 & (p["end"] >= part["start"] - reach),
             )
 
-        identifier, secret = close("identifier", "access"), close("assign", "hex", "secret")
+        def strong(kind: str) -> Column:
+            """Matches of one kind don't overlap, so the next on either side are the closest."""
+            first, last = F.get(f"{kind}_before", 2 * i), F.get(f"{kind}_before", 2 * i + 1)
+            return F.coalesce(
+                (F.get(kind, first - 1)["end"] >= part["start"] - reach)
+                | (F.get(kind, last)["start"] <= part["end"] + reach)
+                | ((part["kind"] == "endpoint") & (last > first)),
+                F.lit(False),
+            )
+
+        identifier = close("identifier", "access") | strong("access")
+        secret = close("assign", "hex", "secret") | strong("assign") | strong("hex")
         return (
             F.when(part["kind"] == "identifier", secret)
             .when(part["kind"] == "secret", identifier | close("endpoint"))

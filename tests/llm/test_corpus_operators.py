@@ -87,6 +87,17 @@ def test_secret_spans(spark):
     assert got[2].spans == got[3].spans == ""
 
 
+def test_secrets_inside_urls_link_their_neighbours(spark):
+    url = "https://db.example.com/?token=Abcd1234efgh"
+    texts = [f"login=alice {url}", f"{url} login=alice", url, f"login=alice {'x ' * 150}{url}", "account=" + "0a" * 16]
+    got = {r.doc_id: r.spans for r in scan_secrets(table(spark, list(enumerate(texts)))).collect()}
+    assert got[0] == "identifier:0:11,endpoint:12:54,assign:36:54"
+    assert got[1] == "endpoint:0:42,assign:24:42,identifier:43:54"
+    assert got[2] == "assign:24:42"
+    assert got[3] == "assign:336:354"
+    assert got[4] == "hex:8:40"
+
+
 def test_quality_counts_and_group_limits(spark):
     texts = [prose(i, 40) for i in range(30)] + ["a b c d e " * 5, "x", prose(50, 30).replace(" ", " $## ")]
     rows = quality_rules(table(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]), carry=["doc_id"]).collect()

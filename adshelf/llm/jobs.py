@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adshelf.llm.common import read_corpus
+from adshelf.llm.common import broadcast_if_small, read_corpus, stored
+from adshelf.llm.embedding_links import link_embeddings
+from adshelf.llm.filter_audit import audit_filters, text_failures
 from adshelf.llm.language import detect_language, train
 from adshelf.llm.leaks import find_leaks
 from adshelf.llm.lines import drop_site_lines
@@ -17,6 +19,8 @@ from adshelf.llm.quality import quality_rules
 from adshelf.llm.repeats import drop_repeated_passages
 from adshelf.llm.secrets import scan_secrets
 from adshelf.llm.shards import balanced_shards
+from adshelf.llm.vectors import usable
+from adshelf.llm.whitening import fit_whitening, identity_error, whiten
 
 N_SHARDS = 40
 
@@ -82,3 +86,47 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in, and
+    how many documents labelled as good or toxic go with it (by any of their labels)."""
+    judged = text_failures(read_corpus(spark, tables_dir))
+    labels = read_corpus(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("of"))
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    labels = stored(labels.filter("good OR toxic"), "labels")
+    judged = judged.join(broadcast_if_small(labels), F.col("doc_id") == F.col("of"), "left")
+    letters = {"short": "A", "repetitive": "B", "shouting": "C", "symbols": "D", "copied": "E"}
+    return audit_filters(judged, letters, "source", ["good", "toxic"])
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight components of most variance of every usable embedding, one per row.
+
+    Entries are cut to whole numbers of 1/1024 first, so that sums and deviations are exact.
+    A deviation beyond 64 bits is NULL.
+    """
+    rows = read_corpus(spark, tables_dir, "embeddings").filter(usable("embedding"))
+    entry = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    rows = rows.select("vec_id", entry.alias("x"))
+    fit = fit_whitening(rows, "x", 8)
+    whitened = stored(whiten(rows, "x", fit), "whitened")
+    apart = F.zip_with("x", F.lit(fit.sums.tolist()), lambda x, total: x * fit.n - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.lit((fit.values / (fit.total or 1)).tolist())
+    return whitened.select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def embedding_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links of every embedding to those of its label with a cosine of 0.93 or more."""
+    return link_embeddings(read_corpus(spark, tables_dir, "embeddings"))

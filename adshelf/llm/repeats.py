@@ -21,21 +21,21 @@ from adshelf.llm.words import GOLDEN, mix, row_of, runs, text_batches, word_hash
 PLANES = 2
 SEGMENT_BITS = 16
 BUFFERED = 4_000_000
+MULTIPLIERS = np.array([[GOLDEN], [0xD1342543DE82EF95]], np.uint64)
 
 
-def _grams(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every window: its row, its place there, its anchor, and hashes of its words.
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, and for every window: its first word there, its row, its
+    place in the row's text, and its anchor.
 
     A window of w words holds several shorter runs of w // 2 + 1 words. The anchor is
     the smallest of their hashes: equal windows have equal anchors, and neighbours
     mostly share theirs, so counting anchors takes a fraction of the work and still
-    never counts a window too low. The window's first and last run cover all its
-    words, and their two hashes stand for it (80 bits of them are compared).
+    never counts a window too low.
     """
     hashes, first = word_hashes(texts)
     short = window // 2 + 1
-    grams = runs(hashes, short)
-    lowest, size, span = grams, 1, window - short + 1
+    lowest, size, span = runs(hashes, short), 1, window - short + 1
     while size < span:
         step = min(size, span - size)
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
@@ -43,7 +43,16 @@ def _grams(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     rows = row_of(first)
     whole = np.flatnonzero(rows[: len(lowest)] == rows[window - 1 :]) if len(lowest) else np.empty(0, np.int64)
     row = rows[whole]
-    return row, whole - first[row], lowest[whole], np.stack([grams[whole], grams[whole + window - short]])
+    return hashes, whole, row, whole - first[row], lowest[whole]
+
+
+def _told_apart(hashes: np.ndarray, begins: np.ndarray, window: int) -> np.ndarray:
+    """128 bits that stand for all words of each window, as two numbers. Windows that differ
+    in one word always differ here."""
+    both = np.zeros((2, len(begins)), np.uint64)
+    for k in range(window):
+        both = both * MULTIPLIERS + hashes[begins + k]
+    return mix(both).view(np.int64)
 
 
 def _new_anchor(row: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -79,7 +88,7 @@ def repeated_cells(docs: DataFrame, text: str, window: int, bits: int) -> np.nda
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in text_batches(batches, "text"):
-            row, _, anchor, _ = _grams(batch.column("text"), window)
+            _, _, row, _, anchor = _windows(batch.column("text"), window)
             held.append(anchor[_new_anchor(row, anchor)])
             n += len(held[-1])
             if n >= BUFFERED:
@@ -119,14 +128,15 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: in
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
-            row, place, anchor, words = _grams(batch.column("text"), window)
+            hashes, begins, row, place, anchor = _windows(batch.column("text"), window)
             fresh = _new_anchor(row, anchor)
             keep = np.flatnonzero(may_repeat(anchor[fresh])[np.cumsum(fresh) - 1]) if len(row) else row
             rows = pa.array(row[keep])
+            a, b = _told_apart(hashes, begins[keep], window)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(words[0][keep].view(np.int64)),
-                    pa.array((words[1][keep] >> np.uint64(48)).astype(np.uint16).view(np.int16)),
+                    pa.array(a),
+                    pa.array(b),
                     batch.column("key").take(rows),
                     batch.column("row").take(rows),
                     pa.array(place[keep].astype(np.int32)),
@@ -136,12 +146,13 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: in
 
     rows = docs.select(F.col(key).alias("key"), _row_key(key, text).alias("row"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
-    found = rows.mapInArrow(candidates, f"a long, b short, key {kind}, row long, start int")
-    # The smallest key is combined in every task first, so a passage that a third of
-    # all documents share is no burden; adaptive execution splits its side of the join.
+    found = rows.mapInArrow(candidates, f"a long, b long, key {kind}, row long, start int")
+    # The smallest key is combined in every task first. It is written before it is joined, so
+    # that a passage on a third of all documents is no burden: few shared windows are
+    # broadcast, and in a join of many, adaptive execution can split the passage's rows.
     groups = found.groupBy("a", "b").agg(F.min("key").alias("earliest"), F.count("*").alias("n"))
-    shared = groups.filter("n > 1").drop("n")
-    later = found.join(shared, ["a", "b"]).filter(F.col("key") > F.col("earliest"))
+    shared = stored(groups.filter("n > 1").drop("n"), "shared-windows")
+    later = found.join(broadcast_if_small(shared), ["a", "b"]).filter(F.col("key") > F.col("earliest"))
     return later.groupBy("row").agg(F.collect_list("start").alias("starts"))
 
 

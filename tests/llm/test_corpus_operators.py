@@ -139,6 +139,11 @@ def test_repeated_passages_equal_the_plain_version(spark):
         assert got[i] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_distinct_texts_with_the_same_first_words_lose_nothing(spark):
+    texts = spark.range(30_000).selectExpr("id AS doc_id", "concat('a b c d e f g h i j k l m', id) AS text")
+    assert drop_repeated_passages(texts, sketch_bits=20).filter("n_removed > 0").count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(1)
     a, b = draw.integers(1, 9, 200), draw.integers(1, 9, 200)

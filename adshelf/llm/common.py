@@ -38,6 +38,14 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
+def without(docs: DataFrame, value: Column, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``value`` stands in ``gone``, a stored table of one
+    column. Neither table's column names matter; rows with a NULL value stay."""
+    rows = docs.select(F.struct("*").alias("doc"), value.alias("value"))
+    gone = broadcast_if_small(gone.toDF("gone"))
+    return rows.join(gone, F.col("value") == F.col("gone"), "left_anti").select("doc.*")
+
+
 def broadcast_if_small(df: DataFrame, most: int = 2_000_000) -> DataFrame:
     """``df`` with a broadcast hint if it has ``most`` narrow rows at most; beyond that
     the planner joins by shuffling. Give it a stored table, which is counted quickly."""

@@ -8,6 +8,7 @@ compounds still count.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -16,7 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Python counts characters such as "²" and "½" as part of a word, but they are no letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 LONGEST_GRAM = 4
 CACHED_WORDS = 500_000
 CHARS_AT_ONCE = 1 << 20
@@ -25,12 +28,12 @@ CHARS_AT_ONCE = 1 << 20
 def word_counts(docs: DataFrame, language: str, text: str, key: str, docs_each: int, words_each: int) -> DataFrame:
     """The ``words_each`` most frequent words of each language with their counts, from
     about ``docs_each`` documents of it, chosen by a hash of ``key``."""
-    labelled = docs.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
-    sizes = labelled.groupBy(F.col(language).alias("language")).agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(F.broadcast(sizes), F.col(language) == F.col("language"))
-    sample = sample.filter(draw * F.col("n") < docs_each)
-    words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
+    labelled = docs.select(F.col(language).alias("language"), F.col(text).alias("text"), draw.alias("draw"))
+    labelled = labelled.filter("language IS NOT NULL AND text IS NOT NULL")
+    sizes = labelled.groupBy("language").agg(F.count("*").alias("n"))
+    sample = labelled.join(F.broadcast(sizes), "language").filter(F.col("draw") * F.col("n") < docs_each)
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
     counts = sample.select("language", words).groupBy("language", "word").agg(F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
     return counts.withColumn("rank", rank).filter(F.col("rank") <= words_each).drop("rank")

@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.common import WORD, broadcast_if_small, stored
-from adshelf.llm.words import GOLDEN, text_batches, text_bytes
+from adshelf.llm.common import WORD, stored, without
+from adshelf.llm.words import GOLDEN, row_of, runs, text_batches, text_bytes, word_hashes
 
 Q = 8
 WORDS = 13
+FEWEST_WORDS = 5
 SEGMENT = 100
 SHORTEST = 32
 PIECE = 2 * SEGMENT
@@ -58,7 +59,6 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
 class Segments:
     """The benchmark's pieces with an index of their q-grams, and the segments in each."""
 
-    items: list
     holders: list[set[int]]
     codes: np.ndarray
     piece_begin: np.ndarray
@@ -88,7 +88,7 @@ def segments_of(words: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([runs, np.stack([starts, np.minimum(b - starts, SEGMENT)], axis=1)]), axis=0)
 
 
-def index_segments(items: list, texts: list[str]) -> Segments | None:
+def index_segments(texts: list[str]) -> Segments | None:
     """Cut items into half-overlapping pieces, so that each segment lies in one, and index
     them; None when all items are too short."""
     owners: dict[tuple[bytes, bytes], set[int]] = {}  # items often share pieces, and repetitive ones repeat theirs
@@ -119,12 +119,54 @@ def index_segments(items: list, texts: list[str]) -> Segments | None:
     likely = np.zeros(1 << FILTER_BITS, bool)
     likely[_slot(values)] = True
     return Segments(
-        items, list(owners.values()), np.concatenate(codes), np.cumsum([0, *map(len, codes)]),
+        list(owners.values()), np.concatenate(codes), np.cumsum([0, *map(len, codes)]),
         np.cumsum([0, *(len(inside) // 2 for _, inside in owners)]), start, size, edits, size - Q + 1 - edits * Q,
         values, np.append(begin, len(order)), piece[order], place[order], likely,
     )
 
 
+def spoken_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words without case and punctuation, and each text's first word."""
+    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^a-z0-9\x{80}-\x{10FFFF}]+", " "))
+
+
+@dataclass
+class ShortItems:
+    """Items too short for segments: for each number of words, the hashes of such items in
+    order and their indices."""
+
+    by_words: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def found_in(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """(text, item, 0) of every item whose words stand in a text in sequence."""
+        if not self.by_words:
+            return
+        hashes, first = spoken_words(texts)
+        rows = row_of(first)
+        for n, (known, items) in self.by_words.items():
+            whole = runs(hashes, n)
+            begin, end = np.searchsorted(known, whole), np.searchsorted(known, whole, side="right")
+            hit = np.flatnonzero((begin < end) & (rows[: len(whole)] == rows[n - 1 :][: len(whole)]))
+            for i in hit:
+                yield from ((int(rows[i]), int(item), 0) for item in items[begin[i] : end[i]])
+
+
+def index_short_items(texts: list[str]) -> ShortItems:
+    """The items of FEWEST_WORDS words or more that have under SHORTEST letters and digits."""
+    held = pa.array(texts, pa.string())
+    n_letters = np.diff(letters(held)[1])
+    hashes, first = spoken_words(held)
+    n_words = np.diff(first)
+    short = (n_letters < SHORTEST) & (n_words >= FEWEST_WORDS)
+    found = {}
+    for n in np.unique(n_words[short]):
+        items = np.flatnonzero(short & (n_words == n))
+        whole = runs(hashes, n)[first[items]]
+        order = np.argsort(whole, kind="stable")
+        found[int(n)] = whole[order], items[order]
+    return ShortItems(found)
+
+
 def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * GOLDEN) >> np.uint64(64 - FILTER_BITS)
 
@@ -215,9 +257,10 @@ def find_leaks(
 
     A passage counts when it equals 13 consecutive words of the item (or 100 letters and
     digits, or the whole item, where those are shorter) but for 8 edits in 100; case, white
-    space and punctuation don't matter. Fewer than 32 letters and digits prove nothing and
-    are never found. ``edits`` is that of the closest passage. NULL texts hold nothing;
-    repeated rows are reported each.
+    space and punctuation don't matter. An item of under 32 letters and digits counts where
+    all its words stand in sequence without an edit, if it has 5 words or more; fewer prove
+    nothing and are never found. ``edits`` is that of the closest passage. NULL texts hold
+    nothing; repeated rows are reported each.
 
     The benchmark is searched in blocks of a fixed number of items, one pass over the
     documents each, so what a task holds doesn't grow with the benchmark.
@@ -231,21 +274,24 @@ def find_leaks(
     found = spark.createDataFrame([], schema)
     for k in range(n_blocks):
         block = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == k).collect()
-        index = index_segments([r["item"] for r in block], [r["text"] for r in block])
-        if index is None:
+        names, texts = [r["item"] for r in block], [r["text"] for r in block]
+        index, short = index_segments(texts), index_short_items(texts)
+        if index is None and not short.by_words:
             continue
-        shared = spark.sparkContext.broadcast(index)
+        shared = spark.sparkContext.broadcast((names, index, short))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            names, index, short = shared.value
             for batch in text_batches(batches, "text"):
-                hits = leaks_in(batch.column("text"), shared.value)
+                hits = leaks_in(batch.column("text"), index) if index else []
+                hits += set(short.found_in(batch.column("text")))
                 if hits:
                     text, at, edits = zip(*hits)
-                    held = pa.array([shared.value.items[i] for i in at], item_type)
+                    held = pa.array([names[i] for i in at], item_type)
                     docs_hit = batch.column("doc").take(pa.array(text))
                     yield pa.RecordBatch.from_arrays([docs_hit, held, pa.array(edits, pa.int32())], ["doc", "item", "edits"])
 
-        item_type = pa.array([r["item"] for r in block]).type
+        item_type = pa.array(names).type
         found = found.union(rows.mapInArrow(search, schema))
     return found
 
@@ -253,6 +299,5 @@ def find_leaks(
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage (see ``find_leaks``)."""
     row = F.xxhash64(key, text)
-    found = find_leaks(docs.select(row.alias("row"), text), benchmark, text)
-    leaked = stored(found.select(F.col("doc.row").alias("leaked_row")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaked), row == F.col("leaked_row"), "left_anti")
+    found = find_leaks(docs.select(row.alias("row"), F.col(text).alias("text")), benchmark)
+    return without(docs, row, stored(found.select("doc.row").distinct(), "leaks"))

@@ -14,9 +14,10 @@ from adshelf.llm.common import WORD, stored
 
 
 def _key(line: Column) -> Column:
-    """128 bits that stand for a line, ignoring white space at its ends."""
+    """A number that stands for a line, ignoring white space at its ends. Spark finds equal
+    numbers in long arrays by hashing, but compares structs one by one."""
     bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    return F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(F.lit(1), bare).alias("b"))
+    return F.xxhash64(bare)
 
 
 def site_boilerplate(docs: DataFrame, site: str, text: str, ratio: float, min_pages: int) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.common import broadcast_if_small, stored
+from adshelf.llm.common import broadcast_if_small, stored, without
 from adshelf.llm.components import components
 from adshelf.llm.words import GOLDEN, mix, row_of, runs, text_batches, word_hashes
 
@@ -264,5 +264,4 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     go together.
     """
     groups = near_duplicate_groups(docs, key, text, similarity).filter(F.col("group") != F.col(key))
-    copies = stored(groups.select(F.col(key).alias("copy")), "near-copies")
-    return docs.join(broadcast_if_small(copies), F.col(key) == F.col("copy"), "left_anti")
+    return without(docs, F.col(key), stored(groups.select(key), "near-copies"))

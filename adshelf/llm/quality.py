@@ -114,7 +114,7 @@ def quality_rules(
     """Measure every document and judge it against its language and source.
 
     Returns the columns in ``carry`` (all of ``docs`` when None) followed by the
-    measures and ``kept``; a carried column with a measure's name is replaced. Rows
+    counts, ``base_failed``, ``kept`` and the shares that were judged; a carried column with a measure's name is replaced. Rows
     are judged one by one, so repeated rows get equal verdicts. A NULL text counts as
     empty, which is too short to keep. NULL languages or sources form groups of their
     own. An empty table gives an empty result.
@@ -136,9 +136,10 @@ def quality_rules(
     )
     usual = reduce(lambda a, b: a & b, [F.col("measures")[s] <= F.col("limits")[s] for s in SLACK])
     judged = measured.join(limits, same_group, "left").withColumn("kept", ~F.col("measures.base_failed") & usual)
-    names = [f.name for f in measured.schema["measures"].dataType]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(
-        *[F.col("doc")[c].alias(c) for c in carry if c not in [*names, "kept"]],
-        *[F.col("measures")[n].alias(n) for n in names],
+        *[F.col("doc")[c].alias(c) for c in carry if c not in [*counts, "kept", *SLACK]],
+        *[F.col("measures")[n].alias(n) for n in counts],
         "kept",
+        *[F.col("measures")[n].alias(n) for n in SLACK],
     )

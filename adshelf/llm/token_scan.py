@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adshelf.llm.common import broadcast_if_small, stored
+
 BLOCK_TOKENS = 4 << 20
 
 
@@ -47,15 +49,18 @@ def count_document_tokens(spark: SparkSession, folder: str, end: int, dtype: str
     found = blocks.repartition(n_tasks, "path", "at").mapInArrow(
         search, "path string, size long, at long, ends array<long>"
     )
+    found = stored(found, "document-ends")
+    # The scan goes over one short row a block; the ends themselves stay where they are.
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    joined = found.select(
-        "path",
-        "size",
-        (F.col("at") + BLOCK_TOKENS >= F.col("size")).alias("is_last"),
-        "ends",
-        F.coalesce(F.max(F.get("ends", F.size("ends") - 1)).over(before) + 1, F.lit(0)).alias("open_since"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("docs_before"),
+    blocks = found.select("path", "at", F.array_max("ends").alias("last"), F.size("ends").alias("n")).select(
+        F.col("path").alias("of_path"),
+        F.col("at").alias("of_at"),
+        F.coalesce(F.max("last").over(before) + 1, F.lit(0)).alias("open_since"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("docs_before"),
     )
+    same = (F.col("path") == F.col("of_path")) & (F.col("at") == F.col("of_at"))
+    joined = found.join(broadcast_if_small(stored(blocks, "blocks")), same)
+    joined = joined.withColumn("is_last", F.col("at") + BLOCK_TOKENS >= F.col("size"))
     # The file's end closes an unfinished document.
     last_end = F.coalesce(F.get("ends", F.size("ends") - 1) + 1, F.col("open_since"))
     unfinished = F.col("is_last") & (last_end < F.col("size"))

@@ -18,12 +18,18 @@ CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
-    """Encodes lists of texts; ids are those of the vocabulary file ``path``."""
+    """Encodes lists of texts; ids are those of the vocabulary file ``path``.
 
-    def __init__(self, path: str):
+    The name of a special token in a text gives its id, or with ``names_are_text`` the ids
+    of its letters.
+    """
+
+    def __init__(self, path: str, names_are_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
+        self.tokenizer.encode_special_tokens = names_are_text
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.names = [] if names_are_text else special
         space = self.tokenizer.id_to_token(self.tokenizer.encode(" ", add_special_tokens=False).ids[0])
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
@@ -68,7 +74,7 @@ class WordTokenizer:
         words, sizes = [], []
         for text in texts:
             # Between several white spaces the split depends on what follows them.
-            whole = text is None or "  " in text or text[-1:].isspace()
+            whole = text is None or "  " in text or text[-1:].isspace() or any(name in text for name in self.names)
             split = [" " + (text or "")] if whole else text.split(" ")
             if not whole:
                 split[0] = " " + split[0]
@@ -88,6 +94,6 @@ class WordTokenizer:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, names_are_text: bool = False) -> WordTokenizer:
     """The tokenizer of this process, which keeps its words from one task to the next."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, names_are_text)

@@ -118,6 +118,13 @@ def test_repeats_unusual_for_their_group_are_rejected(spark):
     assert {i for i, r in got.items() if not r.kept} == {99}
 
 
+def test_texts_of_many_lines(spark):
+    menu = [f"entry {i}" for i in range(20)]
+    own = {i: [f"line {i} {k}" for k in range(40_000)] for i in range(6)}
+    rows = [(i, "\n".join(own[i] + menu), None, "a") for i in own]
+    assert {r.doc_id: r.text for r in drop_site_lines(table(spark, rows)).collect()} == {i: "\n".join(own[i]) for i in own}
+
+
 def test_site_lines_go_and_others_stay(spark):
     rows = [(i, f"{prose(i, 5)}\nMenu \n\n{prose(i + 100, 5)}", None, "a") for i in range(20)] + [(99, "Menu\nb", None, "b")]
     got = {r.doc_id: r.text for r in drop_site_lines(table(spark, rows)).collect()}
@@ -180,6 +187,29 @@ def test_leaks_found_in_spite_of_edits(spark):
     assert sorted(r.doc_id for r in drop_leaked(table(spark, rows), benchmark).collect()) == [2, 4]
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    items = [(1, "Who was the 3rd king?"), (2, "is it so"), (3, "who was the 3rd king"), (4, "a b c d e f")]
+    rows = [(1, "So: who  was the 3RD\nking, then?"), (2, "who was the 3rd kingdom"), (3, prose(1, 500)), (4, "who was"), (5, "the 3rd king")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc.doc_id, r.item, r.edits) for r in find_leaks(table(spark, rows), benchmark).collect()}
+    assert found == {(1, 1, 0), (1, 3, 0)}
+
+
+def test_tables_may_have_any_other_columns(spark):
+    rows = [(i, prose(i, 30), "en", "s") for i in range(6)]
+    docs = table(spark, rows).withColumnsRenamed({"row": "copy", "words": "gone", "id": "value", "n_words": "n"})
+    docs = docs.withColumn("leaked_row", docs.copy).withColumn("doc", docs.copy)
+    assert keep_one_of_each(docs).count() == 6
+    assert drop_leaked(docs, docs.limit(1).select(docs.doc_id.alias("item_id"), "text")).columns == docs.columns
+    assert train(docs.withColumnRenamed("lang", "language"), language="language").languages == ["en"]
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    docs = table(spark, [(1, "ab ac", "en", None), (2, "½ ² ③ 12 _", None, None), (3, "½ab", None, None)])
+    got = {r.doc_id: r.lang_pred for r in detect_language(docs, train(docs)).collect()}
+    assert got == {1: "en", 2: "und", 3: "en"}
+
+
 def test_every_13_words_of_a_long_item_are_found(spark):
     words = prose(9, 120).split()
     rows = [(i, f"{prose(i + 10, 30)} {' '.join(words[i : i + 13])} {prose(i + 200, 30)}") for i in range(108)]
@@ -226,7 +256,8 @@ def test_sequences_stay_on_one_subject_across_many_shards(spark, monkeypatch):
 
 def test_word_tokenizer_equals_whole_texts():
     draw = random.Random(3)
-    texts = ["".join(draw.choices(" \n\tab1'.é\x1c,s", k=draw.randint(0, 12))) for _ in range(5000)]
+    parts = [*" \n\tab1'.é\x1c,s", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
     words, plain = WordTokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
     ids, first = words.encode(texts)
     assert all(ids[a:b].tolist() == plain.encode(t).ids for t, a, b in zip(texts, first, first[1:]))

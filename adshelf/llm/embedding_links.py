@@ -171,7 +171,8 @@ def link_embeddings(
     fits = usable("vector") & (F.size("vector") == length) & F.col("label").isNotNull()
     rows = rows.withColumn("norm", F.when(fits, norm)).withColumn("joins", F.expr("coalesce(norm > 0 AND norm < double('inf'), false)"))
     alone = rows.filter("NOT joins").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    unit = F.transform("vector", lambda x: x.cast("double") / F.col("norm"))
+    # The norm stands in an array so that it is computed once a vector, not once an entry.
+    unit = F.zip_with("vector", F.array_repeat("norm", F.size("vector")), lambda x, norm: x.cast("double") / norm)
     joining = rows.filter("joins").select("id", "label", "vector", unit.alias("unit"))
 
     axes = fit_whitening(joining, "unit", GRID_DIMENSIONS).axes

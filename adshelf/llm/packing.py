@@ -45,8 +45,8 @@ class Bm25Index:
         self.posted, self.score = self.doc[by_term], self.weight[by_term]
         self.of_term = np.concatenate(([0], np.cumsum(held)))
 
-    def neighbours(self, doc: int) -> Iterator[int]:
-        """Documents that share the most telling terms of ``doc``, best match first.
+    def neighbours(self, doc: int, unused: np.ndarray) -> Iterator[int]:
+        """The ``unused`` documents that share the most telling terms of ``doc``, best match first.
 
         The best few mostly fill a sequence; the others are only sorted when needed.
         """
@@ -57,7 +57,7 @@ class Bm25Index:
         at = [slice(self.of_term[t], self.of_term[t + 1]) for t in terms]
         posted = np.concatenate([self.posted[s] for s in at])
         total = np.bincount(posted, weights=np.concatenate([self.score[s] for s in at]))
-        matches = np.flatnonzero(total)
+        matches = np.flatnonzero((total > 0) & unused[: len(total)])
         total = -total[matches]
         if len(total) > FEW:
             best = np.argpartition(total, FEW)
@@ -80,6 +80,7 @@ def fill_sequences(ids: np.ndarray, first: np.ndarray, size: int) -> Iterator[tu
             yield int(doc), start, size, sequence, 0
             sequence += 1
     index = Bm25Index(ids, first)
+    unused = length % size > 0
     at = (length // size * size).tolist()
     length = length.tolist()
     seed = 0
@@ -89,22 +90,25 @@ def fill_sequences(ids: np.ndarray, first: np.ndarray, size: int) -> Iterator[tu
         if seed == len(length):
             return
         filled = 0
-        for doc in _candidates(seed, index, at, length):
+        for doc in _candidates(seed, index, unused):
             taken = min(length[doc] - at[doc], size - filled)
             if taken:
                 yield doc, at[doc], taken, sequence, filled
                 at[doc] += taken
                 filled += taken
+                unused[doc] = at[doc] < length[doc]
             if filled == size:
                 break
         sequence += 1
 
 
-def _candidates(seed: int, index: Bm25Index, at: list[int], length: list[int]) -> Iterator[int]:
+def _candidates(seed: int, index: Bm25Index, unused: np.ndarray) -> Iterator[int]:
     """The seed, its neighbours, and then whatever comes next."""
     yield seed
-    yield from index.neighbours(seed)
-    yield from range(seed + 1, len(length))
+    yield from index.neighbours(seed, unused)
+    for doc in range(seed + 1, len(unused)):
+        if unused[doc]:
+            yield doc
 
 
 def pack_documents(

@@ -1,6 +1,6 @@
 """Deal documents to shards by subject, so that related ones meet at any corpus size.
 
-Subjects are centres of the word sets of sampled documents (spherical k-means over hashed
+Subjects are centres of the words of sampled documents (spherical k-means over hashed
 words, rare words weighing more). Every document goes to its closest subject. A subject
 too large for one shard is split by which subjects come next, so the closest documents
 stay together.
@@ -23,16 +23,16 @@ from adshelf.llm.words import row_of, text_batches, word_hashes
 SLOTS = 1 << 16
 DIMENSIONS = 1024
 SUBJECTS = 256
-SAMPLED = 20_000
+SAMPLED, SAMPLED_BYTES, LONGEST_SAMPLED = 20_000, 64 << 20, 1 << 20
 STEPS = 8
 AT_ONCE = 2000
+MOST_TASKS = 20_000
 
 
 def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of each text's distinct words, end to end, and where each text begins."""
+    """The slots of each text's words, end to end, and where each text begins."""
     hashes, first = word_hashes(pc.utf8_lower(texts))
-    held = np.unique((row_of(first).astype(np.uint64) << np.uint64(16)) | (hashes >> np.uint64(48)))
-    return (held & np.uint64(SLOTS - 1)).astype(int), np.searchsorted(held >> np.uint64(16), np.arange(len(first)))
+    return (hashes >> np.uint64(48)).astype(np.uint16), first
 
 
 @dataclass
@@ -44,10 +44,14 @@ class Subjects:
 
     def vectors(self, slots: np.ndarray, first: np.ndarray) -> np.ndarray:
         """One row per text: its words' weights, added up in DIMENSIONS places."""
-        place = row_of(first) * DIMENSIONS + slots % DIMENSIONS
-        n = len(first) - 1
-        added = np.bincount(place, self.weight[slots], n * DIMENSIONS)
-        return added.reshape(n, DIMENSIONS).astype(np.float32)
+        found = np.empty((len(first) - 1, DIMENSIONS), np.float32)
+        for a in range(0, len(found), AT_ONCE):
+            own = first[a : a + AT_ONCE + 1]
+            part = slots[own[0] : own[-1]]
+            n = len(own) - 1
+            added = np.bincount(row_of(own) * DIMENSIONS + part % DIMENSIONS, self.weight[part], n * DIMENSIONS)
+            found[a : a + n] = added.reshape(n, DIMENSIONS)
+        return found
 
     def closest(self, texts: pa.Array) -> np.ndarray:
         """The three closest subjects of each text as one number, the closest first."""
@@ -55,7 +59,7 @@ class Subjects:
         paths = [np.empty(0, np.int32)]
         for a in range(0, len(texts), AT_ONCE):
             own = first[a : a + AT_ONCE + 1]
-            likeness = self.vectors(slots[own[0] : own[-1]], own - own[0]) @ self.centres.T
+            likeness = self.vectors(slots, own) @ self.centres.T
             path = np.zeros(len(likeness), np.int32)
             for _ in range(3):
                 best = likeness.argmax(axis=1)
@@ -65,8 +69,9 @@ class Subjects:
         return np.concatenate(paths)
 
 
-def learn_subjects(docs: DataFrame, n_docs: int, n_subjects: int) -> Subjects:
-    """Subjects of a sample of ``docs`` (columns ``text`` and ``order``, a hash)."""
+def learn_subjects(docs: DataFrame, share: float, n_subjects: int) -> Subjects:
+    """Subjects of a ``share`` of ``docs`` (columns ``text`` and ``order``, a hash), leaving
+    out texts of over LONGEST_SAMPLED bytes."""
 
     def slots_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
@@ -74,11 +79,14 @@ def learn_subjects(docs: DataFrame, n_docs: int, n_subjects: int) -> Subjects:
             held = [slots[a:b].astype("<u2").tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["slots"])
 
-    sampled = docs.filter(F.pmod("order", F.lit(max(1, n_docs // SAMPLED))) == 0).select("text")
+    drawn = F.pmod("order", F.lit(1 << 20)) < share * (1 << 20)
+    sampled = docs.filter(drawn & (F.octet_length("text") <= LONGEST_SAMPLED)).select("text")
     found = [np.frombuffer(r["slots"], "<u2") for r in sampled.mapInArrow(slots_of, "slots binary").collect()]
-    slots = np.concatenate([np.empty(0, int), *found]).astype(int)
+    holders = np.zeros(SLOTS, int)
+    for own in found:
+        holders[np.unique(own)] += 1
+    slots = np.concatenate([np.empty(0, np.uint16), *found])
     first = np.cumsum([0, *map(len, found)])
-    holders = np.bincount(slots, minlength=SLOTS)
     # A word of one document links nothing. Signs let words that share a place cancel out.
     weight = np.where(holders > 1, np.log(max(len(found), 1) / np.maximum(holders, 1)), 0)
     weight[(np.arange(SLOTS) // DIMENSIONS) % 2 == 1] *= -1
@@ -105,7 +113,8 @@ def deal_by_subject(docs: DataFrame, shard_bytes: int) -> DataFrame:
     n_shards = -(-total // shard_bytes)
     if n_shards <= 1:
         return docs.withColumn("shard", F.lit(0).cast("long"))
-    shared = docs.sparkSession.sparkContext.broadcast(learn_subjects(docs, n_docs, min(n_shards, SUBJECTS)))
+    share = min(1, SAMPLED / n_docs, SAMPLED_BYTES / total)
+    shared = docs.sparkSession.sparkContext.broadcast(learn_subjects(docs, share, min(n_shards, SUBJECTS)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
@@ -129,4 +138,5 @@ def deal_by_subject(docs: DataFrame, shard_bytes: int) -> DataFrame:
     shards = F.ceil(F.col("subject_bytes") / shard_bytes)
     shard = F.floor((F.col("before") + part * F.col("bytes")) * shards / F.col("subject_bytes"))
     dealt = found.join(broadcast_if_small(places), F.col("path") == F.col("of_path"))
-    return dealt.select(*docs.columns, (F.col("subject").cast("long") * (1 << 20) + shard).alias("shard"))
+    dealt = dealt.select(*docs.columns, (F.col("subject").cast("long") * (1 << 20) + shard).alias("shard"))
+    return dealt.repartition(min(n_shards, MOST_TASKS), "shard")  # about one shard a task

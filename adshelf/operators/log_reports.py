@@ -10,6 +10,7 @@ union.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,24 +149,26 @@ def approx_view_count_quantiles(
 def approx_heavy_products(ads_views: DataFrame, advertiser_ids: DataFrame, share: float = 0.01) -> DataFrame:
     """Products drawing at least ``share`` of an active advertiser's ad rows.
 
-    Counts come from a map-side combined aggregate (memory per task is bounded by
-    the distinct pairs it sees and spills beyond that), so the counts and shares
-    are exact, which is within any error bound a sketch would allow. Advertiser
-    totals are summed from the pair counts, so the log is scanned once.
+    One pass, and no pair is shuffled: each task keeps a frequent-items sketch per
+    advertiser, and only sketches are merged. A sketch that tracks ``m`` products counts each
+    at most ``3.5 / m`` of the advertiser's rows too high and never too low, so with the size
+    chosen here no product of ``share`` is missed and none below nine tenths of it is
+    reported. The advertiser's total is exact.
     """
-    def pair_rows(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull())
-            .groupBy("advertiser_id", "product_id")
-            .agg(F.count(F.lit(1)).alias("est_rows"))
-        )
+    most = math.ceil(1 / (0.9 * share))
+    tracked = math.ceil(3.5 / (0.1 * share))
 
-    pairs = score_active(ads_views, advertiser_ids, pair_rows)
-    totals = pairs.groupBy("advertiser_id").agg(F.sum("est_rows").alias("n"))
-    return (
-        pairs.join(totals, "advertiser_id")
-        .where(F.col("est_rows") >= F.lit(share) * F.col("n"))
-        .select("advertiser_id", "product_id", "est_rows", (F.col("est_rows") / F.col("n")).alias("share"))
+    def sketch(rows: DataFrame) -> DataFrame:
+        named = rows.where(F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull())
+        top = F.call_function("approx_top_k", F.col("product_id"), F.lit(most), F.lit(tracked))
+        return named.groupBy("advertiser_id").agg(F.count("*").alias("n"), top.alias("top"))
+
+    found = score_active(ads_views, advertiser_ids, sketch).select("advertiser_id", "n", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(share) * F.col("n")).select(
+        "advertiser_id",
+        F.col("item").alias("product_id"),
+        F.col("count").alias("est_rows"),
+        (F.col("count") / F.col("n")).alias("share"),
     )
 
 

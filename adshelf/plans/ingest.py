@@ -26,9 +26,9 @@ VERSIONS_SCHEMA = StructType(
 
 
 def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Raw log files bound to ``schema`` by column name (Parquet or headed CSV)."""
+    """Raw log files bound to ``schema`` by column name (Parquet or headed CSV, a record a line)."""
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, line_breaks=False)
     return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from adshelf.functions import is_long
 from adshelf.schemas import KEY, MAX_ID_LENGTH, RECOMMENDATIONS
 from adshelf.session import checkpoint_root
-from adshelf.sources.versions import announce, published, read_partitions, write_version
+from adshelf.sources.versions import announce, newest_publication, published, read_partitions, write_version
 
 STORE_COLUMNS = [f.name for f in RECOMMENDATIONS.fields]
 
@@ -43,6 +43,11 @@ def read_store(spark: SparkSession, path: str, dates: list | None = None) -> Dat
     return read_partitions(spark, path, RECOMMENDATIONS, "date", only)
 
 
+def store_notes(spark: SparkSession, path: str) -> dict:
+    """What the updates so far have noted down with the store."""
+    return newest_publication(spark, path)["notes"]
+
+
 def create_store(spark: SparkSession, path: str) -> str:
     """Create an empty store at ``path`` unless one is already there."""
     if not published(spark, path)[0]:
@@ -123,7 +128,12 @@ def merge_rows(old: DataFrame, batch: DataFrame, dates: list) -> DataFrame:
 
 
 def upsert(
-    spark: SparkSession, path: str, batch: DataFrame, checked: bool = False, dates: list | None = None
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    checked: bool = False,
+    dates: list | None = None,
+    notes: dict | None = None,
 ) -> str:
     """Upsert ``batch`` into the store at ``path``; returns the store path.
 
@@ -131,6 +141,8 @@ def upsert(
     and is needed by the check and the merge), checked, merged with the touched
     partitions, and published. A caller that has already materialised and checked the
     batch passes ``checked=True``, and may pass the batch's ``dates`` when it knows them.
+    ``notes`` are published with the store (see ``store_notes``) and replace those of the
+    same name.
     """
     checkpoint_root(spark)
     create_store(spark, path)
@@ -141,6 +153,7 @@ def upsert(
     if dates is None:
         dates = touched_dates(batch)
     merged = merge_rows(read_store(spark, path, dates), batch, dates)
-    number, partitions = published(spark, path)
-    announce(spark, path, number + 1, partitions | write_version(_layout(merged), path, "date"))
+    old = newest_publication(spark, path)
+    partitions = old["partitions"] | write_version(_layout(merged), path, "date")
+    announce(spark, path, old["number"] + 1, partitions, old["notes"] | (notes or {}))
     return path

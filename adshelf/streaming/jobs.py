@@ -28,7 +28,7 @@ from adshelf.operators.staged import load_rows, parse_staged_scores, refused_bat
 from adshelf.operators.staged import rejection_reason
 from adshelf.schemas import ADS_VIEWS, DEFAULT_K, LOOKUP_REQUESTS, PRODUCT, PRODUCT_VIEWS, STAGED_SCORES
 from adshelf.session import checkpoint_root, new_work_dir
-from adshelf.sources.store import read_store, upsert, write_store
+from adshelf.sources.store import read_store, store_notes, upsert, write_store
 from adshelf.sources.tables import read_table
 from adshelf.sources.versions import discard
 from adshelf.streaming.tables import merge_by_key, read_keyed
@@ -36,6 +36,10 @@ from adshelf.streaming.tables import merge_by_key, read_keyed
 LIST_KEY = "advertiser_id string, product_id string"
 
 
+# The store's note of the staged batches that it holds.
+APPLIED = "applied_batches"
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", files_per_trigger: int = 1000
 ) -> DataFrame:
@@ -244,37 +248,36 @@ def stream_load_batches(
     Each micro-batch's rows go to a pending table (one folder per micro-batch and batch,
     so a replayed micro-batch rewrites its own folders instead of adding rows again, and
     applying a batch reads no other);
-    complete batches that are not yet in the ledger are then applied together,
-    in batch_id order (later batches win per key), refused batches contribute
-    nothing, rejected rows and refusals are appended to side tables, and the
-    applied batch ids go to the ledger so no batch is applied twice across
-    restarts.
+    complete batches that are not yet applied are then applied together,
+    in batch_id order (later batches win per key), and refused batches contribute
+    nothing. The ids of all applied batches are published together with the store, so no
+    batch is applied twice, wherever a run stops. Rejected rows and refusals go to side
+    tables with a folder for each batch, which a repeated attempt replaces.
     """
-    pending, ledger = f"{work}/pending", f"{work}/applied_batches"
+    pending = f"{work}/pending"
 
     def unapplied_ids() -> list[int]:
         try:
-            seen = spark.read.schema(STAGED_SCORES).parquet(pending).select("batch_id").distinct()
-        except AnalysisException:
+            seen = spark.read.schema(STAGED_SCORES).parquet(pending).select("batch_id").distinct().collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        try:
-            seen = seen.join(spark.read.parquet(ledger).select("batch_id"), "batch_id", "left_anti")
-        except AnalysisException:
-            pass
-        return sorted(r.batch_id for r in seen.collect())
+        return sorted({r.batch_id for r in seen} - set(store_notes(spark, store_path).get(APPLIED, [])))
+
+    def replace_by_batch(rows: DataFrame, name: str) -> None:
+        by_batch = rows.withColumn("batch", F.col("batch_id")).write.partitionBy("batch")
+        by_batch.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{work}/{name}")
 
     def apply(batch_ids: list[int]) -> None:
         if not batch_ids:
             return
         rows = spark.read.schema(STAGED_SCORES).parquet(pending).where(F.col("batch_id").isin(batch_ids))
-        rejected_staged_rows(rows).withColumn("reason", rejection_reason()).write.mode("append").parquet(
-            f"{work}/rejected"
-        )
+        replace_by_batch(rejected_staged_rows(rows).withColumn("reason", rejection_reason()), "rejected")
         parsed = parse_staged_scores(rows).checkpoint(eager=True)
-        refused_batches(parsed).write.mode("append").parquet(f"{work}/refused_batches")
-        upsert(spark, store_path, load_rows(parsed))
-        ids = F.array(*[F.lit(b).cast("long") for b in batch_ids])
-        spark.range(1).select(F.explode(ids).alias("batch_id")).write.mode("append").parquet(ledger)
+        replace_by_batch(refused_batches(parsed), "refused_batches")
+        applied = store_notes(spark, store_path).get(APPLIED, [])
+        upsert(spark, store_path, load_rows(parsed), notes={APPLIED: sorted([*applied, *batch_ids])})
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         (

@@ -36,6 +36,10 @@ def _buckets(partitions: dict[str, str]) -> int:
     return int(next(iter(partitions)).split("-")[0]) if partitions else 0
 
 
+def _read_buckets(spark: SparkSession, path: str, schema: StructType, only: list[str] | None) -> DataFrame:
+    return read_partitions(spark, path, StructType([*schema.fields]).add(BUCKET, StringType()), BUCKET, only).drop(BUCKET)
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType, holding: DataFrame | None = None) -> DataFrame:
     """The current table; empty when nothing is published. With ``holding``, rows of the
     columns that the table is bucketed by, only the buckets of those keys are read."""
@@ -43,7 +47,7 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType, holding: Data
     if holding is not None:
         buckets = _buckets(published(spark, path)[1])
         only = [r[0] for r in holding.select(bucket_of(holding.columns, max(buckets, 1))).distinct().collect()]
-    return read_partitions(spark, path, StructType([*schema.fields]).add(BUCKET, StringType()), BUCKET, only).drop(BUCKET)
+    return _read_buckets(spark, path, schema, only)
 
 
 def _null_safe_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -71,11 +75,15 @@ def merge_by_key(
     schema = updates.schema
     number, partitions = published(spark, path)
     buckets = _buckets(partitions)
-    needed = -(-(read_keyed(spark, path, schema).count() + updates.count()) // bucket_rows)
-    grown = needed > buckets
-    old = read_keyed(spark, path, schema, None if grown else updates.select(bucket_keys))
-    if grown:
-        partitions, buckets = {}, 2 * needed
+    touched = [r[0] for r in updates.select(bucket_of(bucket_keys, max(buckets, 1))).distinct().collect()]
+    old = _read_buckets(spark, path, schema, touched)
+    fresh = updates.count()
+    # The whole table is only counted when the touched buckets are full.
+    if not buckets or old.count() + fresh > bucket_rows * len(touched):
+        every = read_keyed(spark, path, schema)
+        needed = -(-(every.count() + fresh) // bucket_rows)
+        if needed > buckets:
+            old, partitions, buckets = every, {}, 2 * needed
     replaced = updates.select(*replace_keys).distinct()
     kept = old.join(replaced, _null_safe_key(old, replaced, replace_keys), "left_anti")
     merged = kept.unionByName(updates).withColumn(BUCKET, bucket_of(bucket_keys, buckets))

@@ -110,13 +110,11 @@ def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     entry = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
     rows = rows.select("vec_id", entry.alias("x"))
     fit = fit_whitening(rows, "x", 8)
-    whitened = stored(whiten(rows, "x", fit), "whitened")
     apart = F.zip_with("x", F.lit(fit.sums.tolist()), lambda x, total: x * fit.n - total)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    whitened = stored(whiten(rows.withColumn("deviation", deviation), "x", fit).drop("x"), "whitened")
     explained = F.lit((fit.values / (fit.total or 1)).tolist())
-    return whitened.select(
-        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
-    ).select(
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(fit.n).cast("long").alias("n"),

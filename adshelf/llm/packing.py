@@ -31,16 +31,22 @@ class Bm25Index:
     def __init__(self, ids: np.ndarray, first: np.ndarray):
         n = len(first) - 1
         length = np.diff(first)
-        doc = np.repeat(np.arange(n), length)
-        packed = np.sort((doc.astype(np.int64) << 32) | ids)
+        # In place and in 32 bits where they do: two of these may share an executor's memory.
+        packed = np.repeat(np.arange(n) << 32, length)
+        packed |= ids
+        packed.sort()
         fresh = np.flatnonzero(np.concatenate(([True], packed[1:] != packed[:-1]))[: len(packed)])
-        times = np.diff(fresh, append=len(packed))
-        self.doc, self.term = packed[fresh] >> 32, packed[fresh] & 0xFFFFFFFF
-        self.of_doc = np.searchsorted(self.doc, np.arange(n + 1))
+        times = np.diff(fresh, append=len(packed)).astype(np.float32)
+        packed = packed[fresh]
+        self.doc, self.term = (packed >> 32).astype(np.int32), packed.astype(np.int32)
+        del packed, fresh
+        self.of_doc = np.searchsorted(self.doc, np.arange(n + 1, dtype=np.int32))
         held = np.bincount(self.term)
-        rare = np.log(1 + (n - held + 0.5) / (held + 0.5))[self.term]
-        usual = K1 * (1 - B + B * length / max(length.mean(), 1)) if n else length
-        self.weight = rare * times * (K1 + 1) / (times + usual[self.doc])
+        rare = np.log(1 + (n - held + 0.5) / (held + 0.5)).astype(np.float32)
+        usual = (K1 * (1 - B + B * length / max(length.mean(), 1)) if n else length).astype(np.float32)
+        self.weight = times * np.float32(K1 + 1)
+        self.weight /= times + usual[self.doc]
+        self.weight *= rare[self.term]
         by_term = np.argsort(self.term, kind="stable")
         self.posted, self.score = self.doc[by_term], self.weight[by_term]
         self.of_term = np.concatenate(([0], np.cumsum(held)))

@@ -20,7 +20,8 @@ from adshelf.llm.words import GOLDEN, mix, row_of, runs, text_batches, word_hash
 
 PLANES = 2
 SEGMENT_BITS = 16
-BUFFERED = 4_000_000
+BUFFERED = 2_000_000
+BROADCAST_WINDOWS = 200_000
 MULTIPLIERS = np.array([[GOLDEN], [0xD1342543DE82EF95]], np.uint64)
 
 
@@ -152,7 +153,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: in
     # broadcast, and in a join of many, adaptive execution can split the passage's rows.
     groups = found.groupBy("a", "b").agg(F.min("key").alias("earliest"), F.count("*").alias("n"))
     shared = stored(groups.filter("n > 1").drop("n"), "shared-windows")
-    later = found.join(broadcast_if_small(shared), ["a", "b"]).filter(F.col("key") > F.col("earliest"))
+    later = found.join(broadcast_if_small(shared, BROADCAST_WINDOWS), ["a", "b"]).filter(F.col("key") > F.col("earliest"))
     return later.groupBy("row").agg(F.collect_list("start").alias("starts"))
 
 

@@ -14,7 +14,7 @@ from itertools import repeat
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 
 
 class WordTokenizer:

@@ -741,3 +741,60 @@ ranked AS (
 )
 SELECT advertiser_id, product_id, view_count, CAST(pos AS INTEGER) AS position FROM ranked WHERE pos <= 20
 """
+
+CTR_CONFIDENCE_SQL = f"""
+WITH products AS ({CTR_BY_PRODUCT_SQL}),
+rates AS (SELECT *, SUM(clicks) OVER own / SUM(ad_rows) OVER own AS m FROM products WINDOW own AS (PARTITION BY advertiser_id)),
+sums AS (
+    SELECT advertiser_id, any_value(m) AS m, COUNT(*) - 1 AS others, SUM(ad_rows) AS all_rows,
+           SUM(ad_rows * pow(ctr - m, 2)) AS q, SUM(CAST(ad_rows AS DOUBLE) * ad_rows) AS row_squares
+    FROM rates GROUP BY advertiser_id
+),
+spread AS (
+    SELECT advertiser_id, m,
+           greatest(0, least(1, coalesce((q / nullif(m * (1 - m), 0) - others)
+                                         / nullif(all_rows - row_squares / all_rows - others, 0), 0))) AS r
+    FROM sums
+),
+expected AS (
+    SELECT advertiser_id, product_id, ad_rows, clicks, (r * clicks + (1 - r) * m) / (r * ad_rows + 1 - r) AS e,
+           r / (r * ad_rows + 1 - r) AS u
+    FROM products JOIN spread USING (advertiser_id)
+)
+SELECT advertiser_id, product_id, ad_rows, clicks, e AS expected_ctr,
+       CASE WHEN e = 0 THEN 0 ELSE e * e / (e + 1.645 * 1.645 * u / 2
+            + 1.645 * sqrt(greatest(e * (1 - e), 0) * u + 1.645 * 1.645 * u * u / 4)) END AS low_ctr
+FROM expected
+"""
+
+SUGGEST_ID_REPAIRS_SQL = """
+WITH active AS (
+    SELECT DISTINCT advertiser_id AS active_id, translate(advertiser_id, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS meant
+    FROM advertiser_ids WHERE advertiser_id IS NOT NULL
+),
+unknown AS (
+    SELECT advertiser_id AS unknown_id, CAST(SUM(a) AS BIGINT) AS ad_rows, CAST(SUM(v) AS BIGINT) AS view_rows,
+           translate(advertiser_id, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS written
+    FROM (SELECT advertiser_id, 1 AS a, 0 AS v FROM ads_views UNION ALL SELECT advertiser_id, 0, 1 FROM product_views)
+    WHERE advertiser_id IS NOT NULL AND advertiser_id NOT IN (SELECT active_id FROM active)
+    GROUP BY advertiser_id
+)
+SELECT unknown_id, active_id, CAST(written <> meant AS INTEGER) AS edits,
+       COUNT(*) OVER (PARTITION BY unknown_id) AS candidates, ad_rows, view_rows
+FROM unknown JOIN active ON levenshtein(written, meant) <= 1
+"""
+
+REQUEST_SESSIONS_SQL = """
+WITH asked AS (
+    SELECT *, lag(requested_at) OVER (PARTITION BY advertiser_id ORDER BY requested_at, request_id) AS before
+    FROM lookup_requests WHERE advertiser_id IS NOT NULL
+),
+numbered AS (
+    SELECT *, COUNT(*) FILTER (before IS NULL OR requested_at > before + INTERVAL 5 MINUTES)
+              OVER (PARTITION BY advertiser_id ORDER BY requested_at, request_id) AS session
+    FROM asked
+)
+SELECT advertiser_id, MIN(requested_at) AS started_at, MAX(requested_at) AS ended_at, COUNT(*) AS requests,
+       COUNT(DISTINCT (endpoint, coalesce(model, chr(0)), CAST(requested_at AS DATE))) AS answers
+FROM numbered GROUP BY advertiser_id, session
+"""

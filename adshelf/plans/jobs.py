@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from adshelf.operators import log_reports, outcomes, requests, staged, store_reports
 from adshelf.operators.activity import filter_active, quarantine_log_rows, score_active
+from adshelf.operators.confidence import ctr_confidence
+from adshelf.operators.id_repairs import suggest_id_repairs
 from adshelf.operators.scoring import (
     ctr_by_product,
     daily_ctr_by_product,
@@ -31,6 +33,14 @@ from adshelf.operators.scoring import (
     top_product_for,
     views_by_product,
 )
+from adshelf.operators.sessions import request_sessions
+from adshelf.operators.trends import (
+    daily_catalogs,
+    rolling_catalog_size,
+    traffic_shifts,
+    trending_products,
+    updated_heat,
+)
 from adshelf.plans.daily import (
     backfill_recommendations,
     catch_up_runs,
@@ -262,6 +272,43 @@ def backtest_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.backtest_models(*_logs(spark, tables_dir))
 
 
+def ctr_confidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's CTR pulled towards its advertiser's rate, with a lower bound."""
+    return ctr_confidence(ctr_by_product_job(spark, tables_dir))
+
+
+def suggest_id_repairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active IDs that unknown advertiser IDs in the logs were probably meant to be."""
+    return suggest_id_repairs(*_logs(spark, tables_dir))
+
+
+def rolling_catalog_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products in the week and the four weeks up to each day, from one
+    stored summary per active advertiser and day."""
+    path = f"{new_work_dir(spark, 'daily_catalogs')}/catalogs"
+    daily_catalogs(*_logs(spark, tables_dir)).write.parquet(path)
+    return rolling_catalog_size(spark.read.parquet(path))
+
+
+def traffic_shifts_job(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2025, 2, 17),
+    last_day: dt.date = dt.date(2025, 4, 13),
+) -> DataFrame:
+    """Stretches of steady traffic of each active advertiser and log; a new one starts with a shift."""
+    return traffic_shifts(*_logs(spark, tables_dir), first_day, last_day)
+
+
+def trending_products_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Products gaining or losing interest, from a stored table of decayed views that the next
+    day's run can update with newly arrived rows alone."""
+    _, views, active = _logs(spark, tables_dir)
+    path = f"{new_work_dir(spark, 'product_heat')}/heat"
+    updated_heat(None, views, as_of).write.parquet(path)
+    return trending_products(spark.read.parquet(path), active, as_of)
+
+
 def quarantine_log_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined rows of both logs, written as the quarantine table."""
     ads, views, _ = _logs(spark, tables_dir)
@@ -461,6 +508,11 @@ def request_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_retries(_requests(spark, tables_dir))
 
 
+def request_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of requests about one advertiser and how many different answers they needed."""
+    return request_sessions(_requests(spark, tables_dir))
+
+
 def bulk_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged lookup request answered as the lookup endpoint would have on its day."""
     return requests.bulk_lookup(_requests(spark, tables_dir), _recs(spark, tables_dir))

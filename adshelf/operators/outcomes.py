@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.operators.activity import score_active, storable
@@ -49,6 +49,44 @@ def stored_list_outcomes(recs: DataFrame, ads_views: DataFrame, product_views: D
     )
 
 
+def compare_models(outcomes: DataFrame, z: float = 1.96) -> DataFrame:
+    """One row: the click-through rates of both models' lists, their ``difference`` and the
+    interval from ``low`` to ``high`` that holds the true difference in 95 of 100 cases.
+
+    If the interval holds 0, the difference may be chance. ``outcomes`` are those of
+    ``stored_list_outcomes``. An advertiser's days are alike, so the error is judged by how
+    much whole advertisers differ. Without ads of a model, or with one advertiser, what can't be
+    told is NULL.
+    """
+    models = {1: TOP_CTR, 2: TOP_PRODUCT}
+    sums = {
+        f"{name}_{k}": F.sum(F.when(F.col("model") == model, F.col(column)).otherwise(0))
+        for k, model in models.items()
+        for name, column in (("a", "ad_rows"), ("c", "clicks"))
+    }
+    own = outcomes.where(F.col("model").isin(*models.values())).groupBy("advertiser_id")
+    own = own.agg(*[total.alias(name) for name, total in sums.items()])
+    whole = own.agg(F.count("*").alias("advertisers"), *[F.sum(name).alias(f"all_{name}") for name in sums])
+    whole = whole.select("*", *[F.try_divide(f"all_c_{k}", f"all_a_{k}").alias(f"ctr_{k}") for k in models])
+
+    def share(k: int) -> Column:
+        return F.try_divide(F.col(f"c_{k}") - F.col(f"ctr_{k}") * F.col(f"a_{k}"), F.col(f"all_a_{k}"))
+
+    # ``whole`` and ``spread`` are one row each.
+    spread = own.join(F.broadcast(whole), F.lit(True)).agg(F.sum(F.pow(share(1) - share(2), F.lit(2))).alias("spread"))
+    groups = F.col("advertisers")
+    error = F.sqrt(F.try_divide(groups, groups - 1) * F.col("spread"))
+    difference = F.col("ctr_1") - F.col("ctr_2")
+    return whole.join(F.broadcast(spread), F.lit(True)).select(
+        "advertisers",
+        "ctr_1",
+        "ctr_2",
+        difference.alias("difference"),
+        (difference - z * error).alias("low"),
+        (difference + z * error).alias("high"),
+    )
+
+
 def lists_before(daily: DataFrame, rows: str, score: str, dates: list[dt.date], k: int) -> DataFrame:
     """For each of ``dates``, every advertiser's top ``k`` products by all earlier days.
 

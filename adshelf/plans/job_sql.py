@@ -798,3 +798,64 @@ SELECT advertiser_id, MIN(requested_at) AS started_at, MAX(requested_at) AS ende
        COUNT(DISTINCT (endpoint, coalesce(model, chr(0)), CAST(requested_at AS DATE))) AS answers
 FROM numbered GROUP BY advertiser_id, session
 """
+
+COMPARE_MODELS_SQL = f"""
+WITH outcomes AS ({STORED_LIST_OUTCOMES_SQL}),
+own AS (
+    SELECT advertiser_id,
+           coalesce(SUM(ad_rows) FILTER (model = 'top_ctr'), 0) AS a1, coalesce(SUM(clicks) FILTER (model = 'top_ctr'), 0) AS c1,
+           coalesce(SUM(ad_rows) FILTER (model = 'top_product'), 0) AS a2, coalesce(SUM(clicks) FILTER (model = 'top_product'), 0) AS c2
+    FROM outcomes WHERE model IN ('top_ctr', 'top_product') GROUP BY advertiser_id
+),
+whole AS (
+    SELECT COUNT(*) AS g, SUM(a1) AS all_1, SUM(a2) AS all_2,
+           SUM(c1) / nullif(SUM(a1), 0) AS ctr_1, SUM(c2) / nullif(SUM(a2), 0) AS ctr_2 FROM own
+),
+spread AS (SELECT SUM(pow((c1 - ctr_1 * a1) / all_1 - (c2 - ctr_2 * a2) / all_2, 2)) AS s FROM own, whole)
+SELECT g AS advertisers, ctr_1, ctr_2, ctr_1 - ctr_2 AS difference,
+       ctr_1 - ctr_2 - 1.96 * sqrt(g / nullif(g - 1, 0) * s) AS low,
+       ctr_1 - ctr_2 + 1.96 * sqrt(g / nullif(g - 1, 0) * s) AS high
+FROM whole, spread
+"""
+
+WEEKLY_ADVERTISER_REPORT_SQL = """
+WITH logs AS (
+    SELECT advertiser_id, product_id, date, 1 AS ad, CASE WHEN type = 'click' THEN 1 ELSE 0 END AS click, 0 AS seen FROM ads_views
+    UNION ALL SELECT advertiser_id, product_id, date, 0, 0, 1 FROM product_views
+),
+this AS (SELECT * FROM logs WHERE date BETWEEN DATE '2025-03-17' AND DATE '2025-03-23'),
+traffic AS (SELECT advertiser_id, SUM(ad) AS a, SUM(click) AS c, SUM(seen) AS v FROM this GROUP BY 1),
+earlier AS (
+    SELECT advertiser_id, SUM(ad) AS a, SUM(click) AS c, SUM(seen) AS v
+    FROM logs WHERE date BETWEEN DATE '2025-03-10' AND DATE '2025-03-16' GROUP BY 1
+),
+listed AS (
+    SELECT advertiser_id, SUM(click) AS n FROM this
+    WHERE (advertiser_id, product_id, date) IN (SELECT (advertiser_id, product_id, date) FROM recommendations) GROUP BY 1
+),
+fresh AS (
+    SELECT advertiser_id, COUNT(DISTINCT product_id) AS n FROM this t
+    WHERE NOT EXISTS (SELECT 1 FROM logs l WHERE l.advertiser_id = t.advertiser_id AND l.product_id = t.product_id
+                      AND l.date < DATE '2025-03-17') GROUP BY 1
+),
+lists AS (
+    SELECT advertiser_id, COUNT(DISTINCT (model, date)) AS n FROM recommendations
+    WHERE date BETWEEN DATE '2025-03-17' AND DATE '2025-03-23' GROUP BY 1
+),
+asked AS (
+    SELECT q.advertiser_id, COUNT(*) AS n,
+           COUNT(*) FILTER (EXISTS (SELECT 1 FROM recommendations r WHERE r.advertiser_id = q.advertiser_id
+                            AND r.model = q.model AND r.date = CAST(q.requested_at AS DATE))) AS answered
+    FROM lookup_requests q
+    WHERE endpoint = 'recommendations' AND CAST(requested_at AS DATE) BETWEEN DATE '2025-03-17' AND DATE '2025-03-23' GROUP BY 1
+)
+SELECT i.advertiser_id, CAST(coalesce(t.a, 0) AS BIGINT) AS ad_rows, CAST(coalesce(t.c, 0) AS BIGINT) AS clicks,
+       CAST(coalesce(t.v, 0) AS BIGINT) AS views, CAST(coalesce(e.a, 0) AS BIGINT) AS prev_ad_rows,
+       CAST(coalesce(e.c, 0) AS BIGINT) AS prev_clicks, CAST(coalesce(e.v, 0) AS BIGINT) AS prev_views,
+       CAST(coalesce(listed.n, 0) AS BIGINT) AS listed_clicks, coalesce(fresh.n, 0) AS new_products,
+       coalesce(lists.n, 0) AS lists, coalesce(asked.n, 0) AS lookups, coalesce(asked.answered, 0) AS answered
+FROM (SELECT DISTINCT advertiser_id FROM advertiser_ids WHERE advertiser_id IS NOT NULL) i
+LEFT JOIN traffic t USING (advertiser_id) LEFT JOIN earlier e USING (advertiser_id)
+LEFT JOIN listed USING (advertiser_id) LEFT JOIN fresh USING (advertiser_id)
+LEFT JOIN lists USING (advertiser_id) LEFT JOIN asked USING (advertiser_id)
+"""

@@ -41,6 +41,7 @@ from adshelf.operators.trends import (
     trending_products,
     updated_heat,
 )
+from adshelf.operators.weekly import weekly_advertiser_report
 from adshelf.plans.daily import (
     backfill_recommendations,
     catch_up_runs,
@@ -425,6 +426,19 @@ def stored_list_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.stored_list_outcomes(_recs(spark, tables_dir), ads, views)
 
 
+def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one model's stored lists draw a truly higher click-through rate than the other's."""
+    return outcomes.compare_models(stored_list_outcomes_job(spark, tables_dir))
+
+
+def weekly_advertiser_report_job(
+    spark: SparkSession, tables_dir: str, week_start: dt.date = dt.date(2025, 3, 17)
+) -> DataFrame:
+    """Each active advertiser's week: traffic, new products, clicks on listed products, lists and lookups."""
+    reqs = read_table(spark, tables_dir, "lookup_requests")
+    return weekly_advertiser_report(*_logs(spark, tables_dir), _recs(spark, tables_dir), reqs, week_start)
+
+
 def missing_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active advertisers without a list on the newest stored date."""
     day = latest_list_date(spark, tables_dir)

@@ -10,7 +10,7 @@ batches, later batches overwrite earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions import is_long, parse_metric, parse_staged_date, round_metric
@@ -119,3 +119,23 @@ def staged_vs_store_diff(parsed: DataFrame, recs: DataFrame) -> DataFrame:
         F.count_if(present & ~same).alias("updates"),
         F.count_if(same).alias("unchanged"),
     )
+
+
+def store_changes(parsed: DataFrame, recs: DataFrame) -> DataFrame:
+    """What each batch adds to the store or changes in it, one row per batch and key.
+
+    ``recs`` is the store before the first batch; a later batch is compared with what the
+    earlier ones left. ``old_metric`` is NULL for an insert. Keys whose metric stays equal
+    give no row; a stored NaN or NULL is always changed, because loaded metrics are finite.
+    """
+    rows = accepted_batch_rows(parsed)
+    stored = recs.select(*KEY, F.struct(F.col("metric").alias("metric")).alias("stored"))
+    earlier = F.lag(F.struct("metric")).over(Window.partitionBy(*KEY).orderBy("batch_id"))
+    compared = rows.join(stored, KEY, "left").withColumn("old", F.coalesce(earlier, "stored"))
+    return compared.where(F.col("old").isNull() | ~F.col("old.metric").eqNullSafe(F.col("metric"))).select(
+        "batch_id",
+        *KEY,
+        F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("old.metric").alias("old_metric"),
+        F.col("metric").alias("new_metric"),
+    )

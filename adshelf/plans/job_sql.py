@@ -240,6 +240,22 @@ SELECT batch_id,
 FROM cmp GROUP BY batch_id
 """
 
+EXPORT_STORE_CHANGES_SQL = f"""
+WITH {_PARSED}, {_REFUSED}, {_BATCH_ROWS},
+states AS (
+  SELECT 0 AS batch_id, advertiser_id, product_id, model, date, metric FROM recommendations
+  UNION ALL
+  SELECT batch_id, advertiser_id, product_id, model, date, metric FROM batch_rows
+), steps AS (
+  SELECT *, lag(metric) OVER w AS old_metric, row_number() OVER w AS step FROM states
+  WINDOW w AS (PARTITION BY advertiser_id, product_id, model, date ORDER BY batch_id)
+)
+SELECT batch_id, advertiser_id, product_id, model, date,
+       CASE WHEN step = 1 THEN 'insert' ELSE 'update' END AS change, old_metric, metric AS new_metric
+FROM steps
+WHERE batch_id > 0 AND (step = 1 OR old_metric IS NULL OR {_nan('old_metric')} OR old_metric <> metric)
+"""
+
 # ---------------------------------------------------------------------- logs
 
 ADVERTISER_CTR_SQL = f"""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from adshelf.operators import log_reports, outcomes, requests, staged, store_reports
 from adshelf.operators.activity import filter_active, quarantine_log_rows, score_active
 from adshelf.operators.confidence import ctr_confidence
+from adshelf.operators.forecast import fit_forecast, forecast_errors, forecast_views, weekly_views
 from adshelf.operators.id_repairs import suggest_id_repairs
 from adshelf.operators.scoring import (
     ctr_by_product,
@@ -42,6 +43,7 @@ from adshelf.operators.trends import (
     updated_heat,
 )
 from adshelf.operators.weekly import weekly_advertiser_report
+from adshelf.plans.changes import export_store_changes, read_changes
 from adshelf.plans.daily import (
     backfill_recommendations,
     catch_up_runs,
@@ -310,6 +312,21 @@ def trending_products_job(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return trending_products(spark.read.parquet(path), active, as_of)
 
 
+def forecast_product_views_job(
+    spark: SparkSession, tables_dir: str, last_day: dt.date = dt.date(2025, 3, 25)
+) -> DataFrame:
+    """Expected views of each active advertiser's products in the seven days after ``last_day``.
+    The model and its errors are kept in the run's work folder."""
+    active, views = read_table(spark, tables_dir, "advertiser_ids"), read_table(spark, tables_dir, "product_views")
+    work = new_work_dir(spark, "forecast_product_views")
+    weekly_views(views, active, last_day).write.parquet(f"{work}/weeks")
+    weeks = spark.read.parquet(f"{work}/weeks")
+    model = fit_forecast(weeks)
+    model.save(f"{work}/model")
+    forecast_errors(weeks, model).write.parquet(f"{work}/errors")
+    return forecast_views(weeks, model)
+
+
 def quarantine_log_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined rows of both logs, written as the quarantine table."""
     ads, views, _ = _logs(spark, tables_dir)
@@ -500,6 +517,12 @@ def staged_vs_store_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged.staged_vs_store_diff(staged.parse_staged_scores(_staged(spark, tables_dir)), _recs(spark, tables_dir))
 
 
+def export_store_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed of the staged batches: each key that a batch adds to the store or changes."""
+    feed = f"{new_work_dir(spark, 'export_store_changes')}/changes"
+    return read_changes(spark, export_store_changes(spark, _staged(spark, tables_dir), _recs(spark, tables_dir), feed))
+
+
 # ---------------------------------------------------------------- request log
 
 

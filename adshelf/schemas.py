@@ -117,6 +117,24 @@ REJECTED_STAGED = _struct(
     ("bad_date", BooleanType()),
 )
 
+MISSING_LIST_ALERTS = _struct(
+    ("advertiser_id", StringType()),
+    ("model", StringType()),
+    ("day", DateType()),
+    ("noticed", DateType()),
+)
+
+STORE_CHANGES = _struct(
+    ("batch_id", LongType()),
+    ("advertiser_id", StringType()),
+    ("product_id", StringType()),
+    ("model", StringType()),
+    ("date", DateType()),
+    ("change", StringType()),
+    ("old_metric", DoubleType()),
+    ("new_metric", DoubleType()),
+)
+
 # Schemas of the tables that are read by name.
 TABLES = {
     "advertiser_ids": ADVERTISER_IDS,

@@ -154,7 +154,9 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: in
     groups = found.groupBy("a", "b").agg(F.min("key").alias("earliest"), F.count("*").alias("n"))
     shared = stored(groups.filter("n > 1").drop("n"), "shared-windows")
     later = found.join(broadcast_if_small(shared, BROADCAST_WINDOWS), ["a", "b"]).filter(F.col("key") > F.col("earliest"))
-    return later.groupBy("row").agg(F.collect_list("start").alias("starts"))
+    starts = stored(later.groupBy("row").agg(F.collect_list("start").alias("starts")), "repeated-windows")
+    sketch.unpersist()
+    return starts
 
 
 def drop_repeated_passages(
@@ -172,7 +174,7 @@ def drop_repeated_passages(
     have no earlier or later document and keep all words; rows that share a key do not
     count as earlier than one another.
     """
-    starts = stored(repeated_windows(docs, key, text, window, sketch_bits), "repeated-windows")
+    starts = repeated_windows(docs, key, text, window, sketch_bits)
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def keep_first(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:

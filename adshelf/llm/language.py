@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 # Python counts characters such as "²" and "½" as part of a word, but they are no letters.
 NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
 LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+MOSTLY_LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 CACHED_WORDS = 500_000
 CHARS_AT_ONCE = 1 << 20
@@ -39,6 +40,13 @@ def word_counts(docs: DataFrame, language: str, text: str, key: str, docs_each:
     return counts.withColumn("rank", rank).filter(F.col("rank") <= words_each).drop("rank")
 
 
+def letter_words(text: str) -> list[str]:
+    """The runs of letters in a text. Looking out for all those numbers is slow, so that is
+    only done where there are some."""
+    words = MOSTLY_LETTERS.findall(text)
+    return words if "".join(words).isalpha() else LETTERS.findall(text)
+
+
 def _grams(word: str, n: int) -> list[str]:
     edged = f"<{word}>"
     return [edged[i : i + n] for i in range(len(edged) - n + 1)]
@@ -101,7 +109,7 @@ class WordVotes:
 
     def totals(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The summed votes of each text, and its number of words."""
-        found = [LETTERS.findall(text.lower()) if text else [] for text in texts]
+        found = [letter_words(text.lower()) if text else [] for text in texts]
         words = list(chain.from_iterable(found))
         if len(self.rows) > CACHED_WORDS:
             self.rows, self.table = {}, self.table[:0]

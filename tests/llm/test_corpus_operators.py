@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from adshelf.llm.common import read_corpus
-from adshelf.llm.language import detect_language, train
+from adshelf.llm.language import LETTERS, detect_language, letter_words, train
 from adshelf.llm.leaks import drop_leaked, find_leaks
 from adshelf.llm.lines import drop_site_lines
 from adshelf.llm.near_duplicates import bag_min_hash, keep_one_of_each, near_duplicate_groups
@@ -210,6 +211,17 @@ def test_signs_that_are_no_letters_have_no_language(spark):
     assert got == {1: "en", 2: "und", 3: "en"}
 
 
+def test_words_of_plain_texts_are_found_fast():
+    for text in ["", "x²y ½ a一b ⅷ", "it's 3 o_clock, señor", "²", "no numbers\nhere"]:
+        assert letter_words(text) == LETTERS.findall(text)
+    seconds = []
+    for find in (letter_words, LETTERS.findall):
+        begin = time.process_time()
+        find("some plain words " * 20_000)
+        seconds.append(time.process_time() - begin)
+    assert seconds[0] < seconds[1] / 2
+
+
 def test_every_13_words_of_a_long_item_are_found(spark):
     words = prose(9, 120).split()
     rows = [(i, f"{prose(i + 10, 30)} {' '.join(words[i : i + 13])} {prose(i + 200, 30)}") for i in range(108)]

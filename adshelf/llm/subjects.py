@@ -1,7 +1,7 @@
 """Deal documents to shards by subject, so that related ones meet at any corpus size.
 
-Subjects are centres of the words of sampled documents (spherical k-means over hashed
-words, rare words weighing more). Every document goes to its closest subject. A subject
+Subjects are centres of the words of all documents (spherical k-means over hashed words,
+rare words weighing more). Every document goes to its closest subject. A subject
 too large for one shard is split by which subjects come next, so the closest documents
 stay together.
 """
@@ -23,8 +23,8 @@ from adshelf.llm.words import row_of, text_batches, word_hashes
 SLOTS = 1 << 16
 DIMENSIONS = 1024
 SUBJECTS = 256
-SAMPLED, SAMPLED_BYTES, LONGEST_SAMPLED = 20_000, 64 << 20, 1 << 20
-STEPS = 8
+LONGEST_START = 10_000
+STEPS = 3
 AT_ONCE = 2000
 MOST_TASKS = 20_000
 
@@ -69,37 +69,94 @@ class Subjects:
         return np.concatenate(paths)
 
 
-def learn_subjects(docs: DataFrame, share: float, n_subjects: int) -> Subjects:
-    """Subjects of a ``share`` of ``docs`` (columns ``text`` and ``order``, a hash), leaving
-    out texts of over LONGEST_SAMPLED bytes."""
+def _holders(rows: DataFrame) -> np.ndarray:
+    """The number of documents that hold each word slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(SLOTS, np.int64)
+        for slots, first in _slot_parts(batches):
+            pairs = np.sort(row_of(first).astype(np.uint32) * np.uint32(SLOTS) + slots)
+            fresh = np.concatenate(([True], pairs[1:] != pairs[:-1]))[: len(pairs)]
+            holders += np.bincount(pairs[fresh] % SLOTS, minlength=SLOTS)
+        held = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_pydict({"slot": held.astype(np.int32), "n": holders[held]})
+
+    total = np.zeros(SLOTS, np.int64)
+    counted = rows.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    for r in counted.collect():  # SLOTS rows at most
+        total[r["slot"]] = r["n"]
+    return total
+
+
+def _slot_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The stored word slots of up to AT_ONCE documents at a time, and where each begins."""
+    for batch in text_batches(batches, "slots"):
+        for a in range(0, batch.num_rows, AT_ONCE):
+            held = batch.column("slots").slice(a, AT_ONCE)
+            first = np.concatenate(([0], np.cumsum(pc.binary_length(held).to_numpy(zero_copy_only=False) // 2)))
+            yield np.frombuffer(b"".join(held.to_pylist()), "<u2"), first
+
+
+def _moved(rows: DataFrame, subjects: Subjects) -> np.ndarray:
+    """The centres of the documents that are closest to each centre of ``subjects``."""
+    shared = rows.sparkSession.sparkContext.broadcast(subjects)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = shared.value.centres
+        sums = np.zeros(centres.shape, np.float32)
+        for slots, first in _slot_parts(batches):
+            vectors = shared.value.vectors(slots, first)
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+            best = (vectors @ centres.T).argmax(axis=1)
+            order = np.argsort(best, kind="stable")
+            found, begins = np.unique(best[order], return_index=True)
+            sums[found] += np.add.reduceat(vectors[order], begins)
+        found = np.flatnonzero(sums.any(axis=1))
+        held = pa.array([sums[k].tobytes() for k in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), held], ["subject", "total"])
+
+    def merge(parts: pa.Table) -> pa.Table:
+        totals = np.frombuffer(b"".join(parts.column("total").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+        total = np.sort(totals, axis=0).sum(axis=0)  # the same in whatever order the parts come
+        return pa.table({"subject": parts.column("subject").slice(0, 1), "total": pa.array([total.tobytes()])})
+
+    kinds = "subject int, total binary"
+    centres = subjects.centres.copy()
+    for r in rows.mapInArrow(add_up, kinds).groupBy("subject").applyInArrow(merge, kinds).collect():
+        total = np.frombuffer(r["total"], np.float32)
+        centres[r["subject"]] = total / max(np.linalg.norm(total), 1e-9)
+    shared.unpersist()
+    return centres
+
+
+def learn_subjects(docs: DataFrame, n_docs: int, n_subjects: int) -> Subjects:
+    """Subjects of all ``docs`` (columns ``text`` and ``order``, a hash).
+
+    The words of every document count for the weights, and every document moves the centre
+    it is closest to, in each of STEPS steps. The centres start at the documents of lowest
+    ``order`` among those of up to LONGEST_START words.
+    """
 
     def slots_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
             slots, first = word_slots(batch.column("text"))
-            held = [slots[a:b].astype("<u2").tobytes() for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["slots"])
-
-    drawn = F.pmod("order", F.lit(1 << 20)) < share * (1 << 20)
-    sampled = docs.filter(drawn & (F.octet_length("text") <= LONGEST_SAMPLED)).select("text")
-    found = [np.frombuffer(r["slots"], "<u2") for r in sampled.mapInArrow(slots_of, "slots binary").collect()]
-    holders = np.zeros(SLOTS, int)
-    for own in found:
-        holders[np.unique(own)] += 1
-    slots = np.concatenate([np.empty(0, np.uint16), *found])
-    first = np.cumsum([0, *map(len, found)])
+            held = pa.array([slots[a:b].astype("<u2").tobytes() for a, b in zip(first, first[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("order"), held], ["order", "slots"])
+
+    rows = stored(docs.select("order", "text").mapInArrow(slots_of, "order long, slots binary"), "subject-words")
+    holders = _holders(rows.select("slots"))
     # A word of one document links nothing. Signs let words that share a place cancel out.
-    weight = np.where(holders > 1, np.log(max(len(found), 1) / np.maximum(holders, 1)), 0)
+    weight = np.where(holders > 1, np.log(max(n_docs, 1) / np.maximum(holders, 1)), 0)
     weight[(np.arange(SLOTS) // DIMENSIONS) % 2 == 1] *= -1
     subjects = Subjects(weight, np.zeros((n_subjects, DIMENSIONS), np.float32))
-    vectors = subjects.vectors(slots, first)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    chosen = np.random.default_rng(0).permutation(len(vectors))[:n_subjects]
-    subjects.centres[: len(chosen)] = vectors[chosen]
+    start = rows.filter(F.octet_length("slots").between(2, 2 * LONGEST_START)).orderBy("order", "slots").limit(n_subjects)
+    for slots, first in _slot_parts(start.select("slots").toArrow().to_batches()):
+        vectors = subjects.vectors(slots, first)
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        free = np.flatnonzero(~subjects.centres.any(axis=1))[: len(vectors)]
+        subjects.centres[free] = vectors[: len(free)]
     for _ in range(STEPS):
-        best = (vectors @ subjects.centres.T).argmax(axis=1)
-        for k in np.unique(best):
-            centre = vectors[best == k].sum(axis=0)
-            subjects.centres[k] = centre / max(np.linalg.norm(centre), 1e-9)
+        subjects.centres = _moved(rows.select("slots"), subjects)
     return subjects
 
 
@@ -113,8 +170,7 @@ def deal_by_subject(docs: DataFrame, shard_bytes: int) -> DataFrame:
     n_shards = -(-total // shard_bytes)
     if n_shards <= 1:
         return docs.withColumn("shard", F.lit(0).cast("long"))
-    share = min(1, SAMPLED / n_docs, SAMPLED_BYTES / total)
-    shared = docs.sparkSession.sparkContext.broadcast(learn_subjects(docs, share, min(n_shards, SUBJECTS)))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_subjects(docs, n_docs, min(n_shards, SUBJECTS)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):

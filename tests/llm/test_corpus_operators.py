@@ -12,9 +12,11 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from adshelf.llm import subjects
 from adshelf.llm.common import read_corpus
 from adshelf.llm.language import LETTERS, detect_language, letter_words, train
 from adshelf.llm.leaks import drop_leaked, find_leaks
@@ -266,6 +268,36 @@ def test_sequences_stay_on_one_subject_across_many_shards(spark, monkeypatch):
     assert sum(max(c.values()) for c in held.values()) > 0.7 * sum(r.length for r in pieces)
 
 
+def test_subjects_are_learned_from_every_document(spark, monkeypatch):
+    n = 30_000
+    rows = spark.range(n).selectExpr("concat('all w', id % 9000, ' v', id % 700) AS text", "xxhash64(id) AS order")
+    texts = pa.array([f"all w{i % 9000} v{i % 700}" for i in range(n)])
+    slots, first = subjects.word_slots(texts)
+    holders = np.zeros(subjects.SLOTS, int)
+    for a, b in zip(first, first[1:]):
+        holders[np.unique(slots[a:b])] += 1
+    monkeypatch.setattr(subjects, "STEPS", 0)
+    start = subjects.learn_subjects(rows, n, 8)
+    assert np.allclose(np.abs(start.weight), np.where(holders > 1, np.log(n / np.maximum(holders, 1)), 0))
+    monkeypatch.setattr(subjects, "STEPS", 1)
+    moved = subjects.learn_subjects(rows, n, 8)
+    vectors = start.vectors(slots, first)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = (vectors @ start.centres.T).argmax(axis=1)
+    for k in range(8):
+        total = vectors[best == k].sum(axis=0)
+        assert moved.centres[k] @ total > 0.999 * np.linalg.norm(total)
+
+
+def test_word_tokenizer_on_letters_and_signs():
+    draw = random.Random(5)
+    parts = [*"aZéßʯ×÷.,!_'#1 ", "don't", "一", "Ā", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    words, plain = WordTokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    ids, first = words.encode(texts)
+    assert all(ids[a:b].tolist() == plain.encode(t).ids for t, a, b in zip(texts, first, first[1:]))
+
+
 def test_word_tokenizer_equals_whole_texts():
     draw = random.Random(3)
     parts = [*" \n\tab1'.é\x1c,s", "<|endoftext|>"]

@@ -8,13 +8,26 @@ per task and looked up afterwards, with the same ids as for the whole text.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 from functools import cache
 from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 CACHED_WORDS = 1_000_000
+# Latin letters, and signs after them: most words. They are split between the two.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ʯ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _upper_letters(split: Callable[[str], list]) -> dict[int, str]:
+    """The letters that byte-level BPE writes for the bytes from 128 on."""
+    found = {}
+    for character in map(chr, range(0x80, 0x2B0)):
+        found |= zip(character.encode(), split(character)[0][0])
+    return found
 
 
 class WordTokenizer:
@@ -33,6 +46,16 @@ class WordTokenizer:
         space = self.tokenizer.id_to_token(self.tokenizer.encode(" ", add_special_tokens=False).ids[0])
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(space)]] = True
+        # Plain words need no search for places to split, which takes as long as merging.
+        self.merger = None
+        before = self.tokenizer.pre_tokenizer
+        usual = isinstance(before, ByteLevel) and before.use_regex and self.tokenizer.normalizer is None
+        if usual and len(special) == len(self.tokenizer.get_added_tokens_decoder()):
+            self.merger = Tokenizer(self.tokenizer.model)
+            self.merger.pre_tokenizer = WhitespaceSplit()
+            split = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            self.letter_of = {ord(c): split(c)[0][0] for c in map(chr, range(128))} | _upper_letters(split)
+            self.letter_of |= {ord(" "): " " + self.letter_of[ord(" ")], ord("\n"): " "}
         self._forget()
 
     def _forget(self) -> None:
@@ -53,12 +76,25 @@ class WordTokenizer:
         ids = np.array(self._encode_each([" " + " ".join(words)])[0])
         return ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
 
+    def _encode_plain(self, words: list[re.Match]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for matches of PLAIN."""
+        text = "".join([f" {word[1]}\n{word[2]}" for word in words])
+        pieces = text.encode().decode("latin-1").translate(self.letter_of)
+        ids = np.array(self.merger.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, np.int32)
+        return ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
+
     def _learn(self, words: list[str]) -> None:
         """Encode unseen words. A word after a space is known by itself, and one at the
         start of a text by itself with a space in front."""
         spaced = [word for word in words if word and word[0] != " "]
         others = [word for word in words if not word or word[0] == " "]
-        parts = self._encode_spaced(spaced), self._encode_each([word[1:] if word else " " for word in others])
+        parts = [self._encode_each([word[1:] if word else " " for word in others])]
+        if self.merger:
+            matches = list(map(PLAIN.fullmatch, spaced))
+            others += [word for word, match in zip(spaced, matches) if match]
+            parts.append(self._encode_plain([match for match in matches if match]))
+            spaced = [word for word, match in zip(spaced, matches) if not match]
+        parts.append(self._encode_spaced(spaced))
         ids, lengths = (np.concatenate(x) for x in zip(*parts))
         n, used = len(self.words), int(self.ends[len(self.words)])
         while used + len(ids) > len(self.ids):
@@ -67,7 +103,7 @@ class WordTokenizer:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         self.ids[used : used + len(ids)] = ids
         self.ends[n + 1 : n + len(words) + 1] = used + np.cumsum(lengths)
-        self.words.update(zip(spaced + others, range(n, n + len(words))))
+        self.words.update(zip(others + spaced, range(n, n + len(words))))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and where each text begins (NULL: empty)."""

@@ -118,11 +118,13 @@ def _row_key(key: str, text: str) -> Column:
 def repeated_windows(docs: DataFrame, key: str, text: str, window: int, bits: int) -> DataFrame:
     """Per row (by ``row``, a hash of key and text) the ``starts`` of its windows whose
     words also stand in a document with a smaller key."""
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, text, window, bits))
+    # As bytes, which a worker reads in place; an array would take twice its size for a moment.
+    planes = [plane.tobytes() for plane in repeated_cells(docs, text, window, bits)]
+    sketch = docs.sparkSession.sparkContext.broadcast(planes)
 
     def may_repeat(anchor: np.ndarray) -> np.ndarray:
         yes = np.ones(len(anchor), bool)
-        for plane, counted in enumerate(sketch.value):
+        for plane, counted in enumerate(np.frombuffer(held, np.uint8) for held in sketch.value):
             cell = _cells(anchor, plane, bits)
             yes &= (counted[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
         return yes

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
+BYTES_AT_ONCE = 1 << 18  # hashing takes some 50 times that in memory
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -66,7 +67,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = text_bytes(texts)
     begins, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
     while at < len(data):
-        end = _block_end(data, bounds, min(at + BLOCK, len(data)))
+        end = _block_end(data, bounds, min(at + BYTES_AT_ONCE, len(data)))
         part = data[at:end]
         space = SPACE[part]
         fresh = np.concatenate(([True], space[:-1]))

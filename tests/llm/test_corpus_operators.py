@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -29,7 +30,7 @@ from adshelf.llm.secrets import scan_secrets
 from adshelf.llm.shards import balanced_shards
 from adshelf.llm.token_scan import count_document_tokens
 from adshelf.llm.tokens import WordTokenizer
-from adshelf.llm.words import GOLDEN, mix
+from adshelf.llm.words import GOLDEN, mix, word_hashes
 from conftest import data_dir
 
 # Extra columns carry names that the operators use for their own.
@@ -149,6 +150,16 @@ def test_repeated_passages_equal_the_plain_version(spark):
         assert got[i] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_hashing_words_takes_little_memory():
+    texts = pa.array(["some words of a text " * 50_000])
+    tracemalloc.start()
+    hashes, first = word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first.tolist() == [0, 250_000] and len(set(hashes.tolist())) == 5
+    assert peak < 24 << 20
+
+
 def test_distinct_texts_with_the_same_first_words_lose_nothing(spark):
     texts = spark.range(30_000).selectExpr("id AS doc_id", "concat('a b c d e f g h i j k l m', id) AS text")
     assert drop_repeated_passages(texts, sketch_bits=20).filter("n_removed > 0").count() == 0

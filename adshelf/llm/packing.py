@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adshelf.llm.common import whole_text
 from adshelf.llm.subjects import deal_by_subject
-from adshelf.llm.tokens import word_tokenizer
+from adshelf.llm.tokens import gather, word_tokenizer
 from adshelf.llm.words import text_batches
 
 SHARD_BYTES = 16 << 20
@@ -139,18 +139,16 @@ def pack_documents(
         shard = shard.take(pa.array(order))
         words = word_tokenizer(tokenizer)
         parts, sizes = [], []
-        for batch in text_batches(shard.to_batches(), "text"):
-            ids, first = words.encode(batch.column("text").to_pylist())
+        for batch in text_batches(shard.to_batches(), "text", 2 << 20):
+            ids, first = words.encode(batch.column("text"))
             parts.append(np.insert(ids, first[1:], end))
             sizes.append(np.diff(first) + 1)
         ids, first = np.concatenate(parts), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         doc, start, length, sequence, offset = np.array(list(fill_sequences(ids, first, size)), np.int64).T
         begin = first[doc] + start
-        where = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
         ends = np.concatenate(([0], np.cumsum(4 * length))).astype(np.int32)
-        held = pa.BinaryArray.from_buffers(
-            pa.binary(), len(doc), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(ids[where].astype("<u4").tobytes())]
-        )
+        pieces = gather(ids, begin, length).astype("<u4", copy=False)
+        held = pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(pieces)])
         return pa.table(
             {
                 "key": shard.column("key").take(pa.array(doc)),

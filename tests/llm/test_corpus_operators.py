@@ -318,6 +318,27 @@ def test_word_tokenizer_equals_whole_texts():
     assert all(ids[a:b].tolist() == plain.encode(t).ids for t, a, b in zip(texts, first, first[1:]))
 
 
+def test_word_tokenizer_remembers_words_but_no_texts():
+    words = WordTokenizer(VOCABULARY)
+    words.encode(["a whole text  with two spaces", "one, two three\nfour two", "one"])
+    assert set(words.words) == {"two", "three\nfour"}
+
+
+def test_word_tokenizer_merges_each_run_of_letters_once(monkeypatch):
+    words, merged = WordTokenizer(VOCABULARY), []
+    merger = words.merger
+
+    class Merger:
+        def encode_batch_fast(self, texts, **options):
+            merged.extend(texts)
+            return merger.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(words, "merger", Merger())
+    ids, _ = words.encode(["x house house, house. (house) house\nhouse"])
+    assert ids.tolist() == Tokenizer.from_file(VOCABULARY).encode("x house house, house. (house) house\nhouse").ids
+    assert "".join(merged).count("house") == 2  # with a space in front and without
+
+
 def test_token_counts_across_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("adshelf.llm.token_scan.BLOCK_TOKENS", 7)
     lengths = [3, 0, 25, 1, 6, 0]

@@ -94,12 +94,17 @@ def read_partitions(
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(schema.names)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    files, folder = _files(spark, path)
+    files.delete(folder, True)
+
+
 def discard(spark: SparkSession, path: str, own: list[str], keep: int = 10) -> list[str]:
     """Remove superseded versions among ``own``, which the calling run has written itself,
     but for the last ``keep`` that readers may still use. Returns those that are left."""
     current = set(published(spark, path)[1].values())
     old = [v for v in own[:-keep] if v not in current]
     for version in old:
-        files, folder = _files(spark, f"{path}/version={version}")
-        files.delete(folder, True)
+        remove_folder(spark, f"{path}/version={version}")
     return [v for v in own if v not in old]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adshelf.operators.activity import active_list
 from adshelf.schemas import MISSING_LIST_ALERTS, MODELS
 from adshelf.session import unique_path
-from adshelf.sources.versions import announce, newest_publication, read_partitions, write_version
+from adshelf.sources.versions import announce, newest_publication, read_partitions, remove_folder, write_version
 from adshelf.streaming.jobs import run_until_caught_up
 
 
@@ -61,25 +61,30 @@ def alert_missing_lists(
         known = old["notes"]
         if known.get("micro_batch", -1) >= batch_id:
             return
-        came = batch.select("advertiser_id", "model", "date").where(F.col("date").isNotNull())
-        since = first_day
-        if known:
-            newest = dt.date.fromisoformat(known["day"])
-            came = came.where(F.col("date") >= F.lit(newest)).unionByName(spark.read.parquet(known["lists"]))
-            since = max(since, newest)
-        came = came.distinct().persist()
+        # The stream's own session gives every shuffle its full number of partitions, and so writes as
+        # many files, however few rows there are. The caller's session works on stored rows instead.
+        arrived = unique_path(path, "arrived")
+        rows = batch.select("advertiser_id", "model", "date").where(F.col("date").isNotNull())
         try:
+            rows.write.parquet(arrived)
+            came = spark.read.schema(rows.schema).parquet(arrived)
+            since = first_day
+            if known:
+                newest = dt.date.fromisoformat(known["day"])
+                came = came.where(F.col("date") >= F.lit(newest)).unionByName(spark.read.parquet(known["lists"]))
+                since = max(since, newest)
             dates = sorted(r.date for r in came.select("date").distinct().collect())
             if not dates:
                 return
             days = finished_days(dates, since, last_day)
-            fresh = write_version(missing_on(days, came, advertiser_ids), alerts, "day") if days else {}
+            over = came.where(F.col("date") < F.lit(dates[-1]))
+            fresh = write_version(missing_on(days, over, advertiser_ids), alerts, "day") if days else {}
             open_lists = unique_path(path, "newest_day")
-            came.where(F.col("date") == F.lit(dates[-1])).write.parquet(open_lists)
+            came.where(F.col("date") == F.lit(dates[-1])).distinct().write.parquet(open_lists)
             notes = {"micro_batch": batch_id, "day": dates[-1].isoformat(), "lists": open_lists}
             announce(spark, alerts, old["number"] + 1, old["partitions"] | fresh, notes)
         finally:
-            came.unpersist()
+            remove_folder(spark, arrived)
 
     run_until_caught_up(lists, f"{path}/checkpoint", on_batch, "append")
     return read_partitions(spark, alerts, MISSING_LIST_ALERTS, "day")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from compare import diff, spark_rows
@@ -73,6 +74,18 @@ def test_missing_lists_are_reported_once_when_their_day_is_over(spark, scratch,
     assert landing.follow() == sorted([*second, *last])
 
 
+def test_a_small_day_is_kept_in_one_file(spark, scratch):
+    landing = Landing(spark, scratch)
+    landing.active = spark.range(40).selectExpr("concat('A', id) AS advertiser_id")
+    for n in (4, 5):
+        landing.arrive(*[(f"A{i}", "top_ctr", day(n)) for i in range(40)])
+    assert landing.follow() == sorted((f"A{i}", "top_product", day(4), day(5)) for i in range(40))
+    out = Path(scratch) / "out"
+    kept = [*out.glob("newest_day-*"), *out.glob("alerts/version=*/day=*")]
+    assert [len(list(folder.glob("*.parquet"))) for folder in kept] == [1, 1, 1]
+    assert not list(out.glob("arrived-*"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_changes_in_batch_order_give_the_loaded_store(spark, scratch, folder):
     staged = read_table(spark, data_dir(folder), "staged_scores")
